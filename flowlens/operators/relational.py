@@ -26,6 +26,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) when its scan yields fewer, as a single unsplittable file does.
+
+    CPU-heavy parsing then runs on every core (later filters stay after the exchange
+    instead of moving back into the single scan task); inputs that already arrive in
+    many partitions pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return evaluate_once(df.repartition(target))
+    return df
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute ``df``'s columns once per row, before any later filter on them.
+
+    Catalyst copies derived expressions into filters it pushes below a projection; for
+    expensive expressions (decoding, higher-order functions) that evaluates them several
+    times per row. Passing each row through a one-element array and ``inline`` (a Generate
+    node) ends the push-down there, so later filters read the computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def uniform_hash(seed: int, *cols: Column | str) -> Column:
     """A reproducible value in [0, 1) from a seeded 64-bit hash of ``cols``.
 
