@@ -147,16 +147,14 @@ def cars_in_both(p: DataFrame, monitors_a: Sequence[str], monitors_b: Sequence[s
     )
 
 
-def car_trajectories(p: DataFrame, via: str, limit: int = 3) -> DataFrame:
-    """For the ``limit`` smallest cars that passed ``via``: all their monitors ordered by
-    (time, passage_id) and joined with ``->``, and the passage count.
+def trajectories(p: DataFrame) -> DataFrame:
+    """Per car: its monitors ordered by (time, passage_id) joined with ``->``, and the passage count.
 
-    The per-car text is assembled in two levels -- per car and UTC day, then per car --
-    so one car's passages are spread over as many tasks as it has days.
+    The text is assembled in two levels -- per car and UTC day, then per car -- so one car's
+    passages are spread over as many tasks as it has days.
     """
-    cars = p.where(F.col("monitor_id") == via).select("car").distinct().orderBy("car").limit(limit)
-    mine = p.join(F.broadcast(cars), "car", "left_semi").withColumn("_t", passage_time(p))
-    per_day = mine.groupBy("car", F.to_date("_t").alias("_day")).agg(
+    timed = p.withColumn("_t", passage_time(p))
+    per_day = timed.groupBy("car", F.to_date("_t").alias("_day")).agg(
         F.sort_array(F.collect_list(F.struct("_t", "passage_id", "monitor_id"))).alias("_steps"),
     ).select("car", "_day", F.array_join(F.transform("_steps", lambda s: s["monitor_id"]), "->").alias("_text"),
              F.size("_steps").alias("_n"))
@@ -166,6 +164,12 @@ def car_trajectories(p: DataFrame, via: str, limit: int = 3) -> DataFrame:
     )
 
 
+def car_trajectories(p: DataFrame, via: str, limit: int = 3) -> DataFrame:
+    """Whole trajectories of the ``limit`` smallest cars that passed ``via``."""
+    cars = p.where(F.col("monitor_id") == via).select("car").distinct().orderBy("car").limit(limit)
+    return trajectories(p.join(F.broadcast(cars), "car", "left_semi"))
+
+
 def route_prefix_counts(p: DataFrame, route: Sequence[str]) -> DataFrame:
     """For k = 1..len(route): positions in all trajectories where the next k monitors equal the
     route's first k (overlapping occurrences all count).
