@@ -52,8 +52,9 @@ def get_cells(mutations: DataFrame, family: str, t_from: int, t_to: int, version
     """Up to ``versions`` newest live versions per cell with ts in [t_from, t_to)."""
     v = live_versions(mutations, family).where((F.col("ts") >= t_from) & (F.col("ts") < t_to))
     w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc(), F.col("seq").desc())
-    ranked = v.withColumn("version", F.row_number().over(w)).where(F.col("version") <= versions)
-    return ranked.select(*CELL, F.col("version").cast("int"), "ts", "value")
+    # Copies of one mutation share (ts, seq), so they tie and collapse to one version.
+    ranked = v.withColumn("version", F.dense_rank().over(w)).where(F.col("version") <= versions)
+    return ranked.dropDuplicates([*CELL, "version"]).select(*CELL, F.col("version").cast("int"), "ts", "value")
 
 
 def scan_cells(cells: DataFrame, start: str, stop: str, limit: int, family: str) -> DataFrame:

@@ -137,7 +137,7 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: str, right_order: st
 
 def cogroup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_value: str, right_value: str,
             key: str = "key", left_name: str = "left", right_name: str = "right") -> DataFrame:
-    """Per key, the sorted value list of each side (empty for an absent side).
+    """Per key, the sorted value list of each side (empty for an absent side, NULLs last).
 
     One tagged union and one aggregation: a single shuffle instead of a full outer join
     of two grouped sides.
@@ -149,10 +149,10 @@ def cogroup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, le
         F.col(right_key).alias(key), F.lit(None).cast(left.schema[left_value].dataType).alias("_lv"), F.col(right_value).alias("_rv"),
         F.lit(False).alias("_is_left"))
     both = l.unionByName(r)
-    return both.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_is_left"), F.col("_lv")))).alias(left_name),
-        F.sort_array(F.collect_list(F.when(~F.col("_is_left"), F.col("_rv")))).alias(right_name),
-    )
+    # Values are collected inside structs so NULL values are kept; they sort last.
+    left_vals = F.transform(F.collect_list(F.when(F.col("_is_left"), F.struct(F.col("_lv").alias("v")))), lambda s: s["v"])
+    right_vals = F.transform(F.collect_list(F.when(~F.col("_is_left"), F.struct(F.col("_rv").alias("v")))), lambda s: s["v"])
+    return both.groupBy(key).agg(F.array_sort(left_vals).alias(left_name), F.array_sort(right_vals).alias(right_name))
 
 
 def subtract_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

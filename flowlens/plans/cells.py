@@ -35,3 +35,36 @@ def filter_cells(spark: SparkSession, data_dir: str, value: str = "e_l",
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cells_to_rows(apply_cell_mutations(spark, data_dir), "info", EVENT_COLUMNS)
+
+
+# ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+APPLY_CELL_MUTATIONS_SQL = """WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS rn
+  FROM cell_puts WHERE op IN ('put', 'delete_cell'))
+SELECT row_key, family, qualifier, value, ts FROM ranked r WHERE rn = 1 AND op = 'put'
+  AND NOT EXISTS (SELECT 1 FROM cell_puts d WHERE d.op = 'delete_row' AND d.row_key = r.row_key
+                  AND (d.ts > r.ts OR (d.ts = r.ts AND d.seq > r.seq)))"""
+
+GET_CELLS_SQL = """WITH live AS (SELECT DISTINCT p.row_key, p.family, p.qualifier, p.ts, p.seq, p.value FROM cell_puts p
+  WHERE p.op = 'put' AND p.family = 'info'
+  AND NOT EXISTS (SELECT 1 FROM cell_puts d WHERE d.op = 'delete_cell' AND d.row_key = p.row_key AND d.family = p.family
+                  AND d.qualifier = p.qualifier AND (d.ts > p.ts OR (d.ts = p.ts AND d.seq > p.seq)))
+  AND NOT EXISTS (SELECT 1 FROM cell_puts d WHERE d.op = 'delete_row' AND d.row_key = p.row_key
+                  AND (d.ts > p.ts OR (d.ts = p.ts AND d.seq > p.seq)))
+  AND p.ts >= 1773014400000 AND p.ts < 1773100800000)
+SELECT row_key, family, qualifier, CAST(row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS INT) AS version,
+  ts, value FROM live QUALIFY version <= 3"""
+
+SCAN_CELLS_SQL = f"""WITH c AS ({APPLY_CELL_MUTATIONS_SQL}),
+r AS (SELECT DISTINCT row_key FROM c WHERE family = 'info' AND row_key >= '1772928000000' AND row_key < '1773014400000' ORDER BY row_key LIMIT 1000)
+SELECT row_key, qualifier, value, ts FROM c WHERE family = 'info' AND row_key IN (SELECT row_key FROM r)"""
+
+FILTER_CELLS_SQL = f"""WITH c AS ({APPLY_CELL_MUTATIONS_SQL})
+SELECT row_key, qualifier, value FROM c WHERE family = 'info'
+  AND (starts_with(qualifier, 'u_') OR starts_with(qualifier, 'pl') OR starts_with(qualifier, 's_time') OR starts_with(qualifier, 'browser'))
+  AND row_key IN (SELECT row_key FROM c WHERE family = 'info' AND qualifier = 'en' AND value = 'e_l')"""
+
+CELLS_TO_ROWS_SQL = f"""WITH c AS ({APPLY_CELL_MUTATIONS_SQL})
+SELECT row_key, max(value) FILTER (WHERE qualifier = 'u_ud') AS u_ud, max(value) FILTER (WHERE qualifier = 'u_sd') AS u_sd,
+  max(value) FILTER (WHERE qualifier = 'en') AS en, max(value) FILTER (WHERE qualifier = 'pl') AS pl,
+  max(value) FILTER (WHERE qualifier = 'p_url') AS p_url, TRY_CAST(max(value) FILTER (WHERE qualifier = 's_time') AS BIGINT) AS s_time
+FROM c WHERE family = 'info' GROUP BY row_key"""

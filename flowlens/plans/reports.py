@@ -135,6 +135,16 @@ def stats_browser_report(spark: SparkSession, data_dir: str, run_date: str | Non
                          BROWSER_KEYS, BROWSER_MEASURES, _run_date(run_date))
 
 
+def upsert_into(updates: DataFrame, base: str, keys, columns, run_date: str, schema: str) -> DataFrame:
+    """Merge ``updates`` into the current snapshot at ``base`` (only ``columns`` change), publish
+    the merged snapshot as current and return it."""
+    spark = updates.sparkSession
+    target = files.read_current(spark, base, schema)
+    merged = ops.upsert_columns(target, updates, list(keys), list(columns), run_date)
+    files.publish(merged, base)
+    return files.read_current(spark, base, schema)
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.date_dimension(weblog.events(spark, data_dir).select("event_date"))
 

@@ -88,3 +88,46 @@ def zip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_level_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_quantity")
     return rel.two_level_aggregate(li, "l_orderkey", "l_quantity")
+
+
+# ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+READING_LINE_SQL = r"'^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\t(-?\d+)c$'"
+
+PARSE_READINGS_SQL = f"""WITH m AS (SELECT regexp_extract(value, {READING_LINE_SQL}, 1) AS ts, regexp_extract(value, {READING_LINE_SQL}, 2) AS tmp
+  FROM weather_lines WHERE regexp_full_match(value, {READING_LINE_SQL}))
+SELECT reading_time, CAST(reading_time AS DATE) AS day, temp FROM
+  (SELECT try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS reading_time, TRY_CAST(tmp AS INT) AS temp FROM m)
+WHERE reading_time IS NOT NULL AND temp IS NOT NULL"""
+
+MONTHLY_EXTREME_DAYS_SQL = f"""WITH r AS ({PARSE_READINGS_SQL}), d AS (SELECT day, max(temp) AS temp FROM r GROUP BY day)
+SELECT CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month,
+  CAST(row_number() OVER (PARTITION BY year(day), month(day) ORDER BY temp DESC, day) AS INT) AS rank, day, temp FROM d QUALIFY rank <= 2"""
+
+MONTHLY_TEMPERATURE_RUNS_SQL = f"""WITH r AS ({PARSE_READINGS_SQL})
+SELECT CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month, temp, count(*) AS readings, max(day) AS latest_day
+FROM r GROUP BY year(day), month(day), temp"""
+
+# Unicode white space: the space separators plus tab, line feed, vertical tab, form feed,
+# carriage return and next line.
+WORD_COUNT_SQL = r"""SELECT word, count(*) AS count FROM
+  (SELECT unnest(regexp_split_to_array(text, '[\t\n\x{0B}\f\r\x{85}\p{Z}]+')) AS word FROM documents WHERE text IS NOT NULL)
+WHERE word <> '' GROUP BY word"""
+
+SECONDARY_SORT_DESC_SQL = """SELECT l_orderkey, string_agg(CAST(v AS VARCHAR), '-' ORDER BY v DESC) AS "values"
+FROM (SELECT l_orderkey, coalesce(CAST(floor(l_quantity) AS INT), 0) AS v FROM lineitem) GROUP BY l_orderkey"""
+
+SECONDARY_SORT_ASC_SQL = """SELECT CAST(l_orderkey AS VARCHAR) AS key, string_agg(CAST(l_partkey AS VARCHAR), ',' ORDER BY l_partkey) AS "values"
+FROM lineitem WHERE l_partkey IS NOT NULL GROUP BY l_orderkey"""
+
+COGROUP_CUSTOMER_ORDERS_SQL = """WITH c AS (SELECT c_custkey AS custkey, list(c_name ORDER BY c_name NULLS LAST) AS names FROM customer
+  WHERE c_custkey IS NOT NULL GROUP BY c_custkey),
+o AS (SELECT o_custkey AS custkey, list(o_orderkey ORDER BY o_orderkey NULLS LAST) AS order_keys FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey)
+SELECT CAST(coalesce(c.custkey, o.custkey) AS BIGINT) AS custkey, coalesce(names, []) AS names,
+  coalesce(order_keys, CAST([] AS BIGINT[])) AS order_keys FROM c FULL OUTER JOIN o ON c.custkey = o.custkey"""
+
+ZIP_ROWS_SQL = """WITH o AS (SELECT o_orderkey, row_number() OVER (ORDER BY o_orderkey) AS position FROM orders),
+c AS (SELECT c_custkey, row_number() OVER (ORDER BY c_custkey) AS position FROM customer)
+SELECT position, o_orderkey, c_custkey FROM o JOIN c USING (position)"""
+
+TWO_LEVEL_AGGREGATE_SQL = """WITH g AS (SELECT l_orderkey, max(l_quantity) AS m FROM lineitem GROUP BY l_orderkey HAVING max(l_quantity) IS NOT NULL)
+SELECT CAST(0 + coalesce(sum(m), 0) AS DOUBLE) AS total, count(*) AS groups FROM g"""

@@ -134,3 +134,104 @@ def distribute_sort(spark: SparkSession, data_dir: str, partitions: int = 8) ->
     p = _passages(spark, data_dir).withColumn("_t", ops.passage_time(_passages(spark, data_dir)))
     laid_out = distribute_sort_op(p, ["monitor_id"], ["_t", "passage_id"], partitions)
     return laid_out.withColumn("partition", F.spark_partition_id()).drop("_t")
+
+
+# ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# Passage time: action_time with hours past 23 rolled into the next day.
+PASSAGE_TIME_SQL = r"""CASE WHEN regexp_full_match(action_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  AND try_strptime(substr(action_time, 1, 10), '%Y-%m-%d') IS NOT NULL
+  AND CAST(substr(action_time, 15, 2) AS INT) <= 59 AND CAST(substr(action_time, 18, 2) AS INT) <= 59
+  THEN CAST(substr(action_time, 1, 10) AS DATE) + to_hours(CAST(substr(action_time, 12, 2) AS INT))
+       + to_minutes(CAST(substr(action_time, 15, 2) AS INT)) + to_seconds(CAST(substr(action_time, 18, 2) AS INT)) END"""
+
+PASSAGES_BETWEEN_SQL = """SELECT * FROM passages WHERE date BETWEEN '2026-03-09' AND '2026-03-11' AND area_id IN ('01', '05', '13')"""
+
+MONITOR_SUMMARY_SQL = """SELECT monitor_id, max(area_id) AS area_id, string_agg(DISTINCT camera_id, ',' ORDER BY camera_id) AS camera_ids,
+  count(DISTINCT camera_id) AS camera_count, count(*) AS car_count FROM passages GROUP BY monitor_id"""
+
+MONITOR_HEALTH_SQL = """WITH reg AS (SELECT DISTINCT monitor_id, camera_id FROM cameras),
+seen AS (SELECT DISTINCT monitor_id, camera_id FROM passages),
+chk AS (SELECT r.monitor_id, r.camera_id, s.camera_id IS NOT NULL AS w FROM reg r LEFT JOIN seen s USING (monitor_id, camera_id)),
+agg AS (SELECT monitor_id, count(*) AS registered, count(*) FILTER (WHERE w) AS working,
+  coalesce(string_agg(camera_id, ',' ORDER BY camera_id) FILTER (WHERE NOT w), '') AS silent_camera_ids FROM chk GROUP BY monitor_id),
+str AS (SELECT monitor_id, count(*) AS strays FROM seen s
+  WHERE NOT EXISTS (SELECT 1 FROM reg r WHERE r.monitor_id = s.monitor_id AND r.camera_id = s.camera_id) GROUP BY monitor_id)
+SELECT a.monitor_id, registered, working, registered - working AS silent, silent_camera_ids,
+  CAST(coalesce(strays, 0) AS BIGINT) AS strays, registered = working AS is_normal FROM agg a LEFT JOIN str USING (monitor_id)"""
+
+HEALTH_TOTALS_SQL = f"""WITH h AS ({MONITOR_HEALTH_SQL})
+SELECT count(*) FILTER (WHERE is_normal) AS normal_monitors, count(*) FILTER (WHERE NOT is_normal) AS abnormal_monitors,
+  CAST(coalesce(sum(working), 0) AS BIGINT) AS normal_cameras, CAST(coalesce(sum(silent), 0) AS BIGINT) AS abnormal_cameras,
+  coalesce(string_agg(monitor_id || ':' || silent_camera_ids, '~' ORDER BY monitor_id) FILTER (WHERE NOT is_normal), '') AS abnormal_infos
+FROM h"""
+
+TOP_MONITORS_SQL = """WITH c AS (SELECT monitor_id, count(*) AS car_count FROM passages
+  WHERE monitor_id IN (SELECT monitor_id FROM cameras) GROUP BY monitor_id)
+SELECT CAST(row_number() OVER (ORDER BY car_count DESC, monitor_id) AS INT) AS rank, monitor_id, car_count FROM c QUALIFY rank <= 3"""
+
+TOP_MONITOR_PASSAGES_SQL = f"""SELECT passage_id, monitor_id, camera_id, car, action_time, speed, road_id, area_id FROM passages
+WHERE monitor_id IN (SELECT monitor_id FROM ({TOP_MONITORS_SQL}))"""
+
+TOP_SPEEDING_MONITORS_SQL = """WITH c AS (SELECT monitor_id, count(*) FILTER (WHERE speed >= 120) AS high,
+  count(*) FILTER (WHERE speed >= 90 AND speed < 120) AS medium, count(*) FILTER (WHERE speed >= 60 AND speed < 90) AS normal,
+  count(*) FILTER (WHERE speed >= 0 AND speed < 60) AS low FROM passages GROUP BY monitor_id)
+SELECT CAST(row_number() OVER (ORDER BY high DESC, medium DESC, normal DESC, low DESC, monitor_id) AS INT) AS rank,
+  monitor_id, high, medium, normal, low FROM c QUALIFY rank <= 3"""
+
+CARS_IN_BOTH_SQL = """SELECT car FROM passages WHERE date BETWEEN '2026-03-02' AND '2026-03-15'
+GROUP BY car HAVING bool_or(monitor_id IN ('0001', '0002', '0003')) AND bool_or(monitor_id IN ('0040', '0041'))"""
+
+CAR_TRAJECTORIES_SQL = f"""WITH p AS (SELECT *, {PASSAGE_TIME_SQL} AS t FROM passages),
+cars AS (SELECT DISTINCT car FROM passages WHERE monitor_id = '0001' ORDER BY car LIMIT 3)
+SELECT car, string_agg(monitor_id, '->' ORDER BY t NULLS FIRST, passage_id) AS trajectory, count(*) AS passages
+FROM p WHERE car IN (SELECT car FROM cars) GROUP BY car"""
+
+ROUTE_PREFIX_COUNTS_SQL = f"""WITH p AS (SELECT car, monitor_id, passage_id, {PASSAGE_TIME_SQL} AS t FROM passages),
+s AS (SELECT monitor_id AS m0, lead(monitor_id, 1) OVER w AS m1, lead(monitor_id, 2) OVER w AS m2,
+  lead(monitor_id, 3) OVER w AS m3, lead(monitor_id, 4) OVER w AS m4
+  FROM p WINDOW w AS (PARTITION BY car ORDER BY t NULLS FIRST, passage_id))
+SELECT 1 AS step, '0001' AS prefix, count(*) FILTER (WHERE m0 = '0001') AS occurrences FROM s
+UNION ALL SELECT 2, '0001,0002', count(*) FILTER (WHERE m0 = '0001' AND m1 = '0002') FROM s
+UNION ALL SELECT 3, '0001,0002,0003', count(*) FILTER (WHERE m0 = '0001' AND m1 = '0002' AND m2 = '0003') FROM s
+UNION ALL SELECT 4, '0001,0002,0003,0004', count(*) FILTER (WHERE m0 = '0001' AND m1 = '0002' AND m2 = '0003' AND m3 = '0004') FROM s
+UNION ALL SELECT 5, '0001,0002,0003,0004,0005',
+  count(*) FILTER (WHERE m0 = '0001' AND m1 = '0002' AND m2 = '0003' AND m3 = '0004' AND m4 = '0005') FROM s"""
+
+ROUTE_CONVERSION_SQL = f"""WITH c AS ({ROUTE_PREFIX_COUNTS_SQL}),
+l AS (SELECT step, lag(prefix) OVER (ORDER BY step) AS from_prefix, prefix AS to_prefix,
+  lag(occurrences) OVER (ORDER BY step) AS prev, occurrences FROM c)
+SELECT step, from_prefix, to_prefix, CAST(((200 * occurrences + prev) // (2 * prev)) AS DOUBLE) / 100 AS rate
+FROM l WHERE step >= 2 AND occurrences > 0"""
+
+ENRICH_AREA_SQL = """SELECT passage_id, area_id, area_name, road_id, monitor_id, car FROM passages JOIN areas USING (area_id)"""
+
+AREA_ROAD_FLOW_SQL = """WITH e AS (SELECT area_name, road_id, monitor_id FROM passages JOIN areas USING (area_id)),
+m AS (SELECT area_name, road_id, monitor_id, count(*) AS n FROM e GROUP BY area_name, road_id, monitor_id)
+SELECT area_name, road_id, CAST(sum(n) AS BIGINT) AS car_count, string_agg(monitor_id || '=' || n, '|' ORDER BY monitor_id) AS monitor_infos
+FROM m GROUP BY area_name, road_id"""
+
+AREA_TOP_ROADS_SQL = f"""WITH f AS ({AREA_ROAD_FLOW_SQL})
+SELECT area_name, CAST(row_number() OVER (PARTITION BY area_name ORDER BY car_count DESC, TRY_CAST(road_id AS BIGINT), road_id) AS INT) AS rank,
+  road_id, car_count, monitor_infos,
+  CASE WHEN car_count > 170 THEN 'A LEVEL' WHEN car_count > 160 THEN 'B LEVEL' WHEN car_count > 150 THEN 'C LEVEL' ELSE 'D LEVEL' END AS flow_level
+FROM f QUALIFY rank <= 3"""
+
+SALTED_AREA_ROAD_COUNTS_SQL = """SELECT area_name, road_id, count(*) AS car_count FROM passages JOIN areas USING (area_id) GROUP BY area_name, road_id"""
+
+TOP_SPEEDS_PER_MONITOR_SQL = """SELECT monitor_id, CAST(row_number() OVER (PARTITION BY monitor_id ORDER BY speed DESC, passage_id) AS INT) AS rank,
+  passage_id, car, speed, action_time FROM passages WHERE speed IS NOT NULL QUALIFY rank <= 10"""
+
+CARS_PER_TIME_SLOT_SQL = f"""WITH p AS (SELECT monitor_id, car, {PASSAGE_TIME_SQL} AS t FROM passages),
+s AS (SELECT monitor_id, car, date_trunc('hour', t) + to_minutes(CAST(floor(minute(t) / 5) * 5 AS INT)) AS slot_start FROM p WHERE t IS NOT NULL)
+SELECT monitor_id, slot_start,
+  strftime(slot_start, '%Y-%m-%d %H:%M') || '~' || CASE WHEN CAST(slot_start + INTERVAL 5 MINUTE AS DATE) <> CAST(slot_start AS DATE)
+    THEN strftime(slot_start, '%Y-%m-%d') || ' 24:00' ELSE strftime(slot_start + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M') END AS slot,
+  count(DISTINCT car) AS car_count, string_agg(DISTINCT car, ',' ORDER BY car) AS cars
+FROM s GROUP BY monitor_id, slot_start"""
+
+PASSAGE_TIME_KEYS_SQL = f"""WITH p AS (SELECT passage_id, date, {PASSAGE_TIME_SQL} AS event_time FROM passages)
+SELECT passage_id, event_time, strftime(event_time, '%Y%m%d') AS day_key, strftime(event_time, '%Y-%m-%d_%H') AS hour_key,
+  strftime(event_time, '%Y%m%d%H%M') AS minute_key, date = strftime(event_time, '%Y-%m-%d') AS date_matches,
+  epoch_ms(event_time) AS epoch_ms FROM p"""
+
+UNLISTED_CAR_PASSAGES_SQL = """SELECT passage_id, car, monitor_id FROM passages WHERE car NOT IN (SELECT car FROM watchlist)"""
