@@ -59,7 +59,7 @@ BROWSER_SETS = (
     (DAY, "browser_name"),
 )
 PLATFORM_COLUMNS = (DAY, "platform")
-BROWSER_COLUMNS = (DAY, "platform", F.col("browser_name").alias("browser"), "browser_version")
+BROWSER_COLUMNS = (DAY, "platform", "browser_name", "browser_version")
 
 
 def _by_platform(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
@@ -72,7 +72,7 @@ def _by_browser(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
 
 def _select(df: DataFrame, by_browser: bool, *measures: str) -> DataFrame:
     keys = BROWSER_COLUMNS if by_browser else PLATFORM_COLUMNS
-    return df.select(*keys, *measures)
+    return df.select(*keys, *measures).withColumnRenamed("browser_name", "browser")
 
 
 def new_users(events: DataFrame, by_browser: bool = False) -> DataFrame:
