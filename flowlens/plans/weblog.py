@@ -190,3 +190,210 @@ def view_depth_users(spark, data_dir):
 
 def view_depth_sessions(spark, data_dir):
     return kpis.view_depth(events(spark, data_dir), "u_sd", kpis.KPI_VIEW_DEPTH_SESSIONS)
+
+
+# ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# White space trimmed around lines and treated as blank: space, tab, LF, VT, FF, CR.
+WS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+PARSED_LINES_SQL = rf"""SELECT lid, f[1] AS ip,
+  CAST(regexp_extract(f[2], '^(\d+)', 1) AS BIGINT) * 1000 + CAST(rpad(substr(regexp_extract(f[2], '^\d+\.?(\d*)$', 1), 1, 3), 3, '0') AS BIGINT) AS s_time,
+  substr(f[4], strpos(f[4], '?') + 1) AS query
+FROM (SELECT row_number() OVER () AS lid, string_split(trim(value, {WS_SQL}), '^A') AS f FROM access_log WHERE value IS NOT NULL)
+WHERE len(f) = 4 AND strpos(f[4], '?') > 0 AND regexp_full_match(f[2], '\d+(\.\d*)?') AND length(regexp_extract(f[2], '^(\d+)', 1)) <= 15"""
+
+PARSE_ACCESS_LOG_SQL = f"SELECT ip, s_time, query FROM ({PARSED_LINES_SQL})"
+
+QUERY_PAIRS_SQL = f"""WITH p AS ({PARSED_LINES_SQL}),
+x AS (SELECT lid, ip, s_time, i, string_split(query, '&')[i] AS piece FROM p, range(1, len(string_split(query, '&')) + 1) r(i)),
+y AS (SELECT lid, ip, s_time, i, CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) END AS key,
+  CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) END AS raw FROM x),
+z AS (SELECT lid, ip, s_time, i, key, url_decode(replace(raw, '+', ' ')) AS value FROM y
+  WHERE raw IS NOT NULL AND regexp_full_match(raw, '([^%]|%[0-9A-Fa-f]{{2}})*'))
+SELECT lid, ip, s_time, key, value FROM z WHERE trim(key, {WS_SQL}) <> '' AND trim(value, {WS_SQL}) <> ''
+QUALIFY row_number() OVER (PARTITION BY lid, key ORDER BY i DESC) = 1"""
+
+DECODE_QUERY_PARAMS_SQL = f"SELECT ip, s_time, key, value FROM ({QUERY_PAIRS_SQL})"
+
+_FIELDS_SQL = ", ".join(f"max(value) FILTER (WHERE key = '{f}') AS \"{f}\"" for f in
+                        ("en", "ver", "pl", "u_ud", "u_mid", "u_sd", "c_time", "l", "b_rst", "p_url", "p_ref", "tt", "oid", "on",
+                         "cua", "cut", "pt", "ca", "ac", "du"))
+
+CLEAN_EVENTS_SQL = f"""WITH p AS ({PARSED_LINES_SQL}), kv AS ({QUERY_PAIRS_SQL}),
+w AS (SELECT lid, {_FIELDS_SQL},
+  map_from_entries(coalesce(list({{'k': key, 'v': value}}) FILTER (WHERE starts_with(key, 'kv_')), [])) AS kv FROM kv GROUP BY lid)
+SELECT p.ip, p.s_time, en, ver, pl, u_ud, u_mid, u_sd, TRY_CAST(c_time AS BIGINT) AS c_time, l, b_rst, p_url, p_ref, tt, oid, "on",
+  cua, cut, pt, ca, ac, du, coalesce(kv, MAP {{}}) AS kv
+FROM p LEFT JOIN w USING (lid) WHERE en IN ('e_l', 'e_pv', 'e_crt', 'e_cs', 'e_cr', 'e_e')"""
+
+IP_NUMBER_SQL = r"""CASE WHEN regexp_full_match(ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+  AND CAST(regexp_extract(ip, '^(\d+)', 1) AS BIGINT) <= 255 AND CAST(regexp_extract(ip, '^\d+\.(\d+)', 1) AS BIGINT) <= 255
+  AND CAST(regexp_extract(ip, '^\d+\.\d+\.(\d+)', 1) AS BIGINT) <= 255 AND CAST(regexp_extract(ip, '(\d+)$', 1) AS BIGINT) <= 255
+  THEN CAST(regexp_extract(ip, '^(\d+)', 1) AS BIGINT) * 16777216 + CAST(regexp_extract(ip, '^\d+\.(\d+)', 1) AS BIGINT) * 65536
+     + CAST(regexp_extract(ip, '^\d+\.\d+\.(\d+)', 1) AS BIGINT) * 256 + CAST(regexp_extract(ip, '(\d+)$', 1) AS BIGINT) END"""
+
+REGIONS_SQL = """SELECT begin_ip, end_ip, location, area,
+  CASE WHEN t = '局域网' OR pp <> '' OR t LIKE '%自治区%' OR t LIKE '%特别行政区%' OR pm <> '' THEN '中国' ELSE 'unknown' END AS country,
+  CASE WHEN t = '局域网' THEN '上海市' WHEN pp <> '' THEN pp WHEN t LIKE '%自治区%' THEN regexp_extract(t, '^(.*?自治区)', 1)
+       WHEN t LIKE '%特别行政区%' THEN regexp_extract(t, '^(.*?特别行政区)', 1) WHEN pm <> '' THEN pm ELSE 'unknown' END AS province,
+  CASE WHEN t = '局域网' THEN 'unknown'
+       WHEN pp <> '' THEN coalesce(nullif(regexp_extract(substr(t, length(pp) + 1), '^(.*?市)', 1), ''), 'unknown')
+       WHEN t LIKE '%自治区%' THEN coalesce(nullif(regexp_extract(substr(t, length(regexp_extract(t, '^(.*?自治区)', 1)) + 1), '^(.*?市)', 1), ''), 'unknown')
+       WHEN t LIKE '%特别行政区%' THEN 'unknown'
+       WHEN pm <> '' THEN coalesce(nullif(regexp_extract(substr(t, length(pm) + 1), '^(.*?区)', 1), ''),
+                                   nullif(regexp_extract(substr(t, length(pm) + 1), '^(.*?县)', 1), ''), 'unknown')
+       ELSE 'unknown' END AS city
+FROM (SELECT *, trim(location) AS t, regexp_extract(trim(location), '^(.+?省)', 1) AS pp,
+  regexp_extract(trim(location), '^(.+?市)', 1) AS pm FROM ip_ranges)"""
+
+ENRICH_REGION_SQL = f"SELECT begin_ip, end_ip, country, province, city FROM ({REGIONS_SQL})"
+
+IP_RANGE_LOOKUP_SQL = f"""WITH e AS (SELECT s_time, ip, {IP_NUMBER_SQL} AS ip_number FROM ({CLEAN_EVENTS_SQL})), r AS ({REGIONS_SQL})
+SELECT s_time, ip, ip_number, coalesce(r.location, 'unknown') AS location,
+  coalesce(trim(regexp_replace(r.area, ' IPDB\\.EXAMPLE$', '')), 'unknown') AS area,
+  coalesce(country, 'unknown') AS country, coalesce(province, 'unknown') AS province, coalesce(city, 'unknown') AS city
+FROM e LEFT JOIN r ON e.ip_number BETWEEN r.begin_ip AND r.end_ip"""
+
+IP_NUMBER_ROUNDTRIP_SQL = """SELECT begin_ip, begin_text, end_text,
+  CAST(split_part(begin_text, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(begin_text, '.', 2) AS BIGINT) * 65536
+  + CAST(split_part(begin_text, '.', 3) AS BIGINT) * 256 + CAST(split_part(begin_text, '.', 4) AS BIGINT) AS begin_back
+FROM (SELECT begin_ip, concat_ws('.', begin_ip >> 24 & 255, begin_ip >> 16 & 255, begin_ip >> 8 & 255, begin_ip & 255) AS begin_text,
+  concat_ws('.', end_ip >> 24 & 255, end_ip >> 16 & 255, end_ip >> 8 & 255, end_ip & 255) AS end_text FROM ip_ranges)"""
+
+SEARCH_IP_RANGES_SQL = """SELECT begin_ip, end_ip, concat_ws('.', begin_ip >> 24 & 255, begin_ip >> 16 & 255, begin_ip >> 8 & 255, begin_ip & 255) AS begin_text,
+  concat_ws('.', end_ip >> 24 & 255, end_ip >> 16 & 255, end_ip >> 8 & 255, end_ip & 255) AS end_text, location, area
+FROM ip_ranges WHERE contains(location, '自治区') OR contains(area, '自治区')"""
+
+EXTRACT_CUSTOM_ATTRIBUTES_SQL = f"""SELECT s_time, u_ud, en, e.key AS attr_key, e.value AS attr_value
+FROM (SELECT s_time, u_ud, en, unnest(map_entries(kv)) AS e FROM ({CLEAN_EVENTS_SQL}))"""
+
+HOST_SQL = r"nullif(lower(regexp_extract({url}, '^(?:[^:/?#]*://)?([^/?#:]*)', 1)), '')"
+
+REFERRER_HOST_SQL = f"""SELECT s_time, u_sd, p_ref, {HOST_SQL.format(url='p_ref')} AS host,
+  coalesce({HOST_SQL.format(url='p_ref')} IN ('shop.lumora.example'), false) AS is_own
+FROM ({CLEAN_EVENTS_SQL}) WHERE en = 'e_pv'"""
+
+# Stored events without agent labels: merged on (s_time, u_ud, u_mid, en) and placed by address.
+EVENTS_SQL = f"""WITH c AS ({CLEAN_EVENTS_SQL}),
+m AS (SELECT s_time, u_ud, u_mid, en, count(*) AS n_merged, max(ip) AS ip, max(pl) AS pl, max(u_sd) AS u_sd, max(p_url) AS p_url,
+  max(p_ref) AS p_ref FROM c GROUP BY s_time, u_ud, u_mid, en),
+r AS ({REGIONS_SQL}),
+e AS (SELECT *, {IP_NUMBER_SQL} AS ip_number FROM m)
+SELECT e.*, CAST(make_timestamp(s_time * 1000) AS DATE) AS event_date, hour(make_timestamp(s_time * 1000)) AS hour,
+  coalesce(country, 'unknown') AS country, coalesce(province, 'unknown') AS province, coalesce(city, 'unknown') AS city,
+  CASE WHEN pl IS NULL OR trim(pl, {WS_SQL}) = '' THEN 'unknown' ELSE pl END AS platform,
+  CASE WHEN regexp_full_match(trim(u_mid), '[A-Za-z0-9]{{1,32}}') THEN trim(u_mid) END AS mid
+FROM e LEFT JOIN r ON e.ip_number BETWEEN r.begin_ip AND r.end_ip"""
+
+KEY_AND_MERGE_COUNTS_SQL = f"SELECT s_time, u_ud, u_mid, en, n_merged FROM ({EVENTS_SQL})"
+
+
+def _platform_kpi_sql(measure: str, where: str = "TRUE") -> str:
+    return f"""WITH e AS ({EVENTS_SQL})
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, {measure}
+FROM e WHERE {where} GROUP BY GROUPING SETS ((event_date, platform), (event_date))"""
+
+
+NEW_USERS_SQL = _platform_kpi_sql("count(DISTINCT u_ud) AS new_install_users", "en = 'e_l'")
+ACTIVE_USERS_SQL = _platform_kpi_sql("count(DISTINCT u_ud) AS active_users")
+ACTIVE_MEMBERS_SQL = _platform_kpi_sql("count(DISTINCT mid) AS active_members", "mid IS NOT NULL")
+
+NEW_MEMBERS_SQL = f"""WITH e AS ({EVENTS_SQL}),
+f AS (SELECT * FROM e WHERE mid IS NOT NULL AND mid NOT IN (SELECT member_id FROM members)),
+d AS (SELECT mid, min(event_date) AS first_day FROM f GROUP BY mid)
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, count(DISTINCT mid) AS new_members
+FROM f JOIN d USING (mid) WHERE event_date = first_day GROUP BY GROUPING SETS ((event_date, platform), (event_date))"""
+
+MEMBER_REGISTER_UPDATE_SQL = f"""WITH e AS ({EVENTS_SQL}), s AS (SELECT mid AS member_id, min(event_date) AS f, max(event_date) AS l FROM e
+  WHERE mid IS NOT NULL GROUP BY mid)
+SELECT member_id, coalesce(m.created, s.f) AS created,
+  CASE WHEN s.l IS NULL THEN m.last_visit_date ELSE greatest(coalesce(m.last_visit_date, s.l), s.l) END AS last_visit_date
+FROM members m FULL OUTER JOIN s USING (member_id)"""
+
+SESSIONS_SQL = f"""WITH e AS ({EVENTS_SQL}),
+s AS (SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, u_sd,
+  (max(s_time) - min(s_time)) // 1000 AS len FROM e WHERE u_sd IS NOT NULL
+  GROUP BY GROUPING SETS ((event_date, platform, u_sd), (event_date, u_sd)))
+SELECT event_date, platform, count(*) AS sessions, CAST(sum(len) AS BIGINT) AS sessions_length FROM s GROUP BY event_date, platform"""
+
+_HOURS = range(24)
+
+
+def _hourly_sql(kpi: str, measure: str, where: str = "TRUE") -> str:
+    cols = ", ".join(f"{measure.format(h=h)} AS hour_{h:02d}" for h in _HOURS)
+    return f"""WITH e AS ({EVENTS_SQL})
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, '{kpi}' AS kpi, {cols}
+FROM e WHERE {where} GROUP BY GROUPING SETS ((event_date, platform), (event_date))"""
+
+
+HOURLY_ACTIVE_USERS_SQL = _hourly_sql("hourly_active_user", "count(DISTINCT u_ud) FILTER (WHERE hour = {h})")
+HOURLY_SESSIONS_SQL = _hourly_sql("hourly_sessions", "count(DISTINCT u_sd) FILTER (WHERE hour = {h})")
+
+HOURLY_SESSION_LENGTH_SQL = f"""WITH e AS ({EVENTS_SQL}),
+s AS (SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, hour, u_sd,
+  (max(s_time) - min(s_time)) // 1000 AS len FROM e WHERE u_sd IS NOT NULL
+  GROUP BY GROUPING SETS ((event_date, platform, hour, u_sd), (event_date, hour, u_sd)))
+SELECT event_date, platform, 'hourly_sessions_length' AS kpi,
+  {", ".join(f"CAST(coalesce(sum(len) FILTER (WHERE hour = {h}), 0) AS BIGINT) AS hour_{h:02d}" for h in _HOURS)}
+FROM s GROUP BY event_date, platform"""
+
+LOCATION_STATS_SQL = f"""WITH e AS ({EVENTS_SQL}),
+b AS (SELECT event_date, u_sd, count(*) FILTER (WHERE en = 'e_pv') = 1 AS bounced FROM e WHERE u_sd IS NOT NULL GROUP BY event_date, u_sd),
+l AS (SELECT e.*, b.bounced, country AS c1, CASE WHEN country = 'unknown' THEN 'unknown' ELSE province END AS p1 FROM e
+  LEFT JOIN b USING (event_date, u_sd)),
+l2 AS (SELECT *, CASE WHEN p1 = 'unknown' THEN 'unknown' ELSE city END AS t1 FROM l)
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, c1 AS country,
+  CASE WHEN GROUPING(p1) = 1 THEN 'all' ELSE p1 END AS province, CASE WHEN GROUPING(t1) = 1 THEN 'all' ELSE t1 END AS city,
+  count(DISTINCT u_ud) AS active_users, count(DISTINCT u_sd) AS sessions, count(DISTINCT u_sd) FILTER (WHERE bounced) AS bounce_sessions
+FROM l2 GROUP BY GROUPING SETS ((event_date, platform, c1), (event_date, platform, c1, p1), (event_date, platform, c1, p1, t1),
+  (event_date, c1), (event_date, c1, p1), (event_date, c1, p1, t1))"""
+
+_SOURCES_SQL = f"""SELECT {HOST_SQL.format(url='url')} AS host, min(id) AS source_id FROM inbound_sources
+  WHERE url IS NOT NULL AND {HOST_SQL.format(url='url')} IS NOT NULL GROUP BY 1"""
+
+_EXTERNAL_SQL = f"""SELECT e.*, CAST(coalesce(s.source_id, 2) AS INT) AS source_id FROM
+  (SELECT *, {HOST_SQL.format(url='p_ref')} AS host FROM ({EVENTS_SQL}) WHERE en = 'e_pv') e LEFT JOIN ({_SOURCES_SQL}) s USING (host)
+  WHERE e.host IS NOT NULL AND e.host NOT IN ('shop.lumora.example')"""
+
+INBOUND_STATS_SQL = f"""WITH x AS ({_EXTERNAL_SQL}),
+y AS (SELECT * FROM x UNION ALL SELECT * REPLACE (1 AS source_id) FROM x WHERE source_id <> 1)
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, source_id,
+  count(DISTINCT u_ud) AS active_users, count(DISTINCT u_sd) AS sessions
+FROM y GROUP BY GROUPING SETS ((event_date, platform, source_id), (event_date, source_id))"""
+
+INBOUND_BOUNCES_SQL = f"""WITH e AS ({EVENTS_SQL}),
+b AS (SELECT event_date, platform, u_sd FROM e WHERE u_sd IS NOT NULL GROUP BY event_date, platform, u_sd
+  HAVING count(*) FILTER (WHERE en = 'e_pv') = 1),
+x AS ({_EXTERNAL_SQL}),
+f AS (SELECT event_date, platform, u_sd, arg_min(source_id, (s_time, source_id)) AS source_id FROM x WHERE u_sd IS NOT NULL
+  GROUP BY event_date, platform, u_sd),
+c AS (SELECT * FROM b JOIN f USING (event_date, platform, u_sd)),
+y AS (SELECT * FROM c UNION ALL SELECT * REPLACE (1 AS source_id) FROM c WHERE source_id <> 1)
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, source_id,
+  count(DISTINCT u_sd) AS bounce_sessions
+FROM y GROUP BY GROUPING SETS ((event_date, platform, source_id), (event_date, source_id))"""
+
+
+def _view_depth_sql(unit: str, kpi_id: int) -> str:
+    return f"""WITH e AS ({EVENTS_SQL}),
+v AS (SELECT event_date, pl AS platform, {unit}, count(*) AS n FROM e WHERE en = 'e_pv' AND p_url IS NOT NULL AND pl IS NOT NULL
+  AND {unit} IS NOT NULL GROUP BY event_date, pl, {unit})
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, {kpi_id} AS kpi_id,
+  count(*) FILTER (WHERE n = 1) AS pv1, count(*) FILTER (WHERE n = 2) AS pv2, count(*) FILTER (WHERE n = 3) AS pv3,
+  count(*) FILTER (WHERE n = 4) AS pv4, count(*) FILTER (WHERE n >= 5 AND n < 10) AS pv5_10,
+  count(*) FILTER (WHERE n >= 10 AND n < 30) AS pv10_30, count(*) FILTER (WHERE n >= 30 AND n < 60) AS pv30_60,
+  count(*) FILTER (WHERE n >= 60) AS pv60_plus
+FROM v GROUP BY GROUPING SETS ((event_date, platform), (event_date))"""
+
+
+VIEW_DEPTH_USERS_SQL = _view_depth_sql("u_ud", 5)
+VIEW_DEPTH_SESSIONS_SQL = _view_depth_sql("u_sd", 6)
+
+EVENTS_BETWEEN_COUNTS_SQL = f"""SELECT s_time, en, u_ud, u_sd, pl FROM ({EVENTS_SQL})
+WHERE s_time >= 1773014400000 AND s_time < 1773100800000"""
+
+ETL_AUDIT_SQL = f"""SELECT (SELECT count(*) FROM access_log) AS input_lines,
+  (SELECT count(*) FROM access_log) - (SELECT count(*) FROM ({PARSED_LINES_SQL})) AS unparsed,
+  (SELECT count(*) FROM ({PARSED_LINES_SQL})) - (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})) AS bad_event,
+  (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})) AS accepted,
+  (SELECT count(*) FROM (SELECT DISTINCT s_time, u_ud, u_mid, en FROM ({CLEAN_EVENTS_SQL}))) AS output_events"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import cells, tables, traffic
+from flowlens.plans import cells, tables, traffic, weblog
 
 from .oracle import assert_same
 
@@ -40,6 +40,36 @@ CASES = {
     "scan_cells": (cells.scan_cells, cells.SCAN_CELLS_SQL),
     "filter_cells": (cells.filter_cells, cells.FILTER_CELLS_SQL),
     "cells_to_rows": (cells.cells_to_rows, cells.CELLS_TO_ROWS_SQL),
+    "parse_access_log": (weblog.parse_access_log, weblog.PARSE_ACCESS_LOG_SQL),
+    "decode_query_params": (weblog.decode_query_params, weblog.DECODE_QUERY_PARAMS_SQL),
+    "clean_events": (weblog.clean_events, weblog.CLEAN_EVENTS_SQL),
+    "key_and_merge_events": (
+        lambda s, d: weblog.key_and_merge_events(s, d).select("s_time", "u_ud", "u_mid", "en", "n_merged"),
+        weblog.KEY_AND_MERGE_COUNTS_SQL),
+    "etl_audit": (weblog.etl_audit, weblog.ETL_AUDIT_SQL),
+    "enrich_region": (weblog.enrich_region, weblog.ENRICH_REGION_SQL),
+    "ip_range_lookup": (weblog.ip_range_lookup, weblog.IP_RANGE_LOOKUP_SQL),
+    "ip_number_roundtrip": (weblog.ip_number_roundtrip, weblog.IP_NUMBER_ROUNDTRIP_SQL),
+    "search_ip_ranges": (weblog.search_ip_ranges, weblog.SEARCH_IP_RANGES_SQL),
+    "extract_custom_attributes": (weblog.extract_custom_attributes, weblog.EXTRACT_CUSTOM_ATTRIBUTES_SQL),
+    "referrer_host": (weblog.referrer_host, weblog.REFERRER_HOST_SQL),
+    "events_between": (
+        lambda s, d: weblog.events_between(s, d).select("s_time", "en", "u_ud", "u_sd", "pl"),
+        weblog.EVENTS_BETWEEN_COUNTS_SQL),
+    "new_users": (weblog.new_users, weblog.NEW_USERS_SQL),
+    "active_users": (weblog.active_users, weblog.ACTIVE_USERS_SQL),
+    "active_members": (weblog.active_members, weblog.ACTIVE_MEMBERS_SQL),
+    "new_members": (weblog.new_members, weblog.NEW_MEMBERS_SQL),
+    "member_register_update": (weblog.member_register_update, weblog.MEMBER_REGISTER_UPDATE_SQL),
+    "sessions": (weblog.sessions, weblog.SESSIONS_SQL),
+    "hourly_active_users": (weblog.hourly_active_users, weblog.HOURLY_ACTIVE_USERS_SQL),
+    "hourly_sessions": (weblog.hourly_sessions, weblog.HOURLY_SESSIONS_SQL),
+    "hourly_session_length": (weblog.hourly_session_length, weblog.HOURLY_SESSION_LENGTH_SQL),
+    "location_stats": (weblog.location_stats, weblog.LOCATION_STATS_SQL),
+    "inbound_stats": (weblog.inbound_stats, weblog.INBOUND_STATS_SQL),
+    "inbound_bounces": (weblog.inbound_bounces, weblog.INBOUND_BOUNCES_SQL),
+    "view_depth_users": (weblog.view_depth_users, weblog.VIEW_DEPTH_USERS_SQL),
+    "view_depth_sessions": (weblog.view_depth_sessions, weblog.VIEW_DEPTH_SESSIONS_SQL),
 }
 
 
