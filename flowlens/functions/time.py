@@ -19,15 +19,15 @@ def clock_timestamp(text: Column, max_hour: int = 47) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a timestamp, hours up to ``max_hour`` rolling over.
 
     NULL when the text does not have exactly that shape, the date is not a calendar
-    date, the hour exceeds ``max_hour`` or minutes or seconds exceed 59.
+    date, the hour exceeds ``max_hour`` or minutes or seconds exceed 59. One anchored
+    pattern checks the shape; the fields are then cut at fixed positions.
     """
-    shaped = text.rlike(CLOCK_PATTERN)
-    day = F.try_to_date(F.regexp_extract(text, CLOCK_PATTERN, 1), "yyyy-MM-dd")
-    hour = F.regexp_extract(text, CLOCK_PATTERN, 2).cast("int")
-    minute = F.regexp_extract(text, CLOCK_PATTERN, 3).cast("int")
-    second = F.regexp_extract(text, CLOCK_PATTERN, 4).cast("int")
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hour = F.substring(text, 12, 2).cast("int")
+    minute = F.substring(text, 15, 2).cast("int")
+    second = F.substring(text, 18, 2).cast("int")
     seconds = F.unix_date(day).cast("long") * 86400 + hour * 3600 + minute * 60 + second
-    valid = shaped & day.isNotNull() & (hour <= max_hour) & (minute <= 59) & (second <= 59)
+    valid = text.rlike(CLOCK_PATTERN) & day.isNotNull() & (hour <= max_hour) & (minute <= 59) & (second <= 59)
     return F.when(valid, F.timestamp_seconds(seconds))
 
 

@@ -51,6 +51,14 @@ def grouped_totals(df: DataFrame, sets: Sequence[Sequence[str]], aggs: Sequence[
     return out.drop(*[f"_g_{c}" for c in labelled])
 
 
+def distinct_totals(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """``grouped_totals`` for distinct counts of ``columns``: rows are first reduced to distinct
+    (grouping keys, counted columns), so the per-set expansion runs on one row per visitor
+    or session instead of one per event. NULLs stay, keeping groups with nothing to count."""
+    keys = list(dict.fromkeys(c for s in sets for c in s))
+    return grouped_totals(df.select(*keys, *columns).distinct(), sets, aggs)
+
+
 PLATFORM_SETS = ((DAY, "platform"), (DAY,))
 BROWSER_SETS = (
     (DAY, "platform", "browser_name", "browser_version"),
@@ -62,11 +70,15 @@ PLATFORM_COLUMNS = (DAY, "platform")
 BROWSER_COLUMNS = (DAY, "platform", "browser_name", "browser_version")
 
 
-def _by_platform(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+def _by_platform(df: DataFrame, aggs: Sequence[Column], distinct_of: Sequence[str] = ()) -> DataFrame:
+    if distinct_of:
+        return distinct_totals(with_dimensions(df), PLATFORM_SETS, distinct_of, aggs)
     return grouped_totals(with_dimensions(df), PLATFORM_SETS, aggs)
 
 
-def _by_browser(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+def _by_browser(df: DataFrame, aggs: Sequence[Column], distinct_of: Sequence[str] = ()) -> DataFrame:
+    if distinct_of:
+        return distinct_totals(with_dimensions(df), BROWSER_SETS, distinct_of, aggs)
     return grouped_totals(with_dimensions(df), BROWSER_SETS, aggs)
 
 
@@ -79,14 +91,14 @@ def new_users(events: DataFrame, by_browser: bool = False) -> DataFrame:
     """Distinct visitors with a launch event; history is not consulted."""
     launches = events.where(F.col("en") == "e_l")
     agg = [F.count_distinct("u_ud").alias("new_install_users")]
-    out = _by_browser(launches, agg) if by_browser else _by_platform(launches, agg)
+    out = _by_browser(launches, agg, ["u_ud"]) if by_browser else _by_platform(launches, agg, ["u_ud"])
     return _select(out, by_browser, "new_install_users")
 
 
 def active_users(events: DataFrame, by_browser: bool = False) -> DataFrame:
     """Distinct visitors over all events."""
     agg = [F.count_distinct("u_ud").alias("active_users")]
-    out = _by_browser(events, agg) if by_browser else _by_platform(events, agg)
+    out = _by_browser(events, agg, ["u_ud"]) if by_browser else _by_platform(events, agg, ["u_ud"])
     return _select(out, by_browser, "active_users")
 
 
@@ -100,7 +112,7 @@ def active_members(events: DataFrame, by_browser: bool = False) -> DataFrame:
     """Distinct valid member ids."""
     members = events.withColumn("_mid", valid_member(F.col("u_mid"))).where(F.col("_mid").isNotNull())
     agg = [F.count_distinct("_mid").alias("active_members")]
-    out = _by_browser(members, agg) if by_browser else _by_platform(members, agg)
+    out = _by_browser(members, agg, ["_mid"]) if by_browser else _by_platform(members, agg, ["_mid"])
     return _select(out, by_browser, "active_members")
 
 
@@ -117,7 +129,7 @@ def new_members(events: DataFrame, known: DataFrame, by_browser: bool = False) -
     """Valid members absent from ``known``, counted on their first day."""
     fresh = first_day_new_members(events, known)
     agg = [F.count_distinct("_mid").alias("new_members")]
-    out = _by_browser(fresh, agg) if by_browser else _by_platform(fresh, agg)
+    out = _by_browser(fresh, agg, ["_mid"]) if by_browser else _by_platform(fresh, agg, ["_mid"])
     return _select(out, by_browser, "new_members")
 
 
@@ -178,12 +190,12 @@ HOUR_SETS = ((DAY, "platform", "_hour"), (DAY, "_hour"))
 
 
 def hourly_active_users(events: DataFrame) -> DataFrame:
-    per_hour = grouped_totals(_with_hour(events), HOUR_SETS, [F.count_distinct("u_ud").alias("_n")])
+    per_hour = distinct_totals(_with_hour(events), HOUR_SETS, ["u_ud"], [F.count_distinct("u_ud").alias("_n")])
     return _hour_pivot(per_hour.withColumn("_hour", F.col("_hour").cast("int")), "hourly_active_user", "_n")
 
 
 def hourly_sessions(events: DataFrame) -> DataFrame:
-    per_hour = grouped_totals(_with_hour(events), HOUR_SETS, [F.count_distinct("u_sd").alias("_n")])
+    per_hour = distinct_totals(_with_hour(events), HOUR_SETS, ["u_sd"], [F.count_distinct("u_sd").alias("_n")])
     return _hour_pivot(per_hour.withColumn("_hour", F.col("_hour").cast("int")), "hourly_sessions", "_n")
 
 
@@ -221,7 +233,7 @@ def location_stats(events: DataFrame) -> DataFrame:
     for plat in (("platform",), ()):
         for level in (("loc_country",), ("loc_country", "loc_province"), ("loc_country", "loc_province", "loc_city")):
             sets.append((DAY, *plat, *level))
-    out = grouped_totals(flagged, sets, [
+    out = distinct_totals(flagged, sets, ["u_ud", "u_sd", "_bounced"], [
         F.count_distinct("u_ud").alias("active_users"),
         F.count_distinct("u_sd").alias("sessions"),
         F.count_distinct(F.when(F.col("_bounced"), F.col("u_sd"))).alias("bounce_sessions"),

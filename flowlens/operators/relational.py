@@ -26,17 +26,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, hold_filters: bool = False) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's
     parallelism) when its scan yields fewer, as a single unsplittable file does.
 
-    CPU-heavy parsing then runs on every core (later filters stay after the exchange
-    instead of moving back into the single scan task); inputs that already arrive in
-    many partitions pass through without a shuffle.
+    CPU-heavy work then runs on every core; inputs that already arrive in many partitions
+    pass through without a shuffle. With ``hold_filters`` later filters stay after the
+    exchange instead of moving back into the single scan task (all columns are then read).
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return evaluate_once(df.repartition(target))
+        spread_out = df.repartition(target)
+        return evaluate_once(spread_out) if hold_filters else spread_out
     return df
 
 

@@ -62,27 +62,26 @@ def monitor_summary(p: DataFrame) -> DataFrame:
 def monitor_health(p: DataFrame, cameras: DataFrame) -> DataFrame:
     """Per registered monitor: registered, working and silent cameras, silent ids and strays.
 
-    A camera is a (monitor_id, camera_id) pair. Only distinct seen pairs leave the passage
-    scan (partial aggregation absorbs hot monitors); everything after that is
-    register-sized.
+    A camera is a (monitor_id, camera_id) pair. Passages are scanned once: their distinct
+    pairs (partial aggregation absorbs hot monitors) are fully outer-joined to the
+    register, and one aggregation per monitor counts all four kinds.
     """
-    register = cameras.select("monitor_id", "camera_id").distinct()
+    register = cameras.select("monitor_id", "camera_id").distinct().withColumn("_reg", F.lit(True))
     seen = p.select("monitor_id", "camera_id").distinct().withColumn("_seen", F.lit(True))
-    checked = register.join(seen, ["monitor_id", "camera_id"], "left")
-    per_monitor = checked.groupBy("monitor_id").agg(
-        F.count(F.lit(1)).alias("registered"),
-        F.count_if(F.col("_seen").isNotNull()).alias("working"),
-        F.sort_array(F.collect_list(F.when(F.col("_seen").isNull(), F.col("camera_id")))).alias("_silent"),
-    )
-    strays = (
-        seen.join(register, ["monitor_id", "camera_id"], "left_anti")
-        .groupBy("monitor_id").agg(F.count(F.lit(1)).alias("strays"))
-    )
-    return per_monitor.join(strays, "monitor_id", "left").select(
+    both = register.join(seen, ["monitor_id", "camera_id"], "full")
+    registered = F.col("_reg").isNotNull()
+    observed = F.col("_seen").isNotNull()
+    per_monitor = both.groupBy("monitor_id").agg(
+        F.count_if(registered).alias("registered"),
+        F.count_if(registered & observed).alias("working"),
+        F.sort_array(F.collect_list(F.when(registered & ~observed, F.col("camera_id")))).alias("_silent"),
+        F.count_if(observed & ~registered).alias("strays"),
+    ).where(F.col("registered") > 0)
+    return per_monitor.select(
         "monitor_id", "registered", "working",
         (F.col("registered") - F.col("working")).alias("silent"),
         F.array_join("_silent", ",").alias("silent_camera_ids"),
-        F.coalesce("strays", F.lit(0)).cast("long").alias("strays"),
+        "strays",
         (F.col("registered") == F.col("working")).alias("is_normal"),
     )
 
@@ -190,6 +189,8 @@ def route_prefix_counts(p: DataFrame, route: Sequence[str]) -> DataFrame:
         rows = rows.withColumn(f"_lead{j}", F.lead("monitor_id", j).over(w))
     starts = rows.where(F.col("monitor_id") == route[0])
     if look > 0:
+        # Each chunk's first `look` monitors; the filter on the row number becomes a group
+        # limit applied before the shuffle, so only that many rows per chunk move.
         heads = rows.where(F.col("_rn") <= look).groupBy("car", "_chunk").agg(
             F.transform(F.sort_array(F.collect_list(F.struct("_rn", "monitor_id"))), lambda s: s["monitor_id"]).alias("_head"))
         following = Window.partitionBy("car").orderBy("_chunk").rowsBetween(1, look)

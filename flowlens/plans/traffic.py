@@ -131,7 +131,8 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
 def distribute_sort(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Passages hash-partitioned by monitor into ``partitions`` and time-sorted within each;
     the ``partition`` column shows where each row landed."""
-    p = _passages(spark, data_dir).withColumn("_t", ops.passage_time(_passages(spark, data_dir)))
+    p = _passages(spark, data_dir)
+    p = p.withColumn("_t", ops.passage_time(p))
     laid_out = distribute_sort_op(p, ["monitor_id"], ["_t", "passage_id"], partitions)
     return laid_out.withColumn("partition", F.spark_partition_id()).drop("_t")
 

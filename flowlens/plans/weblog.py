@@ -15,7 +15,7 @@ OWN_HOSTS = ("shop.lumora.example",)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_log"))
+    return spread(read_table(spark, data_dir, "access_log"), hold_filters=True)
 
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
