@@ -246,3 +246,34 @@ def distribute_sort(df: DataFrame, by: Sequence[str], order: Sequence[str], part
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per physical partition, to inspect a layout."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def expand_rows(df: DataFrame, count: str, out: str = "n") -> DataFrame:
+    """``flatMap`` n -> 1..n: one row per number up to ``count``; counts below 1 give no row."""
+    return df.withColumn(out, F.explode(F.when(F.col(count) >= 1, F.sequence(F.lit(1), F.col(count))).otherwise(F.array())))
+
+
+def concat_by_key(df: DataFrame, key: str, value: str, order: str, sep: str = "", out: str = "text") -> DataFrame:
+    """Per key, its values as text joined with ``sep`` in ``order`` (ties broken by value)."""
+    steps = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).cast("string").alias("v"))))
+    return df.groupBy(key).agg(F.array_join(F.transform(steps, lambda s: s["v"]), sep).alias(out))
+
+
+def group_values(df: DataFrame, key: Column | str, value: str, out: str = "values") -> DataFrame:
+    """Per computed key, all its values sorted (repeats kept)."""
+    k = F.col(key) if isinstance(key, str) else key
+    return df.groupBy(k.alias("key")).agg(F.sort_array(F.collect_list(value)).alias(out))
+
+
+def last_by_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
+    """One value per key: the one with the greatest ``order``."""
+    return df.groupBy(key).agg(F.max_by(value, order).alias(value))
+
+
+def pivot_counts(df: DataFrame, keys: Sequence[str], column: str, labels: Sequence[str], measure: str) -> DataFrame:
+    """Long (keys, column, measure) rows as one column per label, 0 where a label is absent.
+
+    The label list is given, so Spark does not scan for the distinct values first.
+    """
+    wide = df.groupBy(*keys).pivot(column, list(labels)).agg(F.sum(measure))
+    return wide.fillna(0, subset=list(labels))

@@ -20,6 +20,16 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return spark.read.schema(schema).option("sep", sep).option("quote", "\u0000").option("mode", "PERMISSIVE").csv(path)
 
 
+def read_key_value(spark: SparkSession, path: str, sep: str = "\t", value_type: str = "int") -> DataFrame:
+    """Lines split at the first ``sep`` into ``key`` and a typed ``value``; lines with an empty
+    key or an unparsable value are dropped."""
+    lines = spark.read.text(path)
+    key = F.substring_index("value", sep, 1)
+    raw = F.when(F.instr("value", sep) > 0, F.col("value").substr(F.instr("value", sep) + len(sep), F.lit(1 << 30)))
+    typed = lines.select(key.alias("key"), F.trim(raw).try_cast(value_type).alias("value"))
+    return typed.where((F.length("key") > 0) & F.col("value").isNotNull())
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -33,6 +43,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
+def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    df.write.mode(mode).orc(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
