@@ -54,3 +54,10 @@ def catalog_report(spark: SparkSession, database: str | None = None) -> DataFram
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
     """A temporary SQL function usable in SQL and ``F.expr`` (evaluated by Spark, no Python)."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
+
+
+def sql_query(spark: SparkSession, text: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run SQL over catalog tables and the given DataFrames registered as temporary views."""
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
