@@ -273,7 +273,10 @@ def cars_per_time_slot(p: DataFrame, minutes: int = 5) -> DataFrame:
     slots = p.where(t.isNotNull()).select(
         "monitor_id", "car", F.timestamp_seconds(start_s).alias("slot_start"),
         F.timestamp_seconds(start_s + minutes * 60).alias("_end"))
-    agg = slots.groupBy("monitor_id", "slot_start", "_end").agg(F.sort_array(F.collect_set("car")).alias("_cars"))
+    # Distinct (monitor, slot, car) first: a hash aggregate that also absorbs repeated
+    # captures, so the list-building aggregate sees each car once per slot.
+    distinct_cars = slots.distinct()
+    agg = distinct_cars.groupBy("monitor_id", "slot_start", "_end").agg(F.sort_array(F.collect_list("car")).alias("_cars"))
     return agg.select(
         "monitor_id", "slot_start", slot_label(F.col("slot_start"), F.col("_end")).alias("slot"),
         F.size("_cars").cast("long").alias("car_count"), F.array_join("_cars", ",").alias("cars"),
