@@ -305,3 +305,27 @@ def view_depth(events: DataFrame, unit: str, kpi_id: int) -> DataFrame:
         buckets.append(F.count_if(pred).alias(name))
     out = grouped_totals(per_unit, PLATFORM_SETS, buckets)
     return out.select(DAY, "platform", F.lit(kpi_id).alias("kpi_id"), *[F.col(c).cast("long") for c in DEPTH_COLUMNS])
+
+
+ORDER_CODES = {"e_crt": "orders", "e_cs": "paid_orders", "e_cr": "refunded_orders"}
+
+
+def order_flow(events: DataFrame) -> DataFrame:
+    """Daily orders, payments and refunds per platform (and 'all') and currency: distinct order
+    ids per event code and the summed amount of order requests."""
+    orders = with_dimensions(events.where(F.col("en").isin(list(ORDER_CODES)))).withColumns({
+        "currency": _label(F.col("cut")), "_amount": F.col("cua").try_cast("decimal(18,2)")})
+    aggs = [F.count_distinct(F.when(F.col("en") == code, F.col("oid"))).alias(name) for code, name in ORDER_CODES.items()]
+    aggs.append(F.coalesce(F.sum(F.when(F.col("en") == "e_crt", F.col("_amount"))), F.lit(0)).cast("decimal(20,2)").alias("order_amount"))
+    out = grouped_totals(orders, ((DAY, "platform", "currency"), (DAY, "currency")), aggs)
+    return out.select(DAY, "platform", "currency", *ORDER_CODES.values(), "order_amount")
+
+
+def custom_event_counts(events: DataFrame) -> DataFrame:
+    """Daily custom events per platform (and 'all'), category and action: event count and
+    summed duration (non-integer durations count as 0)."""
+    custom = with_dimensions(events.where(F.col("en") == "e_e")).withColumns({
+        "category": _label(F.col("ca")), "action": _label(F.col("ac")), "_du": F.col("du").try_cast("long")})
+    out = grouped_totals(custom, ((DAY, "platform", "category", "action"), (DAY, "category", "action")), [
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("_du"), F.lit(0)).cast("long").alias("duration")])
+    return out.select(DAY, "platform", "category", "action", "events", "duration")

@@ -370,16 +370,20 @@ def ip_range_lookup(events: DataFrame, ranges: DataFrame, ip: str = "ip", valida
 # Whole ETL.
 EVENT_COLUMNS = ("row_key", "s_time", "event_date", "ip", "en", "u_ud", "u_mid", "u_sd", "pl", "c_time", "p_url",
                  "p_ref", "tt", "country", "province", "city", "browser", "browser_v", "os", "os_v", "kv")
+# Order and custom-event fields kept in the stored event table for the order and event reports.
+DETAIL_COLUMNS = ("oid", "on", "cua", "cut", "pt", "ca", "ac", "du")
 
 
-def ingest_events(lines: DataFrame, ranges: DataFrame, validate: bool = True) -> DataFrame:
-    """Raw lines to cleaned, merged, keyed and enriched events (the stored event table)."""
+def ingest_events(lines: DataFrame, ranges: DataFrame, validate: bool = True, details: bool = False) -> DataFrame:
+    """Raw lines to cleaned, merged, keyed and enriched events (the stored event table).
+
+    With ``details`` the order and custom-event fields are kept as well."""
     parsed = parse_access_log(lines)
     events = clean_events(parsed, keep_user_agent=True)
     merged = key_and_merge_events(events)
     located = ip_range_lookup(merged, ranges, validate=validate)
     enriched = enrich_user_agent(located).withColumn("event_date", millis_to_date(F.col("s_time")))
-    return enriched.select(*EVENT_COLUMNS)
+    return enriched.select(*EVENT_COLUMNS, *(DETAIL_COLUMNS if details else ()))
 
 
 def etl_audit(lines: DataFrame, value: str = "value") -> DataFrame:

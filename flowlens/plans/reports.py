@@ -173,12 +173,11 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.distinct()
 
 
-# Names of the KPIs reported in the tables (the KPI dimension's natural keys).
+# The KPI names of the report tables, as the collector's reporting defines them.
 KPI_NAMES = ("new_install_user", "browser_new_install_user", "active_user", "browser_active_user", "active_member",
-             "browser_active_member", "new_member", "browser_new_member", "member_info", "sessions", "browser_sessions",
-             "hourly_active_user", "hourly_sessions", "hourly_sessions_length", "view_depth_of_user",
-             "view_depth_of_session", "event_times", "order_number", "page_view", "location", "inbound",
-             "inbound_bounce")
+             "browser_active_member", "new_member", "browser_new_member", "insert_member_info", "sessions",
+             "browser_sessions", "hourly_active_user", "hourly_sessions", "hourly_sessions_length", "website_pageview",
+             "location", "inbound", "inbound_bounce")
 
 
 def resolve_dimension_ids(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

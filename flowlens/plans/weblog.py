@@ -112,6 +112,14 @@ def events_between(spark: SparkSession, data_dir: str, start: str = "2026-03-09
 
 # ---- KPIs ------------------------------------------------------------------------------
 
+def order_flow(spark, data_dir):
+    return kpis.order_flow(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
+
+
+def custom_event_counts(spark, data_dir):
+    return kpis.custom_event_counts(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
+
+
 def new_users(spark, data_dir):
     return kpis.new_users(events(spark, data_dir))
 
@@ -276,7 +284,8 @@ FROM ({CLEAN_EVENTS_SQL}) WHERE en = 'e_pv'"""
 # Stored events without agent labels: merged on (s_time, u_ud, u_mid, en) and placed by address.
 EVENTS_SQL = f"""WITH c AS ({CLEAN_EVENTS_SQL}),
 m AS (SELECT s_time, u_ud, u_mid, en, count(*) AS n_merged, max(ip) AS ip, max(pl) AS pl, max(u_sd) AS u_sd, max(p_url) AS p_url,
-  max(p_ref) AS p_ref FROM c GROUP BY s_time, u_ud, u_mid, en),
+  max(p_ref) AS p_ref, max(oid) AS oid, max(cua) AS cua, max(cut) AS cut, max(ca) AS ca, max(ac) AS ac, max(du) AS du
+  FROM c GROUP BY s_time, u_ud, u_mid, en),
 r AS ({REGIONS_SQL}),
 e AS (SELECT *, {IP_NUMBER_SQL} AS ip_number FROM m)
 SELECT e.*, CAST(make_timestamp(s_time * 1000) AS DATE) AS event_date, hour(make_timestamp(s_time * 1000)) AS hour,
@@ -397,3 +406,17 @@ ETL_AUDIT_SQL = f"""SELECT (SELECT count(*) FROM access_log) AS input_lines,
   (SELECT count(*) FROM ({PARSED_LINES_SQL})) - (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})) AS bad_event,
   (SELECT count(*) FROM ({CLEAN_EVENTS_SQL})) AS accepted,
   (SELECT count(*) FROM (SELECT DISTINCT s_time, u_ud, u_mid, en FROM ({CLEAN_EVENTS_SQL}))) AS output_events"""
+
+ORDER_FLOW_SQL = f"""WITH e AS (SELECT *, CASE WHEN cut IS NULL OR trim(cut, {WS_SQL}) = '' THEN 'unknown' ELSE cut END AS currency,
+  TRY_CAST(cua AS DECIMAL(18, 2)) AS amount FROM ({EVENTS_SQL}) WHERE en IN ('e_crt', 'e_cs', 'e_cr'))
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, currency,
+  count(DISTINCT oid) FILTER (WHERE en = 'e_crt') AS orders, count(DISTINCT oid) FILTER (WHERE en = 'e_cs') AS paid_orders,
+  count(DISTINCT oid) FILTER (WHERE en = 'e_cr') AS refunded_orders,
+  CAST(coalesce(sum(amount) FILTER (WHERE en = 'e_crt'), 0) AS DECIMAL(20, 2)) AS order_amount
+FROM e GROUP BY GROUPING SETS ((event_date, platform, currency), (event_date, currency))"""
+
+CUSTOM_EVENT_COUNTS_SQL = f"""WITH e AS (SELECT *, CASE WHEN ca IS NULL OR trim(ca, {WS_SQL}) = '' THEN 'unknown' ELSE ca END AS category,
+  CASE WHEN ac IS NULL OR trim(ac, {WS_SQL}) = '' THEN 'unknown' ELSE ac END AS action FROM ({EVENTS_SQL}) WHERE en = 'e_e')
+SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, category, action,
+  count(*) AS events, CAST(coalesce(sum(TRY_CAST(du AS BIGINT)), 0) AS BIGINT) AS duration
+FROM e GROUP BY GROUPING SETS ((event_date, platform, category, action), (event_date, category, action))"""

@@ -70,6 +70,8 @@ CASES = {
     "inbound_bounces": (weblog.inbound_bounces, weblog.INBOUND_BOUNCES_SQL),
     "view_depth_users": (weblog.view_depth_users, weblog.VIEW_DEPTH_USERS_SQL),
     "view_depth_sessions": (weblog.view_depth_sessions, weblog.VIEW_DEPTH_SESSIONS_SQL),
+    "order_flow": (weblog.order_flow, weblog.ORDER_FLOW_SQL),
+    "custom_event_counts": (weblog.custom_event_counts, weblog.CUSTOM_EVENT_COUNTS_SQL),
 }
 
 
