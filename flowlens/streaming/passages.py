@@ -41,14 +41,20 @@ def congestion(messages: DataFrame, window: str = "300 seconds", slide: str = "5
     """Per sliding window and monitor: passages, speed sum and mean speed.
 
     Windows start at every multiple of ``slide`` since the epoch. Without ``watermark`` every
-    message counts however late it arrives (state is kept for all windows); with one, state
-    older than the watermark is dropped.
+    message counts however late it arrives, so window state is never dropped. With one,
+    messages are first summed into ``slide``-long panes and the sliding windows are built
+    from panes: each message is expanded once instead of window/slide times, and state
+    older than the watermark is dropped (the stream must then run in append mode).
     """
     m = counted(messages)
     if watermark:
-        m = m.withWatermark("event_time", watermark)
-    agg = m.groupBy(F.window("event_time", window, slide).alias("w"), "monitor_id").agg(
-        F.count(F.lit(1)).alias("passages"), F.sum("speed").cast("long").alias("speed_sum"))
+        panes = m.withWatermark("event_time", watermark).groupBy(F.window("event_time", slide).alias("p"), "monitor_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_s"))
+        agg = panes.groupBy(F.window(F.window_time("p"), window, slide).alias("w"), "monitor_id").agg(
+            F.sum("_n").cast("long").alias("passages"), F.sum("_s").cast("long").alias("speed_sum"))
+    else:
+        agg = m.groupBy(F.window("event_time", window, slide).alias("w"), "monitor_id").agg(
+            F.count(F.lit(1)).alias("passages"), F.sum("speed").cast("long").alias("speed_sum"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "monitor_id", "passages",
                       "speed_sum", (F.col("speed_sum") / F.col("passages")).cast("double").alias("avg_speed"))
 
@@ -91,9 +97,10 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def start_update_stream(result: DataFrame, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Write a streaming aggregate's updated rows per micro-batch into ``out_dir``."""
-    return (result.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
+def start_update_stream(result: DataFrame, out_dir: str, checkpoint: str, trigger: dict, mode: str = "update") -> StreamingQuery:
+    """Write a streaming aggregate's updated (or, in append mode, finished) rows per
+    micro-batch into ``out_dir``."""
+    return (result.writeStream.outputMode(mode).foreachBatch(_batch_writer(out_dir))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
@@ -118,7 +125,8 @@ def run_congestion(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
                    max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
     """Start the sliding-window congestion report (every 5 s by default)."""
     result = congestion(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), watermark=watermark)
-    return start_update_stream(result, out_dir, checkpoint, trigger or {"processingTime": "5 seconds"})
+    return start_update_stream(result, out_dir, checkpoint, trigger or {"processingTime": "5 seconds"},
+                               "append" if watermark else "update")
 
 
 CONGESTION_COLUMNS = ("window_start", "window_end", "monitor_id", "passages", "speed_sum", "avg_speed")

@@ -101,3 +101,29 @@ def _copy_parts(folder, dest, prefix):
     for i, name in enumerate(sorted(n for n in os.listdir(folder) if n.endswith(".parquet"))):
         with open(os.path.join(folder, name), "rb") as f, open(os.path.join(dest, f"{prefix}_{i}.parquet"), "wb") as g:
             g.write(f.read())
+
+
+def test_pane_windows_equal_direct_windows(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.01/passage_feed.parquet")
+    direct = st.congestion(feed)
+    panes = st.congestion(feed, watermark="1 day")
+    assert sorted(spark_rows(direct)) == sorted(spark_rows(panes))
+
+
+def test_watermarked_stream_emits_finished_windows(spark, data_root):
+    parts = _feed_parts(data_root, 2)
+    src = tempfile.mkdtemp(prefix="feed-")
+    work = tempfile.mkdtemp(prefix="panes-")
+    _write(src, 0, parts[0])
+    _write(src, 1, parts[1])
+    st.run_congestion(spark, src, f"{work}/out", f"{work}/ck", {"availableNow": True}, max_files_per_trigger=1,
+                      watermark="2 hours").awaitTermination()
+    streamed = st.latest_rows(spark, f"{work}/out", ("window_start", "monitor_id"), st.CONGESTION_COLUMNS)
+    batch = {(r[0], r[2]): r for r in spark_rows(st.congestion(spark.read.parquet(src)))}
+    rows = spark_rows(streamed)
+    assert rows
+    for r in rows:
+        # A finished window was closed by the watermark; late messages after that are dropped,
+        # so its counts never exceed the batch counts.
+        b = batch[(r[0], r[2])]
+        assert r[3] <= b[3] and r[1] == b[1]
