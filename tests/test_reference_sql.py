@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import cells, tables, traffic, weblog
+from flowlens.plans import cells, tables, tasks, traffic, weblog
 
 from .oracle import assert_same
 
@@ -71,6 +71,7 @@ CASES = {
     "view_depth_users": (weblog.view_depth_users, weblog.VIEW_DEPTH_USERS_SQL),
     "view_depth_sessions": (weblog.view_depth_sessions, weblog.VIEW_DEPTH_SESSIONS_SQL),
     "order_flow": (weblog.order_flow, weblog.ORDER_FLOW_SQL),
+    "resolve_task_params": (tasks.resolve_task_params, tasks.RESOLVE_TASK_PARAMS_SQL),
     "custom_event_counts": (weblog.custom_event_counts, weblog.CUSTOM_EVENT_COUNTS_SQL),
 }
 
