@@ -195,8 +195,16 @@ def sorted_join(values: Column, sep: str, descending: bool = False) -> Column:
 
 
 def secondary_sort(df: DataFrame, key: str, value: str, sep: str, descending: bool) -> DataFrame:
-    """Per key, all its values (repeats kept) in numeric order joined with ``sep``."""
-    return df.groupBy(key).agg(sorted_join(F.collect_list(value), sep, descending).alias("values"))
+    """Per key, all its values (repeats kept) in numeric order joined with ``sep``.
+
+    Values are counted per (key, value) first, so a key's list holds its distinct values
+    with their counts -- bounded by the value domain, not by the key's row count -- and the
+    repeats are only spelled out when the text is built.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    steps = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))), asc=not descending)
+    text = F.array_join(F.flatten(F.transform(steps, lambda s: F.array_repeat(s["v"].cast("string"), s["n"]))), sep)
+    return counts.groupBy(key).agg(text.alias("values"))
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, out: str = "histogram", count_col: str = "count") -> DataFrame:
