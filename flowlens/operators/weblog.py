@@ -16,7 +16,6 @@ from flowlens.functions.ip import ip_to_number
 from flowlens.functions.time import millis_to_date
 from flowlens.operators.relational import evaluate_once
 
-FIELD_SEPARATOR = r"\^A"
 SECONDS_PATTERN = r"^(\d+)(?:\.(\d*))?$"
 # Whole seconds up to 15 digits keep seconds * 1000 inside a long.
 MAX_SECOND_DIGITS = 15
@@ -31,16 +30,9 @@ PAGE_FIELDS = ("l", "b_rst", "p_url", "p_ref", "tt", "oid", "on", "cua", "cut",
 USER_AGENT_FIELD = "b_iev"
 CUSTOM_PREFIX = "kv_"
 
-
 # White space removed around a line: space, tab, carriage return, line feed, form feed, vertical tab.
 LINE_BLANKS = " \t\r\n\f\u000b"
-
-
-def _split_line(value: Column) -> tuple[Column, Column]:
-    trimmed = F.btrim(value, F.lit(LINE_BLANKS))
-    return trimmed, F.split(trimmed, FIELD_SEPARATOR, -1)
-
-
+# Field separator of collector lines: the two characters caret and capital A.
 SEPARATOR_TEXT = "^A"
 
 
