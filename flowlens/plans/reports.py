@@ -20,6 +20,9 @@ from flowlens.sources import files
 from flowlens.sources.tables import read_table
 
 DIMENSION_SCHEMA = "dimension string, natural_key string, id bigint"
+# Report dates are day-grain members of the date dimension, keyed like its rows: "day|yyyy-MM-dd".
+DATE_GRAIN_COLUMN = "_date_type"
+REPORT_DATE = ["_date_type", "event_date"]
 DEPTH_KEYS = ("event_date", "platform", "kpi_id")
 USER_KEYS = ("event_date", "platform")
 BROWSER_KEYS = ("event_date", "platform", "browser", "browser_version")
@@ -70,9 +73,10 @@ def _store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[s
     """Upsert ``report`` (natural keys) into the stored table keyed by surrogate ids; returns
     the stored rows with natural keys restored."""
     spark = report.sparkSession
+    report = report.withColumn(DATE_GRAIN_COLUMN, F.lit("day"))
     dims = resolve_ids(_natural_keys(report, dim_map), f"{warehouse}/dimensions")
     id_cols = [f"{d}_dimension_id" for d in dim_map]
-    natural_cols = [c for cols in dim_map.values() for c in cols]
+    natural_cols = [c for cols in dim_map.values() for c in cols if c != DATE_GRAIN_COLUMN]
     key_cols = [c for c in keys if c not in natural_cols]
     stored_schema = ", ".join([f"{c} bigint" for c in id_cols] + [f"{c} {report.schema[c].dataType.simpleString()}" for c in key_cols]
                               + [f"{m} bigint" for m in measures] + ["created date"])
@@ -86,8 +90,9 @@ def _store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[s
         d = dims.where(F.col("dimension") == name).select(F.col("id").alias(f"{name}_dimension_id"), F.split("natural_key", r"\|").alias(f"_{name}_parts"))
         stored = stored.join(d, f"{name}_dimension_id", "left")
         for i, c in enumerate(cols):
-            stored = stored.withColumn(c, F.get(F.col(f"_{name}_parts"), i).cast(report.schema[c].dataType))
-        stored = stored.drop(f"_{name}_parts", f"{name}_dimension_id")
+            if c != DATE_GRAIN_COLUMN:
+                stored = stored.withColumn(c, F.get(F.col(f"_{name}_parts"), i).cast(report.schema[c].dataType))
+        stored = stored.drop(f"_{name}_parts", f"{name}_dimension_id", DATE_GRAIN_COLUMN)
     return stored.select(*keys, *measures, "created")
 
 
@@ -105,7 +110,7 @@ def view_depth_report(spark: SparkSession, data_dir: str, run_date: str | None =
     """View-depth rows (visitors, KPI 5; sessions, KPI 6) upserted into ``stats_view_depth``."""
     report = view_depth_rows(stored_events(spark, data_dir))
     return _store_report(report, _warehouse(spark, warehouse), "stats_view_depth",
-                         {"date": ["event_date"], "platform": ["platform"]}, DEPTH_KEYS, kpis.DEPTH_COLUMNS, _run_date(run_date))
+                         {"date": REPORT_DATE, "platform": ["platform"]}, DEPTH_KEYS, kpis.DEPTH_COLUMNS, _run_date(run_date))
 
 
 def user_report_rows(events: DataFrame, members: DataFrame) -> DataFrame:
@@ -124,14 +129,14 @@ def stats_user_report(spark: SparkSession, data_dir: str, run_date: str | None =
     """Six user, member and session KPIs per day and platform in ``stats_user``."""
     report = user_report_rows(stored_events(spark, data_dir), read_table(spark, data_dir, "members"))
     return _store_report(report, _warehouse(spark, warehouse), "stats_user",
-                         {"date": ["event_date"], "platform": ["platform"]}, USER_KEYS, USER_MEASURES, _run_date(run_date))
+                         {"date": REPORT_DATE, "platform": ["platform"]}, USER_KEYS, USER_MEASURES, _run_date(run_date))
 
 
 def stats_browser_report(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None) -> DataFrame:
     """User, member, session and page-view KPIs per day, platform and browser in ``stats_device_browser``."""
     report = browser_report_rows(stored_events(spark, data_dir), read_table(spark, data_dir, "members"))
     return _store_report(report, _warehouse(spark, warehouse), "stats_device_browser",
-                         {"date": ["event_date"], "platform": ["platform"], "browser": ["browser", "browser_version"]},
+                         {"date": REPORT_DATE, "platform": ["platform"], "browser": ["browser", "browser_version"]},
                          BROWSER_KEYS, BROWSER_MEASURES, _run_date(run_date))
 
 
