@@ -27,13 +27,30 @@ FEED_FILES = "passage_feed*.parquet"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, pattern: str = FEED_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The passage feed as a stream of the Parquet files in ``source_dir`` matching ``pattern``."""
+    """The passage feed as a stream of the Parquet files in ``source_dir`` matching ``pattern``
+    (for a landing folder of part files pass ``pattern="*.parquet"``)."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
+def kafka_feed_stream(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "latest",
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The passage feed from Kafka topics, with the same columns as the file feed.
+
+    Needs Spark's Kafka connector (``spark-sql-kafka``) on the classpath. Offsets are
+    tracked in the query's checkpoint, so a restart resumes without loss or repeats.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topics).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("offset").alias("feed_offset"), F.col("partition").cast("int").alias("partition"),
+        F.col("timestamp").alias("arrival_time"), F.col("value").cast("string").alias("value"))
+
+
 # ---- Transformations (batch or stream) ---------------------------------------------------
 
 def congestion(messages: DataFrame, window: str = "300 seconds", slide: str = "5 seconds",
