@@ -15,25 +15,30 @@ def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_cell_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells of the event store after applying every put and delete in (ts, seq) order."""
     return ops.current_cells(_mutations(spark, data_dir))
 
 
 def get_cells(spark: SparkSession, data_dir: str, family: str = "info", t_from: int = 1773014400000,
               t_to: int = 1773100800000, versions: int = 3) -> DataFrame:
+    """Up to n newest live versions per cell of a family within a time range."""
     return ops.get_cells(_mutations(spark, data_dir), family, t_from, t_to, versions)
 
 
 def scan_cells(spark: SparkSession, data_dir: str, start: str = "1772928000000", stop: str = "1773014400000",
                limit: int = 1000, family: str = "info") -> DataFrame:
+    """Current cells of a family in the first n row keys of a key range."""
     return ops.scan_cells(apply_cell_mutations(spark, data_dir), start, stop, limit, family)
 
 
 def filter_cells(spark: SparkSession, data_dir: str, value: str = "e_l",
                  prefixes=("u_", "pl", "s_time", "browser")) -> DataFrame:
+    """Cells with selected qualifier prefixes in rows whose event column equals a value."""
     return ops.filter_cells(apply_cell_mutations(spark, data_dir), "info", "en", value, prefixes)
 
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells pivoted into a typed table with one column per mapped qualifier."""
     return ops.cells_to_rows(apply_cell_mutations(spark, data_dir), "info", EVENT_COLUMNS)
 
 

@@ -151,6 +151,7 @@ def upsert_into(updates: DataFrame, base: str, keys, columns, run_date: str, sch
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar rows at year, quarter, month, week and day grain for the days with events."""
     return ops.date_dimension(weblog.events(spark, data_dir).select("event_date"))
 
 

@@ -43,35 +43,42 @@ def temperature_runs(readings: DataFrame) -> DataFrame:
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature lines parsed into reading time, day and integer temperature; malformed lines dropped."""
     return parse_readings_lines(read_table(spark, data_dir, "weather_lines"))
 
 
 def monthly_extreme_days(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Per year and month, the days with the hottest daily reading (n days, ties to the earlier day)."""
     return monthly_extremes(parse_readings(spark, data_dir), n)
 
 
 def monthly_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings counted per year, month and temperature, with each group's latest day."""
     return temperature_runs(parse_readings(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str, mode: str = "whitespace") -> DataFrame:
+    """Case-sensitive counts of white-space separated words over all documents."""
     docs = rel.spread(read_table(spark, data_dir, "documents").select("text"))
     return rel.word_count(docs, "text", mode)
 
 
 def secondary_sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order key, its line quantities (floored, NULL as 0) in descending order joined with '-'."""
     li = read_table(spark, data_dir, "lineitem").select(
         "l_orderkey", F.coalesce(F.floor("l_quantity").cast("int"), F.lit(0)).alias("value"))
     return rel.secondary_sort(li, "l_orderkey", "value", "-", descending=True)
 
 
 def secondary_sort_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order key as text, its part keys in ascending numeric order joined with ','."""
     li = read_table(spark, data_dir, "lineitem").where(F.col("l_partkey").isNotNull()).select(
         F.col("l_orderkey").cast("string").alias("key"), F.col("l_partkey").alias("value"))
     return rel.secondary_sort(li, "key", "value", ",", descending=False)
 
 
 def cogroup_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer key, the customer names and the order keys, each sorted; empty for an absent side."""
     c = read_table(spark, data_dir, "customer")
     o = read_table(spark, data_dir, "orders")
     return rel.cogroup(c, o, "c_custkey", "o_custkey", "c_name", "o_orderkey", key="custkey",
@@ -80,12 +87,14 @@ def cogroup_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and customers paired by position in their key orders."""
     o = read_table(spark, data_dir, "orders").select("o_orderkey")
     c = read_table(spark, data_dir, "customer").select("c_custkey")
     return rel.zip_rows(o, c, "o_orderkey", "c_custkey").select("position", "o_orderkey", "c_custkey")
 
 
 def two_level_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum over orders of each order's largest line quantity, and the number of orders counted."""
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_quantity")
     return rel.two_level_aggregate(li, "l_orderkey", "l_quantity")
 

@@ -43,6 +43,7 @@ def task_settings(tasks: DataFrame) -> DataFrame:
 
 
 def resolve_task_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored task's JSON parameters as typed run settings."""
     return task_settings(read_table(spark, data_dir, "task_params"))
 
 
@@ -90,6 +91,7 @@ def run_task(spark: SparkSession, data_dir: str, task_id: int) -> DataFrame:
 
 
 def run_traffic_task(spark: SparkSession, data_dir: str, task_id: int = 2) -> DataFrame:
+    """Run the traffic job stored task ``task_id`` names, with the task's parameters."""
     return run_task(spark, data_dir, task_id)
 
 

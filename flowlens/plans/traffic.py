@@ -20,54 +20,65 @@ def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passages_between(spark: SparkSession, data_dir: str, start: str = "2026-03-09", end: str = "2026-03-11",
                      areas=("01", "05", "13"), monitors=None, cars=None) -> DataFrame:
+    """Passages of a date range (inclusive, on the date text) and optional monitor, car and area lists."""
     return ops.passages_between(_passages(spark, data_dir), start, end, monitors, cars,
                                 list(areas) if areas is not None else None)
 
 
 def monitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monitor: its greatest area, its distinct cameras and the number of passages."""
     return ops.monitor_summary(_passages(spark, data_dir))
 
 
 def monitor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered monitor: registered, working and silent cameras, silent ids and stray cameras."""
     return ops.monitor_health(_passages(spark, data_dir), read_table(spark, data_dir, "cameras"))
 
 
 def health_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row camera-health summary with the silent cameras of abnormal monitors listed."""
     return ops.health_totals(monitor_health(spark, data_dir))
 
 
 def top_monitors(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The busiest registered monitors by passage count."""
     return ops.top_monitors(_passages(spark, data_dir), read_table(spark, data_dir, "cameras"), n)
 
 
 def top_monitor_passages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Every passage recorded at the busiest registered monitors."""
     p = _passages(spark, data_dir).drop("date")
     return ops.top_monitor_passages(p, read_table(spark, data_dir, "cameras"), n).select(
         "passage_id", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id")
 
 
 def top_speeding_monitors(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Monitors ranked by their high, medium, normal and low speed-band counts."""
     return ops.top_speeding_monitors(_passages(spark, data_dir), n)
 
 
 def cars_in_both(spark: SparkSession, data_dir: str, monitors_a=("0001", "0002", "0003"), monitors_b=("0040", "0041"),
                  start: str = "2026-03-02", end: str = "2026-03-15") -> DataFrame:
+    """Cars seen at both of two checkpoint sets within a date range."""
     p = ops.passages_between(_passages(spark, data_dir), start, end)
     return ops.cars_in_both(p, monitors_a, monitors_b)
 
 
 def car_trajectories(spark: SparkSession, data_dir: str, via: str = "0001", limit: int = 3) -> DataFrame:
+    """Whole checkpoint sequences of the first cars (by plate) that passed a given checkpoint."""
     return ops.car_trajectories(_passages(spark, data_dir), via, limit)
 
 
 def stratified_car_sample(spark: SparkSession, data_dir: str, start: str = "2026-03-02", end: str = "2026-03-03",
                           n: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Cars sampled per hour in proportion to the hour's traffic, with a daily quota."""
     p = ops.passages_between(_passages(spark, data_dir), start, end)
     return ops.stratified_car_sample(p, n, seed)
 
 
 def sampled_car_passages(spark: SparkSession, data_dir: str, start: str = "2026-03-02", end: str = "2026-03-03",
                          n: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Every passage, at any hour, of the cars the stratified sample drew."""
     p = ops.passages_between(_passages(spark, data_dir), start, end)
     sample = ops.stratified_car_sample(p, n, seed)
     return ops.sampled_car_passages(p, sample).select("passage_id", "date", "monitor_id", "car", "action_time", "speed")
@@ -77,53 +88,65 @@ DEFAULT_ROUTE = ("0001", "0002", "0003", "0004", "0005")
 
 
 def route_prefix_counts(spark: SparkSession, data_dir: str, route=DEFAULT_ROUTE) -> DataFrame:
+    """Consecutive occurrences of each prefix of a checkpoint route in all cars' trajectories."""
     return ops.route_prefix_counts(_passages(spark, data_dir), list(route))
 
 
 def route_conversion(spark: SparkSession, data_dir: str, route=DEFAULT_ROUTE) -> DataFrame:
+    """Share of each route prefix's occurrences that continue to the next checkpoint."""
     return ops.route_conversion(route_prefix_counts(spark, data_dir, route))
 
 
 def enrich_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages with their area names; passages of unknown areas dropped."""
     e = ops.enrich_area(_passages(spark, data_dir), read_table(spark, data_dir, "areas"))
     return e.select("passage_id", "area_id", "area_name", "road_id", "monitor_id", "car")
 
 
 def area_road_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and road: passages and a per-monitor breakdown."""
     return ops.area_road_flow(enrich_area(spark, data_dir))
 
 
 def area_top_roads(spark: SparkSession, data_dir: str, n: int = 3, levels=(170, 160, 150)) -> DataFrame:
+    """The busiest roads of each area, graded by flow level."""
     return ops.area_top_roads(area_road_flow(spark, data_dir), n, levels)
 
 
 def salted_area_road_counts(spark: SparkSession, data_dir: str, salts: int = 10) -> DataFrame:
+    """Area-road passage counts aggregated through a salt column (equal to plain counts)."""
     return ops.salted_area_road_counts(enrich_area(spark, data_dir), salts)
 
 
 def top_speeds_per_monitor(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The fastest passages recorded at each monitor."""
     return ops.top_speeds_per_monitor(_passages(spark, data_dir), n)
 
 
 def cars_per_time_slot(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Cars seen together at each monitor in each five-minute slot."""
     return ops.cars_per_time_slot(_passages(spark, data_dir), minutes)
 
 
 def passage_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed passage times with clock overflow repaired, and their day, hour and minute keys."""
     return ops.passage_time_keys(_passages(spark, data_dir))
 
 
 def unlisted_car_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages whose car is on no watch-list entry."""
     p = _passages(spark, data_dir).select("passage_id", "car", "monitor_id")
     return ops.unlisted_car_passages(p, read_table(spark, data_dir, "watchlist")).select("passage_id", "car", "monitor_id")
 
 
 def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Reproducible Bernoulli sample of passages."""
     p = _passages(spark, data_dir).select("passage_id", "monitor_id", "car")
     return sample_fraction_op(p, fraction, seed, "passage_id")
 
 
 def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly n passages drawn uniformly without replacement, reproducibly."""
     p = _passages(spark, data_dir).select("passage_id", "monitor_id", "car")
     return sample_exact_op(p, n, seed, "passage_id")
 

@@ -30,27 +30,33 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- ETL steps -------------------------------------------------------------------------
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted collector lines as address, server time (epoch ms) and query text."""
     return etl.parse_access_log(_lines(spark, data_dir))
 
 
 def decode_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded key/value pairs of each accepted line's query string."""
     return etl.decode_query_params(etl.parse_access_log(_lines(spark, data_dir)))
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the six known event codes, with custom kv_ attributes as a map."""
     return etl.clean_events(etl.parse_access_log(_lines(spark, data_dir)))
 
 
 def key_and_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store row keys of events, with events sharing a key merged and counted."""
     merged = etl.key_and_merge_events(clean_events(spark, data_dir))
     return merged.select("row_key", "s_time", "u_ud", "u_mid", "en", "n_merged")
 
 
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input, unparsed, bad-event, accepted and output record counts of one ETL run."""
     return etl.etl_audit(_lines(spark, data_dir)).select("input_lines", "unparsed", "bad_event", "accepted", "output_events")
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log ETL: cleaned, merged, keyed, located and agent-labelled events."""
     return events(spark, data_dir)
 
 
@@ -63,16 +69,19 @@ def enrich_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country, province and city of each address range's place text."""
     return etl.enrich_region(_ranges(spark, data_dir))
 
 
 def ip_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event address placed in its address range, with location, carrier and region."""
     ev = clean_events(spark, data_dir).select("s_time", "ip")
     return etl.ip_range_lookup(ev, _ranges(spark, data_dir)).select(
         "s_time", "ip", "ip_number", "location", "area", "country", "province", "city")
 
 
 def ip_number_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range ends converted to dotted addresses and back."""
     from flowlens.functions.ip import ip_to_number
     r = _ranges(spark, data_dir).select("begin_ip", number_to_ip(F.col("begin_ip")).alias("begin_text"),
                                         number_to_ip(F.col("end_ip")).alias("end_text"))
@@ -80,6 +89,7 @@ def ip_number_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_ip_ranges(spark: SparkSession, data_dir: str, text: str = "自治区") -> DataFrame:
+    """Address ranges whose place or carrier text contains a search string."""
     r = _ranges(spark, data_dir)
     hit = F.col("location").contains(text) | F.col("area").contains(text)
     return r.where(hit).select("begin_ip", "end_ip", number_to_ip(F.col("begin_ip")).alias("begin_text"),
@@ -87,14 +97,17 @@ def search_ip_ranges(spark: SparkSession, data_dir: str, text: str = "自治区"
 
 
 def extract_custom_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event and custom kv_ attribute."""
     return etl.custom_attributes(clean_events(spark, data_dir))
 
 
 def referrer_host(spark: SparkSession, data_dir: str, own_hosts=OWN_HOSTS) -> DataFrame:
+    """Referrer hosts of page views, flagged when they are the site's own."""
     return etl.referrer_hosts(clean_events(spark, data_dir), own_hosts)
 
 
 def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events as wide-column cells: one per non-blank column and custom attribute."""
     return etl.rows_to_cells(events(spark, data_dir))
 
 
@@ -113,42 +126,52 @@ def events_between(spark: SparkSession, data_dir: str, start: str = "2026-03-09
 # ---- KPIs ------------------------------------------------------------------------------
 
 def order_flow(spark, data_dir):
+    """Daily distinct orders, payments and refunds with the summed order amount, per platform and currency."""
     return kpis.order_flow(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
 
 
 def custom_event_counts(spark, data_dir):
+    """Daily custom events and durations per platform, category and action."""
     return kpis.custom_event_counts(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
 
 
 def new_users(spark, data_dir):
+    """Daily distinct visitors with a launch event, per platform and over all platforms."""
     return kpis.new_users(events(spark, data_dir))
 
 
 def new_users_by_browser(spark, data_dir):
+    """Daily new visitors per platform, browser and browser version."""
     return kpis.new_users(events(spark, data_dir), by_browser=True)
 
 
 def active_users(spark, data_dir):
+    """Daily distinct active visitors per platform and over all platforms."""
     return kpis.active_users(events(spark, data_dir))
 
 
 def active_users_by_browser(spark, data_dir):
+    """Daily distinct active visitors per platform, browser and browser version."""
     return kpis.active_users(events(spark, data_dir), by_browser=True)
 
 
 def active_members(spark, data_dir):
+    """Daily distinct valid member ids per platform and over all platforms."""
     return kpis.active_members(events(spark, data_dir))
 
 
 def active_members_by_browser(spark, data_dir):
+    """Daily distinct valid member ids per platform, browser and browser version."""
     return kpis.active_members(events(spark, data_dir), by_browser=True)
 
 
 def new_members(spark, data_dir):
+    """Members absent from the register, counted on their first day, per platform."""
     return kpis.new_members(events(spark, data_dir), read_table(spark, data_dir, "members"))
 
 
 def new_members_by_browser(spark, data_dir):
+    """New members on their first day per platform, browser and browser version."""
     return kpis.new_members(events(spark, data_dir), read_table(spark, data_dir, "members"), by_browser=True)
 
 
@@ -157,46 +180,57 @@ def member_register_update(spark, data_dir):
 
 
 def sessions(spark, data_dir):
+    """Daily session count and summed session length per platform and over all platforms."""
     return kpis.sessions(events(spark, data_dir))
 
 
 def sessions_by_browser(spark, data_dir):
+    """Daily session count and summed length per platform, browser and browser version."""
     return kpis.sessions(events(spark, data_dir), by_browser=True)
 
 
 def page_views(spark, data_dir):
+    """Daily page-view events per platform, browser and browser version."""
     return kpis.page_views(events(spark, data_dir))
 
 
 def hourly_active_users(spark, data_dir):
+    """Distinct visitors per UTC hour of each day, as 24 hour columns per platform."""
     return kpis.hourly_active_users(events(spark, data_dir))
 
 
 def hourly_sessions(spark, data_dir):
+    """Distinct sessions per UTC hour of each day, as 24 hour columns per platform."""
     return kpis.hourly_sessions(events(spark, data_dir))
 
 
 def hourly_session_length(spark, data_dir):
+    """Summed in-hour session spans per UTC hour of each day, as 24 hour columns per platform."""
     return kpis.hourly_session_length(events(spark, data_dir))
 
 
 def location_stats(spark, data_dir):
+    """Daily visitors, sessions and bounced sessions per platform and location level."""
     return kpis.location_stats(events(spark, data_dir))
 
 
 def inbound_stats(spark, data_dir, own_hosts=OWN_HOSTS):
+    """Daily visitors and sessions per external referrer source."""
     return kpis.inbound_stats(events(spark, data_dir), read_table(spark, data_dir, "inbound_sources"), own_hosts)
 
 
 def inbound_bounces(spark, data_dir, own_hosts=OWN_HOSTS):
+    """Daily one-page sessions credited to their first external referrer source."""
     return kpis.inbound_bounces(events(spark, data_dir), read_table(spark, data_dir, "inbound_sources"), own_hosts)
 
 
 def view_depth_users(spark, data_dir):
+    """Visitors per day and platform bucketed by pages viewed."""
     return kpis.view_depth(events(spark, data_dir), "u_ud", kpis.KPI_VIEW_DEPTH_USERS)
 
 
 def view_depth_sessions(spark, data_dir):
+    """Sessions per day and platform bucketed by pages viewed."""
     return kpis.view_depth(events(spark, data_dir), "u_sd", kpis.KPI_VIEW_DEPTH_SESSIONS)
 
 
