@@ -68,8 +68,9 @@ SELECT row_key, qualifier, value FROM c WHERE family = 'info'
   AND (starts_with(qualifier, 'u_') OR starts_with(qualifier, 'pl') OR starts_with(qualifier, 's_time') OR starts_with(qualifier, 'browser'))
   AND row_key IN (SELECT row_key FROM c WHERE family = 'info' AND qualifier = 'en' AND value = 'e_l')"""
 
-CELLS_TO_ROWS_SQL = f"""WITH c AS ({APPLY_CELL_MUTATIONS_SQL})
+CELLS_TO_ROWS_SQL = rf"""WITH c AS ({APPLY_CELL_MUTATIONS_SQL})
 SELECT row_key, max(value) FILTER (WHERE qualifier = 'u_ud') AS u_ud, max(value) FILTER (WHERE qualifier = 'u_sd') AS u_sd,
   max(value) FILTER (WHERE qualifier = 'en') AS en, max(value) FILTER (WHERE qualifier = 'pl') AS pl,
-  max(value) FILTER (WHERE qualifier = 'p_url') AS p_url, TRY_CAST(max(value) FILTER (WHERE qualifier = 's_time') AS BIGINT) AS s_time
+  max(value) FILTER (WHERE qualifier = 'p_url') AS p_url, CASE WHEN regexp_full_match(trim(max(value) FILTER (WHERE qualifier = 's_time')), '[+-]?\d+')
+    THEN TRY_CAST(max(value) FILTER (WHERE qualifier = 's_time') AS BIGINT) END AS s_time
 FROM c WHERE family = 'info' GROUP BY row_key"""

@@ -134,13 +134,17 @@ def _whole_sql(field: str) -> str:
             f"THEN CAST(json_extract(task_param, '$.{field}') AS VARCHAR[]) END")
 
 
+def _int_sql(text: str) -> str:
+    return rf"CASE WHEN regexp_full_match(trim({text}), '[+-]?\d+') THEN TRY_CAST({text} AS INTEGER) END"
+
+
 def _date_sql(field: str) -> str:
     first = _first_sql(field)
     return rf"CASE WHEN regexp_full_match({first}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({first} AS DATE) END"
 
 
 RESOLVE_TASK_PARAMS_SQL = f"""SELECT task_id, task_name, {_date_sql('startDate')} AS start_date, {_date_sql('endDate')} AS end_date,
-  TRY_CAST({_first_sql('topNum')} AS INTEGER) AS top_num, TRY_CAST({_first_sql('extractNum')} AS INTEGER) AS extract_num,
+  {_int_sql(_first_sql('topNum'))} AS top_num, {_int_sql(_first_sql('extractNum'))} AS extract_num,
   {_first_sql('roadFlow')} AS road_flow, {_whole_sql('cars')} AS cars, {_whole_sql('areas')} AS areas,
   {_whole_sql('monitorIdsA')} AS monitor_ids_a, {_whole_sql('monitorIdsB')} AS monitor_ids_b
 FROM task_params"""

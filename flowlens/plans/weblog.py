@@ -238,6 +238,11 @@ def view_depth_sessions(spark, data_dir):
 # White space trimmed around lines and treated as blank: space, tab, LF, VT, FF, CR.
 WS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
+
+def int_sql(text: str, sql_type: str = "BIGINT") -> str:
+    """Integer text cast to ``sql_type``; NULL for anything else (DuckDB's cast would round decimals)."""
+    return rf"CASE WHEN regexp_full_match(trim({text}), '[+-]?\d+') THEN TRY_CAST({text} AS {sql_type}) END"
+
 PARSED_LINES_SQL = rf"""SELECT lid, f[1] AS ip,
   CAST(regexp_extract(f[2], '^(\d+)', 1) AS BIGINT) * 1000 + CAST(rpad(substr(regexp_extract(f[2], '^\d+\.?(\d*)$', 1), 1, 3), 3, '0') AS BIGINT) AS s_time,
   substr(f[4], strpos(f[4], '?') + 1) AS query
@@ -264,7 +269,7 @@ _FIELDS_SQL = ", ".join(f"max(value) FILTER (WHERE key = '{f}') AS \"{f}\"" for
 CLEAN_EVENTS_SQL = f"""WITH p AS ({PARSED_LINES_SQL}), kv AS ({QUERY_PAIRS_SQL}),
 w AS (SELECT lid, {_FIELDS_SQL},
   map_from_entries(coalesce(list({{'k': key, 'v': value}}) FILTER (WHERE starts_with(key, 'kv_')), [])) AS kv FROM kv GROUP BY lid)
-SELECT p.ip, p.s_time, en, ver, pl, u_ud, u_mid, u_sd, TRY_CAST(c_time AS BIGINT) AS c_time, l, b_rst, p_url, p_ref, tt, oid, "on",
+SELECT p.ip, p.s_time, en, ver, pl, u_ud, u_mid, u_sd, {int_sql('c_time')} AS c_time, l, b_rst, p_url, p_ref, tt, oid, "on",
   cua, cut, pt, ca, ac, du, coalesce(kv, MAP {{}}) AS kv
 FROM p LEFT JOIN w USING (lid) WHERE en IN ('e_l', 'e_pv', 'e_crt', 'e_cs', 'e_cr', 'e_e')"""
 
@@ -452,5 +457,5 @@ FROM e GROUP BY GROUPING SETS ((event_date, platform, currency), (event_date, cu
 CUSTOM_EVENT_COUNTS_SQL = f"""WITH e AS (SELECT *, CASE WHEN ca IS NULL OR trim(ca, {WS_SQL}) = '' THEN 'unknown' ELSE ca END AS category,
   CASE WHEN ac IS NULL OR trim(ac, {WS_SQL}) = '' THEN 'unknown' ELSE ac END AS action FROM ({EVENTS_SQL}) WHERE en = 'e_e')
 SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, category, action,
-  count(*) AS events, CAST(coalesce(sum(TRY_CAST(du AS BIGINT)), 0) AS BIGINT) AS duration
+  count(*) AS events, CAST(coalesce(sum({int_sql('du')}), 0) AS BIGINT) AS duration
 FROM e GROUP BY GROUPING SETS ((event_date, platform, category, action), (event_date, category, action))"""
