@@ -228,12 +228,15 @@ def location_stats(events: DataFrame) -> DataFrame:
     """
     df = location_levels(with_dimensions(events))
     bounced = _bounced_sessions(df, [DAY])
-    flagged = df.join(bounced, [DAY, "u_sd"], "left")
+    # One row per (day, platform, location, visitor, session) before the flags are joined, so
+    # the join and the grouping-set expansion see units rather than events.
+    units = df.select(DAY, "platform", "loc_country", "loc_province", "loc_city", "u_ud", "u_sd").distinct()
+    flagged = units.join(bounced, [DAY, "u_sd"], "left")
     sets = []
     for plat in (("platform",), ()):
         for level in (("loc_country",), ("loc_country", "loc_province"), ("loc_country", "loc_province", "loc_city")):
             sets.append((DAY, *plat, *level))
-    out = distinct_totals(flagged, sets, ["u_ud", "u_sd", "_bounced"], [
+    out = grouped_totals(flagged, sets, [
         F.count_distinct("u_ud").alias("active_users"),
         F.count_distinct("u_sd").alias("sessions"),
         F.count_distinct(F.when(F.col("_bounced"), F.col("u_sd"))).alias("bounce_sessions"),
