@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.operators import passages as pl
 from flowlens.operators.relational import broadcast_if_small
 from flowlens.session import scratch_path
+from flowlens.sources.tables import table_path
 
 FEED_SCHEMA = "feed_offset bigint, partition int, arrival_time timestamp, value string"
 FEED_FILES = "passage_feed*.parquet"
@@ -222,8 +223,9 @@ def stream_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Drain the feed through the watch-list stream and return all flagged messages."""
     base = scratch_path(spark, "watchlist")
     out, ck = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
-    _drain(run_watchlist(spark, data_dir, f"{data_dir.rstrip('/')}/watchlist.parquet", out, ck, {"availableNow": True}))
+    watchlist = table_path(data_dir, "watchlist")
+    _drain(run_watchlist(spark, data_dir, watchlist, out, ck, {"availableNow": True}))
     try:
         return spark.read.parquet(out).select(*WATCH_COLUMNS)
     except Exception:
-        return watchlist_hits(spark.createDataFrame([], FEED_SCHEMA), spark.read.parquet(f"{data_dir.rstrip('/')}/watchlist.parquet"))
+        return watchlist_hits(spark.createDataFrame([], FEED_SCHEMA), spark.read.parquet(watchlist))

@@ -121,3 +121,28 @@ def test_daily_partitions_reload(spark, data_root):
     second = reports.load_daily_partitions(spark, d, "2026-03-10", warehouse=wh).collect()
     assert first and sorted(first) == sorted(second)
     assert all((r.year, r.month, r.day) == (2026, 3, 10) for r in first)
+
+
+def test_member_register_rerun_is_idempotent(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    wh = tempfile.mkdtemp(prefix="wh-")
+    first = sorted(reports.member_register(spark, d, warehouse=wh).collect())
+    second = sorted(reports.member_register(spark, d, warehouse=wh).collect())
+    assert first == second
+    known = {r.member_id: r for r in spark.read.parquet(f"{d}/members.parquet").collect()}
+    for r in first:
+        if r.member_id in known:
+            assert r.created == known[r.member_id].created
+            old = known[r.member_id].last_visit_date
+            assert old is None or r.last_visit_date >= old
+
+
+def test_export_job_round_trip(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    target = tempfile.mkdtemp(prefix="export-") + "/roads"
+    once = sorted(r.value for r in reports.export_delimited(spark, d, target).collect())
+    twice = sorted(r.value for r in reports.export_delimited(spark, d, target).collect())
+    rows = traffic.area_top_roads(spark, d).collect()
+    want = sorted("\t".join(str(v) for v in (r.area_name, r["rank"], r.road_id, r.car_count, r.monitor_infos, r.flow_level))
+                  for r in rows)
+    assert once == twice == want
