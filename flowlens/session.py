@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +33,13 @@ def build_session(master: str | None = None, app_name: str = "flowlens", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage, keep streaming state or publish snapshots write below it. A
-    local session without the setting gets a folder under the system temporary
-    directory; on a cluster the setting is required, since a machine-local folder would
-    not survive the loss of an executor.
+    Jobs that cut lineage, keep streaming state or publish snapshots write below it.
+    Without the setting they use the session's warehouse folder, which all executors share
+    as well. Old scratch folders are left to the cluster's own clean-up.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"flowlens-{uuid.uuid4().hex}")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
