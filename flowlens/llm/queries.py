@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
+from flowlens.llm.near_duplicates import near_duplicates
+from flowlens.llm.phrase_index import benchmark_overlap
 from flowlens.sources.tables import read_table
 
 
@@ -31,3 +33,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without runs of lines (50 words or more) that an earlier document already has."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(documents)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents (similarity 0.75 over five-word shingles) and the one to keep of each."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to benchmark passages, and to which."""
+    overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return overlap.select("document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
