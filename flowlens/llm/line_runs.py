@@ -95,11 +95,12 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
             .select("doc_id", "text_key", "first", "last").distinct())
 
 
-def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """``documents`` without the lines of later repeated runs, and the number removed as ``removed_lines``.
+def drop_repeated_lines(documents: DataFrame, min_words: int = 50, column: str = "removed_lines") -> DataFrame:
+    """``documents`` without the lines of later repeated runs, and the number removed in ``column``.
 
     The first occurrence of every run stays. All rows and other columns are kept, including
-    rows whose text is null, empty or entirely removed (it is then empty).
+    rows whose text is null, empty or entirely removed (it is then empty); only a column
+    that already has the new name is replaced.
     """
     ranges = (repeated_runs(documents, min_words).groupBy("doc_id", "text_key")
               .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
@@ -111,5 +112,5 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     changed = F.when(F.col("ranges").isNotNull(), left)
     kept = joined.select("row", changed.alias("left"), F.when(changed.isNotNull(), F.size(lines)).alias("n"))
     columns = [F.coalesce(F.array_join("left", "\n"), "row.text").alias("text") if c == "text" else F.col("row")[c].alias(c)
-               for c in documents.columns if c != "removed_lines"]
-    return kept.select(*columns, F.coalesce(F.col("n") - F.size("left"), F.lit(0)).alias("removed_lines"))
+               for c in documents.columns if c != column]
+    return kept.select(*columns, F.coalesce(F.col("n") - F.size("left"), F.lit(0)).alias(column))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
 from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
@@ -45,3 +48,17 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return overlap.select("document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text they decode to.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file, by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = load_byte_pairs(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = decode_ids(encoded.drop("text"), vocabulary)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
