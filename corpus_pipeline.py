@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
+from flowlens.llm.columns import document_key
 from flowlens.llm.language import UNDETERMINED, identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
-from flowlens.llm.phrase_index import benchmark_overlap, document_key
+from flowlens.llm.phrase_index import benchmark_overlap
 from flowlens.llm.stored import stored
 from flowlens.sources.tables import read_table
 

@@ -8,12 +8,12 @@ alignments are then compared word by word. Everything runs on Spark's own functi
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.columns import ascii_lower, document_key
 from flowlens.llm.stored import stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,29 +40,18 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def _ascii_lower(word: str) -> Column:
-    """A-Z in lower case; letters beyond ASCII stay as they are."""
-    plain = F.length(word) == F.octet_length(word)
-    return F.when(plain, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
-
-
-def document_key() -> Column:
-    """A document's identity: its id and a hash of its text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
-
-
 def build_phrase_index(documents: DataFrame, items: DataFrame) -> PhraseIndex:
     """Index ``documents`` (doc_id, text) for the words of ``items`` (item_id, text)."""
     own = items.select("item_id", _words("text").alias("words")).where("size(words) > 0")
     item = F.struct("item_id", F.xxhash64("words").alias("words_key")).alias("item")
     own = (own.select(item, F.size("words").alias("n"), F.posexplode("words").alias("ipos", "word"))
-           .select("item", "n", "ipos", _ascii_lower("word").alias("term")).distinct())
+           .select("item", "n", "ipos", ascii_lower("word").alias("term")).distinct())
     ends = own.sparkSession.range(1).select(F.lit(TEXT_END).alias("term"))
     terms = stored(own.select("term").unionAll(ends).distinct().withColumn("term_id", F.monotonically_increasing_id()), "terms")
 
     words = F.concat(_words("text"), F.array(F.lit(TEXT_END)))
     postings = (documents.select(document_key(), F.posexplode(words).alias("pos", "word"))
-                .select("document", "pos", _ascii_lower("word").alias("term")).join(terms, "term")
+                .select("document", "pos", ascii_lower("word").alias("term")).join(terms, "term")
                 .select("document", "term_id", "pos"))
     end_id = terms.where(F.col("term") == TEXT_END).first()["term_id"]
     return PhraseIndex(stored(postings, "postings"), stored(own.join(terms, "term").drop("term"), "passages"), end_id)

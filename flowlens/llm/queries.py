@@ -11,7 +11,9 @@ from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
 from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
+from flowlens.llm.nearest_vectors import nearest_vectors
 from flowlens.llm.phrase_index import benchmark_overlap
+from flowlens.llm.url_rules import judge_addresses
 from flowlens.sources.tables import read_table
 
 
@@ -62,3 +64,27 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer: str | Non
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding, among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+#: Hosts and path starts to allow or block.
+ADDRESS_RULES = """
+    select * from values
+        ('com', '/', 'allow'),
+        ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'),
+        ('net', '/fr/', 'block')
+    as rules (host, path, verdict)
+"""
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page's address is allowed or blocked, and by which rule."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_addresses(pages, spark.sql(ADDRESS_RULES)).drop("url")
