@@ -28,7 +28,7 @@ SLICE_CHARS = 1 << 20
 KEPT_WORDS = 500_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The character that stands for each byte in the vocabulary file.
 
     Visible Latin-1 characters stand for themselves; the other bytes follow from U+0100 on.
@@ -123,7 +123,7 @@ def load_byte_pairs(path: str) -> BytePairs:
     """Read a byte-level BPE vocabulary from a tokenizer's JSON file."""
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    letters = _byte_letters()
+    letters = byte_letters()
 
     def as_bytes(token: str) -> bytes:
         return bytes(letters[c] for c in token)

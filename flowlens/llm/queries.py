@@ -13,6 +13,8 @@ from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.nearest_vectors import nearest_vectors
 from flowlens.llm.phrase_index import benchmark_overlap
+from flowlens.llm.piece_counts import count_pieces, load_pieces
+from flowlens.llm.seating_model import fit_seating_model, score_texts
 from flowlens.llm.url_rules import judge_addresses
 from flowlens.sources.tables import read_table
 
@@ -88,3 +90,21 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page's address is allowed or blocked, and by which rule."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_addresses(pages, spark.sql(ADDRESS_RULES)).drop("url")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model that never saw every seventh one."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_seating_model(documents.where(_fold(7) != 2))
+    scored = score_texts(documents.withColumn("held_out", F.coalesce(_fold(7) == 2, F.lit(False))), model)
+    return scored.select("doc_id", "held_out", "likelihood.n_tokens", "likelihood.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         "likelihood.base_score", "likelihood.score")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The length of every document in word pieces, by greedy longest match over a tokenizer's vocabulary.
+
+    ``tokenizer`` is a path as for ``tokenized_documents``.
+    """
+    pieces = load_pieces(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return count_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
