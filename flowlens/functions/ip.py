@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OCTET = r"(\d{1,3})"
-DOTTED_PATTERN = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}$"
+DOTTED_PATTERN = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
 
 
 def ip_to_number(ip: Column) -> Column:

@@ -30,14 +30,14 @@ def pad_left(c: Column, width: int, fill: str = "0") -> Column:
 
 def int_or_null(c: Column) -> Column:
     """The text as an integer, or NULL when it is not one."""
-    return F.when(c.rlike(r"^\s*[+-]?\d+\s*$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^\s*[+-]?\d+\s*\z"), c.try_cast("int"))
 
 
 def _pairs(packed: Column) -> Column:
     parts = F.split(packed, r"\|", -1)
     pairs = F.transform(parts, lambda p: F.struct(
         F.substring_index(p, KEY_VALUE_SEPARATOR, 1).alias("key"),
-        F.when(F.instr(p, KEY_VALUE_SEPARATOR) > 0, p.substr(F.instr(p, KEY_VALUE_SEPARATOR) + 1, F.lit(1 << 30))).alias("value")))
+        F.when(F.instr(p, KEY_VALUE_SEPARATOR) > 0, F.substr(p, F.instr(p, KEY_VALUE_SEPARATOR) + 1)).alias("value")))
     return F.filter(pairs, lambda s: s["value"].isNotNull() & (F.length(s["key"]) > 0))
 
 

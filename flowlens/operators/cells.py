@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.relational import broadcast_if_small
 
 CELL = ("row_key", "family", "qualifier")
 
@@ -73,7 +72,7 @@ def filter_cells(cells: DataFrame, family: str, qualifier: str, value: str, pref
     for p in prefixes:
         wanted = wanted | F.col("qualifier").startswith(p)
     kept = cells.where((F.col("family") == family) & wanted)
-    return kept.join(broadcast_if_small(matching), "row_key", "left_semi").select("row_key", "qualifier", "value")
+    return kept.join(matching, "row_key", "left_semi").select("row_key", "qualifier", "value")
 
 
 def cells_to_rows(cells: DataFrame, family: str, mapping: Mapping[str, str]) -> DataFrame:

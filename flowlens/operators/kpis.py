@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.time import millis_to_utc_hour
-from flowlens.operators.relational import broadcast_if_small
 from flowlens.operators.weblog import BLANK, referrer_host
 
 ALL = "all"
 UNKNOWN = "unknown"
 DAY = "event_date"
-MEMBER_PATTERN = r"^[A-Za-z0-9]{1,32}$"
+MEMBER_PATTERN = r"^[A-Za-z0-9]{1,32}\z"
 HOURS = tuple(range(24))
 HOUR_COLUMNS = tuple(f"hour_{h:02d}" for h in HOURS)
 
@@ -119,7 +118,7 @@ def active_members(events: DataFrame, by_browser: bool = False) -> DataFrame:
 def first_day_new_members(events: DataFrame, known: DataFrame) -> DataFrame:
     """Events of valid members absent from the register, on each member's first event day."""
     members = events.withColumn("_mid", valid_member(F.col("u_mid"))).where(F.col("_mid").isNotNull())
-    register = broadcast_if_small(known.select(F.col("member_id").alias("_mid")).distinct())
+    register = known.select(F.col("member_id").alias("_mid")).distinct()
     fresh = members.join(register, "_mid", "left_anti")
     first = fresh.groupBy("_mid").agg(F.min(DAY).alias("_first"))
     return fresh.join(first, "_mid").where(F.col(DAY) == F.col("_first")).drop("_first")
@@ -261,7 +260,7 @@ def external_page_views(events: DataFrame, sources: DataFrame, own_hosts: Sequen
     host = referrer_host(F.col("p_ref"))
     pv = with_dimensions(events.where(F.col("en") == "e_pv")).withColumn("_host", host)
     external = pv.where(F.col("_host").isNotNull() & ~F.col("_host").isin(list(own_hosts)))
-    hosts = broadcast_if_small(source_hosts(sources), 100_000)
+    hosts = source_hosts(sources)
     return external.join(hosts, "_host", "left").withColumn(
         "source_id", F.coalesce(F.col("_source"), F.lit(OTHER_SOURCE)).cast("int")).drop("_source")
 
@@ -315,13 +314,18 @@ ORDER_CODES = {"e_crt": "orders", "e_cs": "paid_orders", "e_cr": "refunded_order
 
 def order_flow(events: DataFrame) -> DataFrame:
     """Daily orders, payments and refunds per platform (and 'all') and currency: distinct order
-    ids per event code and the summed amount of order requests."""
+    ids per event code and the summed amount of order requests.
+
+    A request repeated for one order counts once, with its largest amount; requests without
+    an order id count one by one in the amount.
+    """
     orders = with_dimensions(events.where(F.col("en").isin(list(ORDER_CODES)))).withColumns({
-        "currency": _label(F.col("cut")), "_amount": F.col("cua").try_cast("decimal(18,2)")})
-    aggs = [F.count_distinct(F.when(F.col("en") == code, F.col("oid"))).alias(name) for code, name in ORDER_CODES.items()]
+        "currency": _label(F.col("cut")), "_amount": F.col("cua").try_cast("decimal(18,2)"), "_order": F.coalesce("oid", "row_key")})
+    sets = ((DAY, "platform", "currency"), (DAY, "currency"))
+    each = grouped_totals(orders, [(*s, "en", "_order") for s in sets], [F.max("oid").alias("oid"), F.max("_amount").alias("_amount")])
+    aggs = [F.count(F.when(F.col("en") == code, F.col("oid"))).alias(name) for code, name in ORDER_CODES.items()]
     aggs.append(F.coalesce(F.sum(F.when(F.col("en") == "e_crt", F.col("_amount"))), F.lit(0)).cast("decimal(20,2)").alias("order_amount"))
-    out = grouped_totals(orders, ((DAY, "platform", "currency"), (DAY, "currency")), aggs)
-    return out.select(DAY, "platform", "currency", *ORDER_CODES.values(), "order_amount")
+    return each.groupBy(DAY, "platform", "currency").agg(*aggs)
 
 
 def custom_event_counts(events: DataFrame) -> DataFrame:

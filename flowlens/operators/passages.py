@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from flowlens.functions.time import clock_timestamp
 
 FIELDS = ("date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id")
-SPEED_PATTERN = r"^[+-]?\d+$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+SPEED_PATTERN = r"^[+-]?\d+\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 MAX_HOUR = 47
 
 

@@ -11,35 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is one cheap action on a dimension-sized input. Beyond the bound the
-    frame is returned unchanged and the join falls back to a shuffle join, which AQE
-    may still turn into a broadcast at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, hold_filters: bool = False) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism) when its scan yields fewer, as a single unsplittable file does.
-
-    CPU-heavy work then runs on every core; inputs that already arrive in many partitions
-    pass through without a shuffle. With ``hold_filters`` later filters stay after the
-    exchange instead of moving back into the single scan task (all columns are then read).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        spread_out = df.repartition(target)
-        return evaluate_once(spread_out) if hold_filters else spread_out
-    return df
-
 
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Compute ``df``'s columns once per row, before any later filter on them.

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numbers import band, ratio_half_up
-from flowlens.functions.time import clock_timestamp, slot_label
+from flowlens.functions.time import clock_timestamp, slot_label, utc_clock, utc_date
 from flowlens.operators.relational import (
-    broadcast_if_small,
     salted_count,
     top_k,
     top_n_per_group,
@@ -153,7 +152,7 @@ def trajectories(p: DataFrame) -> DataFrame:
     passages are spread over as many tasks as it has days.
     """
     timed = p.withColumn("_t", passage_time(p))
-    per_day = timed.groupBy("car", F.to_date("_t").alias("_day")).agg(
+    per_day = timed.groupBy("car", utc_date(F.col("_t")).alias("_day")).agg(
         F.sort_array(F.collect_list(F.struct("_t", "passage_id", "monitor_id"))).alias("_steps"),
     ).select("car", "_day", F.array_join(F.transform("_steps", lambda s: s["monitor_id"]), "->").alias("_text"),
              F.size("_steps").alias("_n"))
@@ -227,9 +226,9 @@ def route_conversion(counts: DataFrame) -> DataFrame:
     )
 
 
-def enrich_area(p: DataFrame, areas: DataFrame, max_area_rows: int = 100_000) -> DataFrame:
+def enrich_area(p: DataFrame, areas: DataFrame) -> DataFrame:
     """Passages joined to area names; passages of unknown areas drop out."""
-    names = broadcast_if_small(areas.select("area_id", "area_name"), max_area_rows)
+    names = areas.select("area_id", "area_name")
     return p.join(names, "area_id", "inner")
 
 
@@ -268,8 +267,9 @@ def top_speeds_per_monitor(p: DataFrame, n: int = 10) -> DataFrame:
 def cars_per_time_slot(p: DataFrame, minutes: int = 5) -> DataFrame:
     """Per monitor and slot of ``minutes`` aligned to the hour: distinct cars and their count."""
     t = passage_time(p)
-    hour_start = F.unix_seconds(F.date_trunc("hour", t))
-    start_s = hour_start + F.floor(F.minute(t) / minutes).cast("long") * (minutes * 60)
+    seconds = F.unix_seconds(t)
+    in_hour = F.pmod(seconds, F.lit(3600))
+    start_s = seconds - in_hour + F.floor(in_hour / (minutes * 60)) * (minutes * 60)
     slots = p.where(t.isNotNull()).select(
         "monitor_id", "car", F.timestamp_seconds(start_s).alias("slot_start"),
         F.timestamp_seconds(start_s + minutes * 60).alias("_end"))
@@ -286,12 +286,15 @@ def cars_per_time_slot(p: DataFrame, minutes: int = 5) -> DataFrame:
 def passage_time_keys(p: DataFrame) -> DataFrame:
     """Typed event time (clock overflow repaired) and its day, hour and minute keys."""
     timed = p.select("passage_id", "date", passage_time(p).alias("event_time"))
+    when = F.col("event_time")
+    day = utc_date(when).cast("string")
+    digits = F.replace(day, F.lit("-"), F.lit(""))
     return timed.select(
         "passage_id", "event_time",
-        F.date_format("event_time", "yyyyMMdd").alias("day_key"),
-        F.date_format("event_time", "yyyy-MM-dd_HH").alias("hour_key"),
-        F.date_format("event_time", "yyyyMMddHHmm").alias("minute_key"),
-        (F.col("date") == F.date_format("event_time", "yyyy-MM-dd")).alias("date_matches"),
+        digits.alias("day_key"),
+        F.concat_ws("_", day, utc_clock(when, minutes=False)).alias("hour_key"),
+        F.concat(digits, utc_clock(when, "")).alias("minute_key"),
+        (F.col("date") == day).alias("date_matches"),
         F.unix_millis("event_time").alias("epoch_ms"),
     )
 
@@ -324,5 +327,5 @@ def sampled_car_passages(p: DataFrame, sample: DataFrame) -> DataFrame:
 
 def unlisted_car_passages(p: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Passages whose car is on no watch-list entry (any listing period)."""
-    listed = broadcast_if_small(watchlist.select("car").distinct())
+    listed = watchlist.select("car").distinct()
     return p.join(listed, "car", "left_anti")

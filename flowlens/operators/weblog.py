@@ -16,12 +16,13 @@ from flowlens.functions.ip import ip_to_number
 from flowlens.functions.time import millis_to_date
 from flowlens.operators.relational import evaluate_once
 
-SECONDS_PATTERN = r"^(\d+)(?:\.(\d*))?$"
-# Whole seconds up to 15 digits keep seconds * 1000 inside a long.
-MAX_SECOND_DIGITS = 15
+SECONDS_PATTERN = r"^(\d+)(?:\.(\d+))?\z"
+# The last whole second whose milliseconds fit a long.
+LAST_SECOND = (2**63 - 1) // 1000 - 1
 BLANK = r"^\s*$"
 
 # The six known event codes: launch, page view, order request, payment, refund, custom event.
+BAD_EVENT = "bad_event"
 EVENT_CODES = ("e_l", "e_pv", "e_crt", "e_cs", "e_cr", "e_e")
 
 # Client fields carried through as text, in output order.
@@ -48,9 +49,9 @@ def _classify_lines(lines: DataFrame, value: str) -> DataFrame:
     ip = F.substring_index(t, SEPARATOR_TEXT, 1)
     seconds = F.substring_index(F.substring_index(t, SEPARATOR_TEXT, 2), SEPARATOR_TEXT, -1)
     request = F.substring_index(t, SEPARATOR_TEXT, -1)
-    whole_text = F.regexp_extract(seconds, SECONDS_PATTERN, 1)
+    whole = F.regexp_extract(seconds, SECONDS_PATTERN, 1).try_cast("long")
     frac = F.rpad(F.substring(F.regexp_extract(seconds, SECONDS_PATTERN, 2), 1, 3), 3, "0").cast("long")
-    time_ok = seconds.rlike(SECONDS_PATTERN) & (F.length(whole_text) <= MAX_SECOND_DIGITS)
+    time_ok = seconds.rlike(SECONDS_PATTERN) & F.coalesce(whole <= LAST_SECOND, F.lit(False))
     reason = (
         F.when(F.col(value).isNull() | (separators != 3), F.lit("field_count"))
         .when(F.instr(request, "?") == 0, F.lit("no_query"))
@@ -58,8 +59,8 @@ def _classify_lines(lines: DataFrame, value: str) -> DataFrame:
     )
     return lines.select(
         F.col(value).alias("line"), reason.alias("reason"), ip.alias("ip"),
-        F.when(time_ok, whole_text.cast("long") * 1000 + frac).alias("s_time"),
-        request.substr(F.instr(request, "?") + 1, F.lit(1 << 30)).alias("query"),
+        F.when(time_ok, whole * 1000 + frac).alias("s_time"),
+        F.substr(request, F.instr(request, "?") + 1).alias("query"),
     )
 
 
@@ -94,7 +95,7 @@ def with_query_pairs(df: DataFrame, query: str = "query", out: str = "pairs") ->
     """
     decoded = F.transform(F.split(F.col(query), "&", -1), lambda p: F.struct(
         F.substring_index(p, "=", 1).alias("key"),
-        F.when(F.instr(p, "=") > 0, F.try_url_decode(p.substr(F.instr(p, "=") + 1, F.lit(1 << 30)))).alias("value"),
+        F.when(F.instr(p, "=") > 0, F.try_url_decode(F.substr(p, F.instr(p, "=") + 1))).alias("value"),
     ))
     staged = df.withColumn("_pieces", F.filter(decoded, lambda s: s["value"].isNotNull() & _not_blank(s["key"]) & _not_blank(s["value"])))
     staged = staged.withColumn("_keys", F.col("_pieces.key"))
@@ -116,29 +117,36 @@ def _field(params: Column, name: str) -> Column:
     return F.when(_not_blank(v), v)
 
 
-def split_events(parsed: DataFrame, keep_user_agent: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Typed events from parsed lines, and the lines rejected for their event code.
+def _typed(staged: DataFrame, *more: str) -> DataFrame:
+    """Event columns of lines with ``ip``, ``s_time`` and ``query``, and columns ``more`` unchanged.
 
     Server fields (``ip``, ``s_time``) come from the line, never from query pairs.
     """
-    staged = with_query_pairs(parsed.select("ip", "s_time", "query")).withColumn(
-        "_params", F.map_from_entries("pairs"))
+    staged = with_query_pairs(staged).withColumn("_params", F.map_from_entries("pairs"))
     cols = [F.col("ip"), F.col("s_time")]
     cols += [_field(F.col("_params"), f).alias(f) for f in TEXT_FIELDS]
     cols += [_field(F.col("_params"), "c_time").try_cast("long").alias("c_time")]
     cols += [_field(F.col("_params"), f).alias(f) for f in PAGE_FIELDS]
     cols += [F.map_filter("_params", lambda k, v: k.startswith(CUSTOM_PREFIX)).alias("kv")]
-    if keep_user_agent:
-        cols += [_field(F.col("_params"), USER_AGENT_FIELD).alias(USER_AGENT_FIELD)]
-    known = F.coalesce(F.col("en").isin(list(EVENT_CODES)), F.lit(False))
-    typed = evaluate_once(staged.select(*cols, F.col("query")))
-    events = typed.where(known).drop("query")
-    rejected = typed.where(~known).select("ip", "s_time", "query", F.lit("bad_event").alias("reason"))
-    return events, rejected
+    cols += [_field(F.col("_params"), USER_AGENT_FIELD).alias(USER_AGENT_FIELD)]
+    return evaluate_once(staged.select(*cols, *more))
+
+
+def typed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line with its event columns and ``reason``, which is NULL for events of the six known codes."""
+    typed = _typed(_classify_lines(lines, value), "line", "reason")
+    unknown = F.when(~F.coalesce(F.col("en").isin(list(EVENT_CODES)), F.lit(False)), BAD_EVENT)
+    return typed.withColumn("reason", F.coalesce("reason", unknown))
+
+
+def accepted_events(typed: DataFrame) -> DataFrame:
+    return typed.where("reason is null").drop("line", "reason")
 
 
 def clean_events(parsed: DataFrame, keep_user_agent: bool = False) -> DataFrame:
-    return split_events(parsed, keep_user_agent)[0]
+    """Typed events of the six known codes from parsed lines."""
+    events = _typed(parsed).where(F.col("en").isin(list(EVENT_CODES)))
+    return events if keep_user_agent else events.drop(USER_AGENT_FIELD)
 
 
 def row_key(s_time: Column, u_ud: Column, u_mid: Column, en: Column) -> Column:
@@ -165,7 +173,7 @@ def key_and_merge_events(events: DataFrame) -> DataFrame:
             aggs.append(F.max_by("kv", F.to_json("kv")).alias("kv"))
         else:
             aggs.append(F.max(c).alias(c))
-    merged = events.groupBy(*MERGE_KEY).agg(F.count(F.lit(1)).alias("n_merged"), *aggs)
+    merged = events.repartition(*MERGE_KEY).groupBy(*MERGE_KEY).agg(F.count(F.lit(1)).alias("n_merged"), *aggs)
     return merged.withColumn("row_key", row_key(F.col("s_time"), F.col("u_ud"), F.col("u_mid"), F.col("en")))
 
 
@@ -255,7 +263,7 @@ def _through(text: Column, mark: str) -> Column:
 
 
 def _after(text: Column, prefix: Column) -> Column:
-    return F.substring(text, F.length(prefix) + 1, 1 << 30)
+    return F.substr(text, F.length(prefix) + 1)
 
 
 def _or_unknown(c: Column) -> Column:
@@ -303,26 +311,18 @@ CARRIER_FILLER = " IPDB.EXAMPLE"
 BUCKET_BITS = 16
 
 
-def overlapping_ranges(ranges: DataFrame) -> DataFrame:
-    """Ranges whose begin is not after the previous range's end (ordered by begin)."""
-    w = Window.orderBy("begin_ip", "end_ip")
-    return ranges.select("begin_ip", "end_ip", F.lag("end_ip").over(w).alias("_prev_end")).where(
-        F.col("begin_ip") <= F.col("_prev_end"))
-
-
-def validate_ranges(ranges: DataFrame) -> None:
-    """Raise when ranges overlap or are reversed: an address would match twice."""
-    bad = ranges.where(F.col("end_ip") < F.col("begin_ip")).limit(1).count()
-    overlaps = overlapping_ranges(ranges).limit(1).count()
-    if bad or overlaps:
+def validate_ranges(buckets: DataFrame) -> None:
+    """Raise when ranges, given by the blocks they touch, overlap or are reversed: an address would match twice."""
+    before = F.lag("end_ip").over(Window.partitionBy("_bucket").orderBy("begin_ip", "end_ip"))
+    wrong = buckets.withColumn("_before", before).where("end_ip < begin_ip or begin_ip <= _before")
+    if wrong.limit(1).count():
         raise ValueError("address ranges overlap or are reversed; lookup would duplicate events")
 
 
 def range_buckets(ranges: DataFrame) -> DataFrame:
     """Ranges exploded into the /16 blocks they touch, with cleaned carrier and region columns.
 
-    Non-overlapping ranges add at most one row per block (65,536) beyond their own count,
-    whatever the event volume, so the table has a fixed upper size and is broadcast.
+    Reversed ranges are kept under the blocks between their ends.
     """
     region = region_columns(F.col("location"))
     carrier = F.trim(F.regexp_replace(F.col("area"), CARRIER_FILLER.replace(".", r"\.") + "$", ""))
@@ -340,9 +340,9 @@ def ip_range_lookup(events: DataFrame, ranges: DataFrame, ip: str = "ip", valida
     all 'unknown' without a match. The equi-join on the /16 block keeps this a hash
     lookup instead of a nested-loop range join.
     """
+    buckets = range_buckets(ranges)
     if validate:
-        validate_ranges(ranges)
-    buckets = F.broadcast(range_buckets(ranges))
+        validate_ranges(buckets)
     keyed = events.withColumn("ip_number", ip_to_number(F.col(ip))).withColumn(
         "_bucket", F.shiftright("ip_number", BUCKET_BITS))
     cond = (keyed["_bucket"] == buckets["_bucket"]) & keyed["ip_number"].between(buckets["begin_ip"], buckets["end_ip"])
@@ -362,41 +362,41 @@ def ip_range_lookup(events: DataFrame, ranges: DataFrame, ip: str = "ip", valida
 # Whole ETL.
 EVENT_COLUMNS = ("row_key", "s_time", "event_date", "ip", "en", "u_ud", "u_mid", "u_sd", "pl", "c_time", "p_url",
                  "p_ref", "tt", "country", "province", "city", "browser", "browser_v", "os", "os_v", "kv")
+LOCATION_COLUMNS = ("country", "province", "city")
 # Order and custom-event fields kept in the stored event table for the order and event reports.
 DETAIL_COLUMNS = ("oid", "on", "cua", "cut", "pt", "ca", "ac", "du")
 
 
-def ingest_events(lines: DataFrame, ranges: DataFrame, validate: bool = True, details: bool = False) -> DataFrame:
-    """Raw lines to cleaned, merged, keyed and enriched events (the stored event table).
+def finish_events(events: DataFrame, ranges: DataFrame | None, validate: bool = True, details: bool = False) -> DataFrame:
+    """Typed events merged, keyed, located and labelled by user agent.
 
-    With ``details`` the order and custom-event fields are kept as well."""
-    parsed = parse_access_log(lines)
-    events = clean_events(parsed, keep_user_agent=True)
+    With ``details`` the order and custom-event fields are kept as well. Without ``ranges``
+    the location columns are left out.
+    """
     merged = key_and_merge_events(events)
-    located = ip_range_lookup(merged, ranges, validate=validate)
+    located = merged if ranges is None else ip_range_lookup(merged, ranges, validate=validate)
     enriched = enrich_user_agent(located).withColumn("event_date", millis_to_date(F.col("s_time")))
-    return enriched.select(*EVENT_COLUMNS, *(DETAIL_COLUMNS if details else ()))
+    columns = [c for c in EVENT_COLUMNS if ranges is not None or c not in LOCATION_COLUMNS]
+    return enriched.select(*columns, *(DETAIL_COLUMNS if details else ()))
 
 
-def etl_audit(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Input, unparsed, bad-event, accepted and output (merged) record counts of one run.
+def ingest_events(lines: DataFrame, ranges: DataFrame | None, validate: bool = True, details: bool = False) -> DataFrame:
+    """Raw lines to cleaned, merged, keyed and enriched events, as ``finish_events`` gives them."""
+    return finish_events(clean_events(parse_access_log(lines), keep_user_agent=True), ranges, validate, details)
 
-    One pass classifies every line; the merged count is one more aggregation over the
-    accepted events. Both results are single rows.
-    """
-    staged = with_query_pairs(_classify_lines(lines, value)).withColumn("_params", F.map_from_entries("pairs"))
-    en = _field(F.col("_params"), "en")
-    known = F.coalesce(en.isin(list(EVENT_CODES)), F.lit(False))
-    parsed_ok = F.col("reason").isNull()
-    counts = staged.agg(
-        F.count(F.lit(1)).alias("input_lines"),
-        F.count_if(~parsed_ok).alias("unparsed"),
-        F.count_if(parsed_ok & ~known).alias("bad_event"),
-        F.count_if(parsed_ok & known).alias("accepted"),
-    )
-    events = clean_events(_classify_lines(lines, value).where(F.col("reason").isNull()).select("ip", "s_time", "query"))
-    merged = key_and_merge_events(events).agg(F.count(F.lit(1)).alias("output_events"))
-    return counts.crossJoin(merged)
+
+def audit_counts(typed: DataFrame) -> DataFrame:
+    """Input, unparsed, bad-event, accepted and output (merged) record counts of one run over ``typed_lines``."""
+    accepted = F.col("reason").isNull()
+    groups = typed.groupBy("reason", *[F.when(accepted, F.col(c)).alias(c) for c in MERGE_KEY]).agg(F.count("*").alias("n"))
+
+    def lines(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return groups.agg(
+        lines(F.lit(True)).alias("input_lines"), lines(F.col("reason") != BAD_EVENT).alias("unparsed"),
+        lines(F.col("reason") == BAD_EVENT).alias("bad_event"), lines(accepted).alias("accepted"),
+        F.count_if(accepted).alias("output_events"))
 
 
 def referrer_host(url: Column) -> Column:

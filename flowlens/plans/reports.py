@@ -8,8 +8,9 @@ fresh folder under the session's checkpoint root is used (a first run on empty t
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import kpis
@@ -38,16 +39,17 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or scratch_path(spark, "warehouse")
 
 
+def _natural_key(cols: list[str]) -> Column:
+    """Key columns as one text, joined by ``|``. A bar inside one of several parts is escaped, so that no two keys meet."""
+    if len(cols) == 1:
+        return F.col(cols[0]).cast("string")
+    return F.concat_ws("|", *[F.replace(F.col(c).cast("string"), F.lit("|"), F.lit("\\|")) for c in cols])
+
+
 def _natural_keys(df: DataFrame, dims: dict[str, list[str]]) -> DataFrame:
     """(dimension, natural_key) rows for the given dimension -> key columns mapping."""
-    parts = []
-    for name, cols in dims.items():
-        key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-        parts.append(df.select(F.lit(name).alias("dimension"), key.alias("natural_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parts = [df.select(F.lit(name).alias("dimension"), _natural_key(cols).alias("natural_key")) for name, cols in dims.items()]
+    return functools.reduce(DataFrame.unionByName, parts).distinct()
 
 
 def resolve_ids(keys: DataFrame, base: str) -> DataFrame:
@@ -63,36 +65,21 @@ def _with_ids(df: DataFrame, dims: DataFrame, mapping: dict[str, list[str]]) ->
     out = df
     for name, cols in mapping.items():
         d = dims.where(F.col("dimension") == name).select(F.col("natural_key").alias(f"_{name}_key"), F.col("id").alias(f"{name}_dimension_id"))
-        out = out.withColumn(f"_{name}_key", F.concat_ws("|", *[F.col(c).cast("string") for c in cols])).join(
-            d, f"_{name}_key", "left").drop(f"_{name}_key")
+        out = out.withColumn(f"_{name}_key", _natural_key(cols)).join(d, f"_{name}_key", "left").drop(f"_{name}_key")
     return out
 
 
 def _store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[str, list[str]], keys, measures,
                   run_date: str) -> DataFrame:
-    """Upsert ``report`` (natural keys) into the stored table keyed by surrogate ids; returns
-    the stored rows with natural keys restored."""
-    spark = report.sparkSession
+    """Upsert ``report`` into the stored table, which holds the surrogate ids beside the
+    natural keys they stand for; returns the stored rows by natural key."""
     report = report.withColumn(DATE_GRAIN_COLUMN, F.lit("day"))
     dims = resolve_ids(_natural_keys(report, dim_map), f"{warehouse}/dimensions")
     id_cols = [f"{d}_dimension_id" for d in dim_map]
-    natural_cols = [c for cols in dim_map.values() for c in cols if c != DATE_GRAIN_COLUMN]
-    key_cols = [c for c in keys if c not in natural_cols]
-    stored_schema = ", ".join([f"{c} bigint" for c in id_cols] + [f"{c} {report.schema[c].dataType.simpleString()}" for c in key_cols]
-                              + [f"{m} bigint" for m in measures] + ["created date"])
-    base = f"{warehouse}/{table}"
-    target = files.read_current(spark, base, stored_schema)
-    updates = _with_ids(report, dims, dim_map).select(*id_cols, *key_cols, *measures)
-    merged = ops.upsert_columns(target, updates, id_cols + key_cols, list(measures), run_date)
-    files.publish(merged, base)
-    stored = files.read_current(spark, base, stored_schema)
-    for name, cols in dim_map.items():
-        d = dims.where(F.col("dimension") == name).select(F.col("id").alias(f"{name}_dimension_id"), F.split("natural_key", r"\|").alias(f"_{name}_parts"))
-        stored = stored.join(d, f"{name}_dimension_id", "left")
-        for i, c in enumerate(cols):
-            if c != DATE_GRAIN_COLUMN:
-                stored = stored.withColumn(c, F.get(F.col(f"_{name}_parts"), i).cast(report.schema[c].dataType))
-        stored = stored.drop(f"_{name}_parts", f"{name}_dimension_id", DATE_GRAIN_COLUMN)
+    schema = ", ".join([f"{c} bigint" for c in id_cols] + [f"{c} {report.schema[c].dataType.simpleString()}" for c in keys]
+                       + [f"{m} bigint" for m in measures] + ["created date"])
+    updates = _with_ids(report, dims, dim_map).select(*id_cols, *keys, *measures)
+    stored = upsert_into(updates, f"{warehouse}/{table}", [*id_cols, *keys], measures, run_date, schema)
     return stored.select(*keys, *measures, "created")
 
 
@@ -164,13 +151,12 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     depth = view_depth_rows(events)
     location = kpis.location_stats(events)
     dates = ops.date_dimension(events.select("event_date"))
-    kpi_names = spark.createDataFrame([(k,) for k in KPI_NAMES], "kpi string")
     parts = [
         _natural_keys(users.select(*USER_KEYS).unionByName(browsers.select(*USER_KEYS)).unionByName(depth.select(*USER_KEYS))
                       .unionByName(location.select(*USER_KEYS)), {"platform": ["platform"]}),
         _natural_keys(browsers, {"browser": ["browser", "browser_version"]}),
         _natural_keys(dates, {"date": ["type", "calendar"]}),
-        _natural_keys(kpi_names.unionByName(depth.select(F.col("kpi_id").cast("string").alias("kpi"))), {"kpi": ["kpi"]}),
+        _natural_keys(depth, {"kpi": ["kpi_id"]}),
         _natural_keys(location, {"location": ["country", "province", "city"]}),
     ]
     out = parts[0]
@@ -179,35 +165,32 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.distinct()
 
 
-# The KPI names of the report tables, as the collector's reporting defines them.
-KPI_NAMES = ("new_install_user", "browser_new_install_user", "active_user", "browser_active_user", "active_member",
-             "browser_active_member", "new_member", "browser_new_member", "insert_member_info", "sessions",
-             "browser_sessions", "hourly_active_user", "hourly_sessions", "hourly_sessions_length", "website_pageview",
-             "location", "inbound", "inbound_bounce")
-
-
 def resolve_dimension_ids(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stable surrogate ids for every dimension value in the reports, stored and extended per run."""
     return resolve_ids(dimension_keys(spark, data_dir), f"{_warehouse(spark, warehouse)}/dimensions")
 
 
 def member_register(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the advanced member register as the current ``member_info`` table and return it."""
-    base = f"{_warehouse(spark, warehouse)}/member_info"
-    register = weblog.member_register_update(spark, data_dir)
-    files.publish(register, base)
-    return files.read_current(spark, base, "member_id string, created date, last_visit_date date")
+    """Publish the advanced member register as the current ``member_info`` table and return it.
+
+    A run starts from the register that the last one published; the first starts from the
+    ``members`` table.
+    """
+    base, schema = f"{_warehouse(spark, warehouse)}/member_info", "member_id string, created date, last_visit_date date"
+    known = files.read_current(spark, base, schema) if files.current_version(spark, base) else None
+    files.publish(weblog.member_register_update(spark, data_dir, known), base)
+    return files.read_current(spark, base, schema)
 
 
 def load_daily_partitions(spark: SparkSession, data_dir: str, day: str = "2026-03-10", warehouse: str | None = None) -> DataFrame:
-    """Store events partitioned by year/month/day and read the partitions of ``day`` back."""
-    path = f"{_warehouse(spark, warehouse)}/events"
-    ev = weblog.events(spark, data_dir).withColumns({
-        "year": F.year("event_date"), "month": F.month("event_date"), "day": F.dayofmonth("event_date")})
-    files.write_partitioned(ev.select("row_key", "s_time", "en", "u_ud", "year", "month", "day"), path, ["year", "month", "day"])
+    """Store the events of ``day`` as its year/month/day partition, replacing only that one, and read it back."""
     d = dt.date.fromisoformat(day)
-    back = spark.read.parquet(path).where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return back.select("row_key", "s_time", "en", "u_ud", F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    path = f"{_warehouse(spark, warehouse)}/events_by_day"
+    loaded = weblog.events(spark, data_dir).where(F.col("event_date") == d)
+    loaded.write.mode("overwrite").parquet(f"{path}/year={d.year}/month={d.month}/day={d.day}")
+    back = spark.read.schema(loaded.schema.add("year", "integer").add("month", "integer").add("day", "integer")).parquet(path)
+    back = back.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return back.select("row_key", "s_time", "en", "u_ud", "year", "month", "day")
 
 
 def export_delimited(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.time import clock_timestamp
+from flowlens.functions.time import clock_timestamp, utc_date
 from flowlens.operators import relational as rel
 from flowlens.sources.tables import read_table
 
 # A reading line: date and time, one tab, an optionally negative integer, the unit letter c.
-READING_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\t(-?\d+)c$"
+READING_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\t(-?\d+)c\z"
 
 
 def parse_readings_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -24,7 +24,7 @@ def parse_readings_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     temp = F.regexp_extract(value, READING_PATTERN, 2).try_cast("int")
     parsed = lines.select(t.alias("reading_time"), temp.alias("temp"), F.col(value).rlike(READING_PATTERN).alias("_ok"))
     return parsed.where(F.col("_ok") & F.col("reading_time").isNotNull() & F.col("temp").isNotNull()).select(
-        "reading_time", F.to_date("reading_time").alias("day"), "temp")
+        "reading_time", utc_date(F.col("reading_time")).alias("day"), "temp")
 
 
 def monthly_extremes(readings: DataFrame, n: int = 2, hottest: bool = True) -> DataFrame:
@@ -59,7 +59,7 @@ def monthly_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str, mode: str = "whitespace") -> DataFrame:
     """Case-sensitive counts of white-space separated words over all documents."""
-    docs = rel.spread(read_table(spark, data_dir, "documents").select("text"))
+    docs = read_table(spark, data_dir, "documents").select("text")
     return rel.word_count(docs, "text", mode)
 
 

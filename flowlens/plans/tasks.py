@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import passages as pl
@@ -12,7 +12,15 @@ from flowlens.session import scratch_path
 from flowlens.sources import files
 from flowlens.sources.tables import read_table
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+
+AFTER_TEXT = "after_task_param"
+
+
+def is_json(text: str) -> Column:
+    """Whether a text is one complete JSON value: only then is a field that follows it in an object found."""
+    framed = F.concat(F.lit('{"text":'), F.col(text), F.lit(f',"{AFTER_TEXT}":1}}'))
+    return F.coalesce(F.get_json_object(framed, f"$.{AFTER_TEXT}") == "1", F.lit(False))
 
 
 def task_settings(tasks: DataFrame) -> DataFrame:
@@ -21,7 +29,7 @@ def task_settings(tasks: DataFrame) -> DataFrame:
     Scalars are the first element of their array (NULL when absent, not an array, empty or
     the text is not JSON); lists are whole arrays in order.
     """
-    p = F.col("task_param")
+    p = F.when(is_json("task_param"), F.col("task_param"))
 
     def first(field: str):
         return F.get_json_object(p, f"$.{field}[0]")
@@ -49,9 +57,10 @@ def resolve_task_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _settings(spark: SparkSession, data_dir: str, task_id: int):
     """The one settings row of ``task_id`` (a single row reaches the driver)."""
-    row = resolve_task_params(spark, data_dir).where(F.col("task_id") == task_id).first()
+    task = read_table(spark, data_dir, "task_params").where(F.col("task_id") == task_id)
+    row = task_settings(task.where(is_json("task_param"))).first()
     if row is None:
-        raise ValueError(f"no task {task_id}")
+        raise ValueError(f"task {task_id} is missing or its parameters are not JSON")
     return row
 
 
@@ -71,7 +80,7 @@ def run_task(spark: SparkSession, data_dir: str, task_id: int) -> DataFrame:
     cameras = read_table(spark, data_dir, "cameras")
     name = (s.task_name or "").strip().lower()
     if name == "monitor health":
-        return ops.monitor_health(p, cameras)
+        return ops.monitor_health(ops.passages_between(read_table(spark, data_dir, "passages"), _text(s.start_date), _text(s.end_date)), cameras)
     if name == "busiest monitors":
         return ops.top_monitors(p, cameras, s.top_num or 3)
     if name == "speed ranking":
@@ -111,16 +120,20 @@ def monitor_health_report(spark: SparkSession, data_dir: str, task_id: int = 1,
                          "strays", "is_normal")
 
 
-def load_passage_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the feed's text lines into the typed passage table (partitioned by date), keeping
-    rejected lines apart with a reason; returns the accepted rows."""
+def load_passage_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None, load: str = "feed") -> DataFrame:
+    """Load the feed's text lines into the typed passage table, keeping rejected lines apart
+    with a reason; returns the accepted rows.
+
+    Both tables are partitioned by ``load`` (the name of the delivery), passages also by date.
+    Running a load again replaces its own rows only, so later deliveries add to a date.
+    """
     lines = read_table(spark, data_dir, "passage_feed").select("value")
     base = _warehouse(spark, warehouse)
     classified = files.materialize(pl.classify_lines(lines), scratch_path(spark, "passage_lines"))
     accepted = classified.where(F.col("reason").isNull()).select(*pl.PASSAGE_COLUMNS)
     rejected = classified.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
-    files.write_partitioned(accepted, f"{base}/passages", ["date"])
-    rejected.write.mode("append").parquet(f"{base}/passage_rejects")
+    accepted.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{base}/passages/load={load}")
+    rejected.write.mode("overwrite").parquet(f"{base}/passage_rejects/load={load}")
     return accepted
 
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.ip import number_to_ip
 from flowlens.operators import kpis
 from flowlens.operators import weblog as etl
-from flowlens.operators.relational import spread
+from flowlens.session import scratch_path
+from flowlens.sources import files
 from flowlens.sources.tables import read_table
 
 OWN_HOSTS = ("shop.lumora.example",)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_log"), hold_filters=True)
+    return read_table(spark, data_dir, "access_log")
 
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir))
 
 
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events without their locations, for reports that need none."""
+    return etl.ingest_events(_lines(spark, data_dir), None)
+
+
+def _shared(frame: DataFrame) -> DataFrame:
+    """``frame`` written once, for reports that read their events twice."""
+    return files.materialize(frame, scratch_path(frame.sparkSession, "events"))
+
+
 # ---- ETL steps -------------------------------------------------------------------------
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,25 +52,52 @@ def decode_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.decode_query_params(etl.parse_access_log(_lines(spark, data_dir)))
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of the six known event codes, with custom kv_ attributes as a map."""
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.clean_events(etl.parse_access_log(_lines(spark, data_dir)))
 
 
+def clean_events(spark: SparkSession, data_dir: str, warehouse: str | None = None, load: str = "all") -> DataFrame:
+    """Typed events of the six known event codes, with custom kv_ attributes as a map.
+
+    All other lines are stored with the reason below ``warehouse``, replacing those of an
+    earlier run of the same ``load``.
+    """
+    typed = _shared(etl.typed_lines(_lines(spark, data_dir)))
+    _keep_rejects(typed, warehouse or scratch_path(spark, "warehouse"), load)
+    return etl.accepted_events(typed).drop(etl.USER_AGENT_FIELD)
+
+
+def _keep_rejects(typed: DataFrame, warehouse: str, load: str) -> None:
+    typed.where("reason is not null").select("line", "reason").write.mode("overwrite").parquet(f"{warehouse}/rejected_lines/load={load}")
+
+
 def key_and_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store row keys of events, with events sharing a key merged and counted."""
-    merged = etl.key_and_merge_events(clean_events(spark, data_dir))
+    merged = etl.key_and_merge_events(_clean(spark, data_dir))
     return merged.select("row_key", "s_time", "u_ud", "u_mid", "en", "n_merged")
 
 
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, unparsed, bad-event, accepted and output record counts of one ETL run."""
-    return etl.etl_audit(_lines(spark, data_dir)).select("input_lines", "unparsed", "bad_event", "accepted", "output_events")
+    return etl.audit_counts(etl.typed_lines(_lines(spark, data_dir)))
+
 
+def ingest_access_log(spark: SparkSession, data_dir: str, warehouse: str | None = None, day: str | None = None) -> DataFrame:
+    """The whole log ETL: cleaned, merged, keyed, located and agent-labelled events.
 
-def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole log ETL: cleaned, merged, keyed, located and agent-labelled events."""
-    return events(spark, data_dir)
+    Stores them below ``warehouse`` as table ``events`` by ``event_date``, with the rejected
+    lines and the audit counts of the run beside them, and returns the stored events. A run
+    replaces only the days it has events of; with ``day`` it is only that one.
+    """
+    base, load = warehouse or scratch_path(spark, "warehouse"), day or "all"
+    typed = _shared(etl.typed_lines(_lines(spark, data_dir)))
+    _keep_rejects(typed, base, load)
+    etl.audit_counts(typed).write.mode("overwrite").parquet(f"{base}/etl_audit/load={load}")
+    loaded = etl.finish_events(etl.accepted_events(typed), _ranges(spark, data_dir), details=True)
+    files.write_partitioned(loaded.where(F.col("event_date") == day) if day else loaded, f"{base}/events", ["event_date"])
+    stored = files.read_if_exists(spark, f"{base}/events", loaded.schema)
+    stored = loaded.limit(0) if stored is None else stored
+    return (stored.where(F.col("event_date") == day) if day else stored).select(*etl.EVENT_COLUMNS)
 
 
 def enrich_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +115,7 @@ def enrich_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event address placed in its address range, with location, carrier and region."""
-    ev = clean_events(spark, data_dir).select("s_time", "ip")
+    ev = _clean(spark, data_dir).select("s_time", "ip")
     return etl.ip_range_lookup(ev, _ranges(spark, data_dir)).select(
         "s_time", "ip", "ip_number", "location", "area", "country", "province", "city")
 
@@ -98,12 +138,12 @@ def search_ip_ranges(spark: SparkSession, data_dir: str, text: str = "自治区"
 
 def extract_custom_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event and custom kv_ attribute."""
-    return etl.custom_attributes(clean_events(spark, data_dir))
+    return etl.custom_attributes(_clean(spark, data_dir))
 
 
 def referrer_host(spark: SparkSession, data_dir: str, own_hosts=OWN_HOSTS) -> DataFrame:
     """Referrer hosts of page views, flagged when they are the site's own."""
-    return etl.referrer_hosts(clean_events(spark, data_dir), own_hosts)
+    return etl.referrer_hosts(_clean(spark, data_dir), own_hosts)
 
 
 def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +154,9 @@ def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_between(spark: SparkSession, data_dir: str, start: str = "2026-03-09 00:00:00",
                    end: str = "2026-03-10 00:00:00") -> DataFrame:
     """Events with start <= s_time < end (UTC), pruned on the event day first."""
-    lo = F.unix_millis(F.to_timestamp(F.lit(start)))
-    hi = F.unix_millis(F.to_timestamp(F.lit(end)))
-    ev = events(spark, data_dir)
-    day_lo = F.to_date(F.to_timestamp(F.lit(start)))
-    day_hi = F.to_date(F.to_timestamp(F.lit(end)))
-    pruned = ev.where(F.col("event_date").between(day_lo, day_hi))
+    first, last = (dt.datetime.fromisoformat(x).replace(tzinfo=dt.timezone.utc) for x in (start, end))
+    lo, hi = (int(x.timestamp() * 1000) for x in (first, last))
+    pruned = _visits(spark, data_dir).where(F.col("event_date").between(first.date(), last.date()))
     return pruned.where((F.col("s_time") >= lo) & (F.col("s_time") < hi)).select("row_key", "s_time", "en", "u_ud", "u_sd", "pl")
 
 
@@ -127,111 +164,112 @@ def events_between(spark: SparkSession, data_dir: str, start: str = "2026-03-09
 
 def order_flow(spark, data_dir):
     """Daily distinct orders, payments and refunds with the summed order amount, per platform and currency."""
-    return kpis.order_flow(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
+    return kpis.order_flow(etl.ingest_events(_lines(spark, data_dir), None, details=True))
 
 
 def custom_event_counts(spark, data_dir):
     """Daily custom events and durations per platform, category and action."""
-    return kpis.custom_event_counts(etl.ingest_events(_lines(spark, data_dir), _ranges(spark, data_dir), details=True))
+    return kpis.custom_event_counts(etl.ingest_events(_lines(spark, data_dir), None, details=True))
 
 
 def new_users(spark, data_dir):
     """Daily distinct visitors with a launch event, per platform and over all platforms."""
-    return kpis.new_users(events(spark, data_dir))
+    return kpis.new_users(_visits(spark, data_dir))
 
 
 def new_users_by_browser(spark, data_dir):
     """Daily new visitors per platform, browser and browser version."""
-    return kpis.new_users(events(spark, data_dir), by_browser=True)
+    return kpis.new_users(_visits(spark, data_dir), by_browser=True)
 
 
 def active_users(spark, data_dir):
     """Daily distinct active visitors per platform and over all platforms."""
-    return kpis.active_users(events(spark, data_dir))
+    return kpis.active_users(_visits(spark, data_dir))
 
 
 def active_users_by_browser(spark, data_dir):
     """Daily distinct active visitors per platform, browser and browser version."""
-    return kpis.active_users(events(spark, data_dir), by_browser=True)
+    return kpis.active_users(_visits(spark, data_dir), by_browser=True)
 
 
 def active_members(spark, data_dir):
     """Daily distinct valid member ids per platform and over all platforms."""
-    return kpis.active_members(events(spark, data_dir))
+    return kpis.active_members(_visits(spark, data_dir))
 
 
 def active_members_by_browser(spark, data_dir):
     """Daily distinct valid member ids per platform, browser and browser version."""
-    return kpis.active_members(events(spark, data_dir), by_browser=True)
+    return kpis.active_members(_visits(spark, data_dir), by_browser=True)
 
 
 def new_members(spark, data_dir):
     """Members absent from the register, counted on their first day, per platform."""
-    return kpis.new_members(events(spark, data_dir), read_table(spark, data_dir, "members"))
+    return kpis.new_members(_shared(_visits(spark, data_dir)), read_table(spark, data_dir, "members"))
 
 
 def new_members_by_browser(spark, data_dir):
     """New members on their first day per platform, browser and browser version."""
-    return kpis.new_members(events(spark, data_dir), read_table(spark, data_dir, "members"), by_browser=True)
+    return kpis.new_members(_shared(_visits(spark, data_dir)), read_table(spark, data_dir, "members"), by_browser=True)
 
 
-def member_register_update(spark, data_dir):
-    return kpis.member_register_update(events(spark, data_dir), read_table(spark, data_dir, "members"))
+def member_register_update(spark, data_dir, known=None):
+    """The member register ``known`` (by default the ``members`` table) after the visits in the log."""
+    return kpis.member_register_update(_visits(spark, data_dir), read_table(spark, data_dir, "members") if known is None else known)
 
 
 def sessions(spark, data_dir):
     """Daily session count and summed session length per platform and over all platforms."""
-    return kpis.sessions(events(spark, data_dir))
+    return kpis.sessions(_visits(spark, data_dir))
 
 
 def sessions_by_browser(spark, data_dir):
     """Daily session count and summed length per platform, browser and browser version."""
-    return kpis.sessions(events(spark, data_dir), by_browser=True)
+    return kpis.sessions(_visits(spark, data_dir), by_browser=True)
 
 
 def page_views(spark, data_dir):
     """Daily page-view events per platform, browser and browser version."""
-    return kpis.page_views(events(spark, data_dir))
+    return kpis.page_views(_visits(spark, data_dir))
 
 
 def hourly_active_users(spark, data_dir):
     """Distinct visitors per UTC hour of each day, as 24 hour columns per platform."""
-    return kpis.hourly_active_users(events(spark, data_dir))
+    return kpis.hourly_active_users(_visits(spark, data_dir))
 
 
 def hourly_sessions(spark, data_dir):
     """Distinct sessions per UTC hour of each day, as 24 hour columns per platform."""
-    return kpis.hourly_sessions(events(spark, data_dir))
+    return kpis.hourly_sessions(_visits(spark, data_dir))
 
 
 def hourly_session_length(spark, data_dir):
     """Summed in-hour session spans per UTC hour of each day, as 24 hour columns per platform."""
-    return kpis.hourly_session_length(events(spark, data_dir))
+    return kpis.hourly_session_length(_visits(spark, data_dir))
 
 
 def location_stats(spark, data_dir):
     """Daily visitors, sessions and bounced sessions per platform and location level."""
-    return kpis.location_stats(events(spark, data_dir))
+    return kpis.location_stats(_shared(events(spark, data_dir)))
 
 
 def inbound_stats(spark, data_dir, own_hosts=OWN_HOSTS):
     """Daily visitors and sessions per external referrer source."""
-    return kpis.inbound_stats(events(spark, data_dir), read_table(spark, data_dir, "inbound_sources"), own_hosts)
+    return kpis.inbound_stats(_visits(spark, data_dir), read_table(spark, data_dir, "inbound_sources"), own_hosts)
 
 
 def inbound_bounces(spark, data_dir, own_hosts=OWN_HOSTS):
     """Daily one-page sessions credited to their first external referrer source."""
-    return kpis.inbound_bounces(events(spark, data_dir), read_table(spark, data_dir, "inbound_sources"), own_hosts)
+    return kpis.inbound_bounces(_shared(_visits(spark, data_dir)), read_table(spark, data_dir, "inbound_sources"), own_hosts)
 
 
 def view_depth_users(spark, data_dir):
     """Visitors per day and platform bucketed by pages viewed."""
-    return kpis.view_depth(events(spark, data_dir), "u_ud", kpis.KPI_VIEW_DEPTH_USERS)
+    return kpis.view_depth(_visits(spark, data_dir), "u_ud", kpis.KPI_VIEW_DEPTH_USERS)
 
 
 def view_depth_sessions(spark, data_dir):
     """Sessions per day and platform bucketed by pages viewed."""
-    return kpis.view_depth(events(spark, data_dir), "u_sd", kpis.KPI_VIEW_DEPTH_SESSIONS)
+    return kpis.view_depth(_visits(spark, data_dir), "u_sd", kpis.KPI_VIEW_DEPTH_SESSIONS)
 
 
 # ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
@@ -244,10 +282,11 @@ def int_sql(text: str, sql_type: str = "BIGINT") -> str:
     return rf"CASE WHEN regexp_full_match(trim({text}), '[+-]?\d+') THEN TRY_CAST({text} AS {sql_type}) END"
 
 PARSED_LINES_SQL = rf"""SELECT lid, f[1] AS ip,
-  CAST(regexp_extract(f[2], '^(\d+)', 1) AS BIGINT) * 1000 + CAST(rpad(substr(regexp_extract(f[2], '^\d+\.?(\d*)$', 1), 1, 3), 3, '0') AS BIGINT) AS s_time,
+  TRY_CAST(regexp_extract(f[2], '^(\d+)', 1) AS BIGINT) * 1000 + CAST(rpad(substr(regexp_extract(f[2], '^\d+\.?(\d*)$', 1), 1, 3), 3, '0') AS BIGINT) AS s_time,
   substr(f[4], strpos(f[4], '?') + 1) AS query
 FROM (SELECT row_number() OVER () AS lid, string_split(trim(value, {WS_SQL}), '^A') AS f FROM access_log WHERE value IS NOT NULL)
-WHERE len(f) = 4 AND strpos(f[4], '?') > 0 AND regexp_full_match(f[2], '\d+(\.\d*)?') AND length(regexp_extract(f[2], '^(\d+)', 1)) <= 15"""
+WHERE len(f) = 4 AND strpos(f[4], '?') > 0 AND regexp_full_match(f[2], '\d+(\.\d+)?')
+  AND TRY_CAST(regexp_extract(f[2], '^(\d+)', 1) AS BIGINT) <= {etl.LAST_SECOND}"""
 
 PARSE_ACCESS_LOG_SQL = f"SELECT ip, s_time, query FROM ({PARSED_LINES_SQL})"
 
@@ -447,12 +486,15 @@ ETL_AUDIT_SQL = f"""SELECT (SELECT count(*) FROM access_log) AS input_lines,
   (SELECT count(*) FROM (SELECT DISTINCT s_time, u_ud, u_mid, en FROM ({CLEAN_EVENTS_SQL}))) AS output_events"""
 
 ORDER_FLOW_SQL = f"""WITH e AS (SELECT *, CASE WHEN cut IS NULL OR trim(cut, {WS_SQL}) = '' THEN 'unknown' ELSE cut END AS currency,
-  TRY_CAST(cua AS DECIMAL(18, 2)) AS amount FROM ({EVENTS_SQL}) WHERE en IN ('e_crt', 'e_cs', 'e_cr'))
-SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, currency,
-  count(DISTINCT oid) FILTER (WHERE en = 'e_crt') AS orders, count(DISTINCT oid) FILTER (WHERE en = 'e_cs') AS paid_orders,
-  count(DISTINCT oid) FILTER (WHERE en = 'e_cr') AS refunded_orders,
+  TRY_CAST(cua AS DECIMAL(18, 2)) AS amount, coalesce(oid, concat_ws('|', s_time, u_ud, u_mid)) AS request
+  FROM ({EVENTS_SQL}) WHERE en IN ('e_crt', 'e_cs', 'e_cr')),
+each AS (SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, currency, en, request,
+  max(oid) AS oid, max(amount) AS amount FROM e
+  GROUP BY GROUPING SETS ((event_date, platform, currency, en, request), (event_date, currency, en, request)))
+SELECT event_date, platform, currency, count(oid) FILTER (WHERE en = 'e_crt') AS orders, count(oid) FILTER (WHERE en = 'e_cs') AS paid_orders,
+  count(oid) FILTER (WHERE en = 'e_cr') AS refunded_orders,
   CAST(coalesce(sum(amount) FILTER (WHERE en = 'e_crt'), 0) AS DECIMAL(20, 2)) AS order_amount
-FROM e GROUP BY GROUPING SETS ((event_date, platform, currency), (event_date, currency))"""
+FROM each GROUP BY event_date, platform, currency"""
 
 CUSTOM_EVENT_COUNTS_SQL = f"""WITH e AS (SELECT *, CASE WHEN ca IS NULL OR trim(ca, {WS_SQL}) = '' THEN 'unknown' ELSE ca END AS category,
   CASE WHEN ac IS NULL OR trim(ac, {WS_SQL}) = '' THEN 'unknown' ELSE ac END AS action FROM ({EVENTS_SQL}) WHERE en = 'e_e')

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ def read_key_value(spark: SparkSession, path: str, sep: str = "\t", value_type:
     key or an unparsable value are dropped."""
     lines = spark.read.text(path)
     key = F.substring_index("value", sep, 1)
-    raw = F.when(F.instr("value", sep) > 0, F.col("value").substr(F.instr("value", sep) + len(sep), F.lit(1 << 30)))
+    raw = F.when(F.instr("value", sep) > 0, F.substr("value", F.instr("value", sep) + len(sep)))
     typed = lines.select(key.alias("key"), F.trim(raw).try_cast(value_type).alias("value"))
     return typed.where((F.length("key") > 0) & F.col("value").isNotNull())
 
@@ -49,7 +50,7 @@ def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -90,30 +91,44 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 # ---- Versioned snapshots ---------------------------------------------------------------
-# A table that is replaced by merged versions of itself lives as ``<base>/v<N>`` folders and
-# a ``<base>/_current`` marker naming the current version. A merge reads version N and writes
-# version N + 1 to a new folder, so a table is never overwritten while it is being read.
+# A table that is replaced by merged versions of itself keeps each version in a folder of its
+# own below ``base``. ``<base>/_versions`` lists the finished ones, and the last is current. A
+# merge reads one version and writes the next, and only then adds its line to the list, so
+# readers never see a half-written table and a run that crashed leaves nothing in the way.
 
-def current_version(spark: SparkSession, base: str) -> int | None:
+VERSIONS_SCHEMA = "version bigint, folder string"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is no such path."""
     try:
-        row = spark.read.text(f"{base}/_current").first()
-    except AnalysisException:
-        return None
-    return int(row[0]) if row is not None else None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def current_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    """Number and folder of the last finished version, or None before the first."""
+    versions = read_if_exists(spark, f"{base}/_versions", VERSIONS_SCHEMA)
+    last = versions.orderBy(F.desc("version"), F.desc("folder")).first() if versions else None
+    return (last["version"], last["folder"]) if last else None
 
 
 def read_current(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:
     """The current version of the table at ``base``, or an empty frame of ``schema``."""
-    version = current_version(spark, base)
-    if version is None:
+    current = current_version(spark, base)
+    if current is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/v{version}")
+    return spark.read.schema(schema).parquet(f"{base}/{current[1]}")
 
 
 def publish(df: DataFrame, base: str) -> int:
     """Write ``df`` as the next version of the table at ``base`` and make it current."""
     spark = df.sparkSession
-    version = (current_version(spark, base) or 0) + 1
-    df.write.mode("errorifexists").parquet(f"{base}/v{version}")
-    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
+    version = (current_version(spark, base) or (0, ""))[0] + 1
+    folder = f"v{version}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{base}/{folder}")
+    spark.createDataFrame([(version, folder)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/_versions")
     return version

@@ -1,4 +1,4 @@
-"""Web-server access logs split into columns by a regular expression."""
+"""Web-server access logs of quoted, space-separated fields, split into columns."""
 
 from __future__ import annotations
 
@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eleven space-separated fields; every field but the request body keeps its double quotes.
-ACCESS_LOG_PATTERN = (
-    r'("[\d\.]+") ("[^ ]+") (".*?") (".*?") ("\d+") ("\d+") ([^ ]+) ("[^ ]+") (".*?") ("[^ ]+") ("[^ ]+")'
-)
-ACCESS_LOG_COLUMNS = ("remote_addr", "remote_user", "time_local", "request", "status", "body_bytes_sent",
-                      "request_body", "http_referer", "http_user_agent", "http_x_forwarded_for", "host")
+# How a field is delimited: by double quotes, with \" for a quote inside it, or by spaces alone.
+QUOTED = r'"((?:[^"\\]|\\.)*)"'
+BARE = r"([^\s\"]+)"
 
+ACCESS_LOG_FIELDS = {
+    "remote_addr": QUOTED, "remote_user": QUOTED, "time_local": QUOTED, "request": QUOTED, "status": QUOTED, "body_bytes_sent": QUOTED,
+    "request_body": BARE, "http_referer": QUOTED, "http_user_agent": QUOTED, "http_x_forwarded_for": QUOTED, "host": QUOTED,
+}
 
-def parse_regex_log(lines: DataFrame, pattern: str = ACCESS_LOG_PATTERN, columns: Sequence[str] = ACCESS_LOG_COLUMNS,
-                    value: str = "value") -> DataFrame:
-    """One column per capture group of ``pattern``; all NULL for lines that do not match."""
+
+def line_pattern(fields: Sequence[str]) -> str:
+    """The pattern of a whole line whose fields are delimited as given."""
+    return rf"\A{' '.join(fields)}\z"
+
+
+def parse_regex_log(lines: DataFrame, fields: dict[str, str] = ACCESS_LOG_FIELDS, value: str = "value") -> DataFrame:
+    """One column per field, without its quotes; all NULL for lines that don't consist of just these fields.
+
+    ``fields`` gives each column's pattern, with one capture group.
+    """
+    pattern = line_pattern(list(fields.values()))
     hit = F.col(value).rlike(pattern)
-    return lines.select(*[F.when(hit, F.regexp_extract(value, pattern, i + 1)).alias(c) for i, c in enumerate(columns)])
+    return lines.select(*[F.when(hit, F.regexp_extract(value, pattern, i)).alias(c) for i, c in enumerate(fields, 1)])

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators import passages as pl
-from flowlens.operators.relational import broadcast_if_small
 from flowlens.session import scratch_path
+from flowlens.sources.files import read_if_exists
 from flowlens.sources.tables import table_path
 
 FEED_SCHEMA = "feed_offset bigint, partition int, arrival_time timestamp, value string"
@@ -97,7 +97,7 @@ def watchlist_hits(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     added_at <= event time < removed_at (open when NULL). The reason is that of the covering
     listing added last (ties: smaller text), trimmed and lower-cased; NULL when empty."""
     m = counted(messages)
-    w = broadcast_if_small(watchlist.select(F.col("car").alias("_car"), "added_at", "removed_at", "reason"))
+    w = watchlist.select(F.col("car").alias("_car"), "added_at", "removed_at", "reason")
     cover = (m["car"] == w["_car"]) & (w["added_at"] <= m["event_time"]) & (
         w["removed_at"].isNull() | (m["event_time"] < w["removed_at"]))
     hits = m.join(w, cover)
@@ -124,9 +124,8 @@ def start_update_stream(result: DataFrame, out_dir: str, checkpoint: str, trigge
 
 def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Final table of an update stream: per key, the row written by the latest batch."""
-    try:
-        log = spark.read.parquet(out_dir)
-    except Exception:
+    log = read_if_exists(spark, out_dir)
+    if log is None:
         return None
     packed = F.struct(*[F.col(c) for c in columns if c not in keys])
     latest = log.groupBy(*keys).agg(F.max_by(packed, "batch_id").alias("_row"))
@@ -194,11 +193,13 @@ def run_table_load(spark: SparkSession, source_dir: str, table: str, rejects: st
     return [q1, q2]
 
 
-def stream_passages_to_table(spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Drain the feed into the typed passage table and return the table's rows."""
+def stream_passages_to_table(spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None,
+                             rejects: str | None = None) -> DataFrame:
+    """Drain the feed into the typed passage table and return the table's rows; rejected
+    messages go to ``rejects`` with a reason."""
     base = scratch_path(spark, "passage_table")
     table = table or f"{base}/passages"
-    for q in run_table_load(spark, data_dir, table, f"{base}/rejects", checkpoint or f"{base}/checkpoint", {"availableNow": True}):
+    for q in run_table_load(spark, data_dir, table, rejects or f"{base}/rejects", checkpoint or f"{base}/checkpoint", {"availableNow": True}):
         _drain(q)
     return spark.read.parquet(table).select(*TABLE_COLUMNS)
 
@@ -225,7 +226,7 @@ def stream_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out, ck = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
     watchlist = table_path(data_dir, "watchlist")
     _drain(run_watchlist(spark, data_dir, watchlist, out, ck, {"availableNow": True}))
-    try:
-        return spark.read.parquet(out).select(*WATCH_COLUMNS)
-    except Exception:
+    flagged = read_if_exists(spark, out)
+    if flagged is None:
         return watchlist_hits(spark.createDataFrame([], FEED_SCHEMA), spark.read.parquet(watchlist))
+    return flagged.select(*WATCH_COLUMNS)

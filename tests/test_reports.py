@@ -35,7 +35,7 @@ def test_snapshots_and_stable_ids(spark):
     assert second[("platform", "android")] == 3 and len(set(v for (d, _), v in second.items() if d == "platform")) == 3
     third = {(r.dimension, r.natural_key): r.id for r in reports.resolve_ids(more, f"{base}/d").collect()}
     assert third == second
-    assert files.current_version(spark, f"{base}/d") == 3
+    assert files.current_version(spark, f"{base}/d")[0] == 3
 
 
 def test_combine_measures_fills_zero(spark):

@@ -84,20 +84,16 @@ def test_word_count_modes(spark):
 
 
 def test_readings_and_monthly_extremes(spark):
-    lines = spark.createDataFrame([(v,) for v in [
-        "1949-10-01 14:21:02\t34c", "1949-10-01 19:21:02\t38c", "1949-10-02 14:01:02\t36c",
-        "1950-01-01 11:21:02\t32c", "1950-10-01 12:21:02\t37c", "1951-12-01 12:21:02\t23c",
-        "1950-10-02 12:21:02\t41c", "1950-10-03 12:21:02\t27c", "1951-07-01 12:21:02\t45c",
-        "1951-07-02 12:21:02\t46c", "1951-07-03 12:21:03\t47c",
-        "1951-02-30 12:21:03\t47c", "1951-07-03 24:21:03\t47c", "1951-07-03 12:21:03\t47", "1951-07-03 12:21:03 47c",
-        "1951-07-03 12:21:03\t??c", "", "1951-07-03 12:21:03\t-5c",
-    ]], "value string")
+    # Made-up readings: two months with several days, then one malformed line of each kind.
+    good = {"2001-03-04 00:00:00": 7, "2001-03-04 23:59:59": 12, "2001-03-09 08:30:00": 12, "2001-03-20 10:00:00": -3,
+            "2002-11-30 06:15:00": -8, "2002-11-01 06:15:00": 0}
+    bad = ["2001-02-29 10:00:00\t5c", "2001-03-04 24:00:00\t5c", "2001-03-04 10:00:00\t5", "2001-03-04 10:00:00 5c",
+           "2001-03-04 10:00:00\tabc", "", "2001-03-04 10:00:00\t5c\r", "2001-03-04 10:00:00\t5c\n"]
+    lines = spark.createDataFrame([(v,) for v in [f"{t}\t{c}c" for t, c in good.items()] + bad], "value string")
     readings = parse_readings_lines(lines)
-    assert readings.count() == 12
-    got = {(r.year, r.month): [] for r in monthly_extremes(readings).collect()}
-    for r in monthly_extremes(readings).orderBy("year", "month", "rank").collect():
-        got[(r.year, r.month)].append(r.temp)
-    assert got == {(1949, 10): [38, 36], (1950, 1): [32], (1950, 10): [41, 37], (1951, 7): [47, 46], (1951, 12): [23]}
+    assert readings.count() == len(good)
+    got = [(r.year, r.month, r.day.day, r.temp) for r in monthly_extremes(readings).orderBy("year", "month", "rank").collect()]
+    assert got == [(2001, 3, 4, 12), (2001, 3, 9, 12), (2002, 11, 1, 0), (2002, 11, 30, -8)]
 
 
 def test_date_dimension_weeks(spark):

@@ -27,13 +27,14 @@ def test_parse_access_log_edge_cases(spark):
         line() + f"{SEP}extra",                                      # five fields
         f"1.2.3.4{SEP}1772411374.307{SEP}host{SEP}/log.gif",         # no '?'
         line(t="17724x"),                                            # bad time
-        line(t="1772411374"), line(t="1772411374.9999"),
+        line(t="1772411374."), line(t="9" * 30),                     # no digit after the point; too large
+        line(t="1772411374"), line(t="1772411374.9999"), line(t="0" * 20 + "1772411374"),
     ]
     accepted, rejected = etl.split_access_log(lines_df(spark, values))
     got = sorted((r.s_time, r.query) for r in accepted.collect())
     assert got == sorted([(1772411374307, "en=e_pv&u_ud=u1&pl=website")] * 2
-                         + [(1772411374000, "en=e_pv&u_ud=u1&pl=website"), (1772411374999, "en=e_pv&u_ud=u1&pl=website")])
-    assert sorted(r.reason for r in rejected.collect()) == ["bad_time", "field_count", "field_count", "no_query"]
+                         + [(1772411374000, "en=e_pv&u_ud=u1&pl=website")] * 2 + [(1772411374999, "en=e_pv&u_ud=u1&pl=website")])
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_time"] * 3 + ["field_count", "field_count", "no_query"]
 
 
 def test_query_decoding_rules(spark):
@@ -46,10 +47,9 @@ def test_query_decoding_rules(spark):
 def test_clean_events_codes_and_server_fields(spark):
     values = [line(query="en=e_l&ip=9.9.9.9&s_time=1&kv_color=red&c_time=12x"),
               line(query="en=e_zz"), line(query="u_ud=u1"), line(query="en=e_pv&en=")]
-    parsed = etl.parse_access_log(lines_df(spark, values))
-    events, rejected = etl.split_events(parsed)
-    rows = events.collect()
-    assert len(rows) == 2 and rejected.count() == 2
+    typed = etl.typed_lines(lines_df(spark, values))
+    rows = etl.accepted_events(typed).collect()
+    assert len(rows) == 2 and typed.where("reason = 'bad_event'").count() == 2
     first = [r for r in rows if r.en == "e_l"][0]
     assert (first.ip, first.s_time, first.kv, first.c_time) == ("1.2.3.4", 1772411374307, {"kv_color": "red"}, None)
 
@@ -92,7 +92,7 @@ def test_ip_range_lookup_edges(spark):
 def test_overlapping_ranges_are_refused(spark):
     ranges = spark.createDataFrame([(1, 10, "a", "b"), (5, 20, "c", "d")], "begin_ip long, end_ip long, location string, area string")
     try:
-        etl.validate_ranges(ranges)
+        etl.validate_ranges(etl.range_buckets(ranges))
     except ValueError:
         return
     raise AssertionError("overlap not detected")
