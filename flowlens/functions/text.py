@@ -20,7 +20,7 @@ def is_blank(c: Column) -> Column:
 
 def trim_one_comma(c: Column) -> Column:
     """Remove at most one comma at each end."""
-    return F.regexp_replace(F.regexp_replace(c, "^,", ""), ",$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^,", ""), r",\z", "")
 
 
 def pad_left(c: Column, width: int, fill: str = "0") -> Column:

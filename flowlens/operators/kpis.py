@@ -7,7 +7,7 @@ Shared grains, always per ``event_date``:
   (its version, 'unknown', plus the total 'all').
 
 Totals come from grouping sets in one aggregation (Spark's ``Expand``) and are labelled with
-``grouping()``, so a real value can never be confused with a total. Distinct counts over a
+``grouping()``; events that themselves carry the label 'all' count only in the total. Distinct counts over a
 total count each visitor once.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.time import millis_to_utc_hour
@@ -46,6 +46,7 @@ def grouped_totals(df: DataFrame, sets: Sequence[Sequence[str]], aggs: Sequence[
     labelled = [c for c in cols if c != DAY]
     out = df.groupingSets([list(s) for s in sets], *cols).agg(*aggs, *[F.grouping(c).alias(f"_g_{c}") for c in labelled])
     for c in labelled:
+        out = out.where((F.col(f"_g_{c}") == 1) | ~F.col(c).eqNullSafe(ALL))
         out = out.withColumn(c, F.when(F.col(f"_g_{c}") == 1, F.lit(ALL)).otherwise(F.col(c)))
     return out.drop(*[f"_g_{c}" for c in labelled])
 
@@ -336,3 +337,33 @@ def custom_event_counts(events: DataFrame) -> DataFrame:
     out = grouped_totals(custom, ((DAY, "platform", "category", "action"), (DAY, "category", "action")), [
         F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("_du"), F.lit(0)).cast("long").alias("duration")])
     return out.select(DAY, "platform", "category", "action", "events", "duration")
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Sessions per day and platform (and 'all') that viewed a page, then requested an order, then paid.
+
+    A later step counts from the first earlier one on; each day is judged by its own events.
+    """
+    steps = with_dimensions(events.where(F.col("u_sd").isNotNull() & F.col("en").isin("e_pv", "e_crt", "e_cs")))
+    when = F.struct("s_time", "en")
+    own = grouped_totals(steps, [(*s, "u_sd") for s in PLATFORM_SETS], [
+        F.min(F.when(F.col("en") == "e_pv", F.col("s_time"))).alias("_viewed"),
+        F.collect_set(F.when(F.col("en") != "e_pv", when)).alias("_later")])
+
+    def first(code: str, after: str) -> Column:
+        return F.array_min(F.transform(F.filter("_later", lambda x: (x["en"] == code) & (x["s_time"] >= F.col(after))), lambda x: x["s_time"]))
+
+    timed = own.withColumn("_ordered", first("e_crt", "_viewed")).withColumn("_paid", first("e_cs", "_ordered"))
+    return timed.where("_viewed is not null").groupBy(DAY, "platform").agg(
+        F.count("_viewed").alias("viewed"), F.count("_ordered").alias("ordered"), F.count("_paid").alias("paid"))
+
+
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """How many of each day's new visitors (first launch event) are active on each later day."""
+    days = events.where(F.col("u_ud").isNotNull()).groupBy("u_ud", DAY).agg(F.bool_or(F.col("en") == "e_l").alias("_launch"))
+    cohorts = days.where("_launch").groupBy("u_ud").agg(F.min(DAY).alias("cohort_date"))
+    active = days.join(cohorts, "u_ud").where(F.col(DAY) >= F.col("cohort_date"))
+    counts = active.groupBy("cohort_date", F.datediff(DAY, "cohort_date").alias("day_number")).agg(F.count("*").alias("active_users"))
+    size = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_date", "day_number", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))

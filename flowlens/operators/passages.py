@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.text import pad_left, trim_one_comma
 from flowlens.functions.time import clock_timestamp
 
 FIELDS = ("date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id")
@@ -73,3 +74,16 @@ def split_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, Data
     accepted = c.where(F.col("reason").isNull()).select(*PASSAGE_COLUMNS)
     rejected = c.where(F.col("reason").isNotNull()).select(F.col(value).alias("line"), "reason")
     return accepted, rejected
+
+
+#: Widths to which short ids are filled up with zeros.
+ID_WIDTHS = {"monitor_id": 4, "camera_id": 5, "area_id": 2}
+
+
+def normalized_fields(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Every message with whatever fields can be read from it; see ``functions.text`` for the rules."""
+    parts = F.split(value, "\t", -1)
+    fields = {name: F.nullif(trim_one_comma(F.get(parts, i)), F.lit("")) for i, name in enumerate(FIELDS)}
+    fields |= {name: pad_left(fields[name], width) for name, width in ID_WIDTHS.items()}
+    fields["speed"] = F.when(fields["speed"].rlike(SPEED_PATTERN), fields["speed"].try_cast("int"))
+    return messages.select("feed_offset", *[c.alias(name) for name, c in fields.items()])

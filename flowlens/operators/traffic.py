@@ -329,3 +329,43 @@ def unlisted_car_passages(p: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Passages whose car is on no watch-list entry (any listing period)."""
     listed = watchlist.select("car").distinct()
     return p.join(listed, "car", "left_anti")
+
+
+def monitor_daily_flow(p: DataFrame) -> DataFrame:
+    """Per monitor and logged day: passages, distinct cars and the mean of the valid speeds."""
+    return p.groupBy("monitor_id", "date").agg(
+        F.count("*").alias("passages"), F.count_distinct("car").alias("cars"), F.avg(F.when(F.col("speed") >= 0, F.col("speed"))).alias("avg_speed"))
+
+
+def companion_cars(p: DataFrame, car: str, minutes: int = 5) -> DataFrame:
+    """Cars seen at the same monitor in the same slot of ``minutes`` as ``car``: how often, where and when."""
+    seconds = F.unix_seconds(passage_time(p))
+    seen = p.select("monitor_id", "car", (seconds - F.pmod(seconds, F.lit(minutes * 60))).alias("slot")).where("slot is not null")
+    met = seen.where(F.col("car") != car).distinct().join(seen.where(F.col("car") == car).select("monitor_id", "slot").distinct(), ["monitor_id", "slot"])
+    return met.groupBy("car").agg(
+        F.count("*").alias("meetings"), F.count_distinct("monitor_id").alias("monitors"),
+        F.timestamp_seconds(F.min("slot")).alias("first_slot"), F.timestamp_seconds(F.max("slot")).alias("last_slot"))
+
+
+READING = ("event_date", "event_time", "monitor_id", "camera_id", "car", "speed", "road_id", "area_id")
+
+
+def clean_passages(p: DataFrame) -> DataFrame:
+    """One row per reading: clocks repaired, negative speeds blanked, repeated captures merged and counted.
+
+    Passages whose action time can't be read are left out.
+    """
+    timed = p.withColumn("event_time", passage_time(p)).where("event_time is not null").withColumns({
+        "event_date": utc_date(F.col("event_time")), "speed": F.when(F.col("speed") >= 0, F.col("speed"))})
+    return timed.groupBy(*READING).agg(F.min("passage_id").alias("passage_id"), F.count("*").alias("captures")).select(
+        "passage_id", *READING, "captures")
+
+
+def link_travel_times(cleaned: DataFrame) -> DataFrame:
+    """Trips and travel times between monitors that cars pass one after the other."""
+    along = Window.partitionBy("car").orderBy("event_time", "passage_id")
+    legs = cleaned.select("car", F.lag("monitor_id").over(along).alias("from_monitor"), F.col("monitor_id").alias("to_monitor"),
+                          (F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(along))).alias("seconds"))
+    return legs.where("from_monitor != to_monitor").groupBy("from_monitor", "to_monitor").agg(
+        F.count("*").alias("trips"), F.count_distinct("car").alias("cars"), F.min("seconds").alias("min_seconds"),
+        F.median("seconds").alias("median_seconds"))

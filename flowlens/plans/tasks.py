@@ -137,6 +137,11 @@ def load_passage_lines(spark: SparkSession, data_dir: str, warehouse: str | None
     return accepted
 
 
+def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed message read leniently, so that malformed ones keep what is readable."""
+    return pl.normalized_fields(read_table(spark, data_dir, "passage_feed"))
+
+
 # ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
 def _first_sql(field: str) -> str:
     return f"CASE WHEN json_valid(task_param) THEN json_extract_string(task_param, '$.{field}[0]') END"

@@ -9,6 +9,7 @@ from flowlens.operators import traffic as ops
 from flowlens.operators.relational import distribute_sort as distribute_sort_op
 from flowlens.operators.relational import sample_exact as sample_exact_op
 from flowlens.operators.relational import sample_fraction as sample_fraction_op
+from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
 SAMPLE_SEED = 20260302
@@ -160,6 +161,35 @@ def distribute_sort(spark: SparkSession, data_dir: str, partitions: int = 8) ->
     return laid_out.withColumn("partition", F.spark_partition_id()).drop("_t")
 
 
+def monitor_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages, distinct cars and mean speed per monitor and day."""
+    return ops.monitor_daily_flow(read_table(spark, data_dir, "passages"))
+
+
+def companion_cars(spark: SparkSession, data_dir: str, car: str = "黔Q0X7Z1") -> DataFrame:
+    """Cars that travel with a given car: how often and at how many checkpoints they were seen together."""
+    return ops.companion_cars(read_table(spark, data_dir, "passages"), car)
+
+
+def link_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and typical travel time between each pair of checkpoints that cars pass one after the other."""
+    return ops.link_travel_times(ops.clean_passages(read_table(spark, data_dir, "passages")))
+
+
+def clean_passages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every reading once, with repaired clock and speed, stored by day below ``warehouse``.
+
+    Passages with an unreadable time are stored beside it with a reason. A run replaces both tables.
+    """
+    base = warehouse or scratch_path(spark, "warehouse")
+    passages = read_table(spark, data_dir, "passages")
+    cleaned = ops.clean_passages(passages)
+    cleaned.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/clean_passages")
+    rejected = passages.where(ops.passage_time(passages).isNull()).withColumn("reason", F.lit("bad_time"))
+    rejected.write.mode("overwrite").parquet(f"{base}/rejected_passages")
+    return spark.read.schema(cleaned.schema).parquet(f"{base}/clean_passages").select(cleaned.columns)
+
+
 # ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
 # Passage time: action_time with hours past 23 rolled into the next day.
 PASSAGE_TIME_SQL = r"""CASE WHEN regexp_full_match(action_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')

@@ -272,6 +272,23 @@ def view_depth_sessions(spark, data_dir):
     return kpis.view_depth(_visits(spark, data_dir), "u_sd", kpis.KPI_VIEW_DEPTH_SESSIONS)
 
 
+def purchase_funnel(spark, data_dir):
+    """Daily sessions per platform that viewed a page, then requested an order, then paid."""
+    return kpis.purchase_funnel(_visits(spark, data_dir))
+
+
+def visitor_retention(spark, data_dir):
+    """How many of each day's new visitors come back on each later day."""
+    return kpis.visitor_retention(_shared(_visits(spark, data_dir).select("event_date", "u_ud", "en")))
+
+
+def rejected_log_lines(spark, data_dir):
+    """The collector lines that give no event, each with the stage that rejected it and the reason."""
+    rejected = etl.typed_lines(_lines(spark, data_dir)).where("reason is not null")
+    stage = F.when(F.col("reason") == etl.BAD_EVENT, F.lit(etl.BAD_EVENT)).otherwise(F.lit("unparsed"))
+    return rejected.select(F.col("line").alias("value"), stage.alias("stage"), "reason")
+
+
 # ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
 # White space trimmed around lines and treated as blank: space, tab, LF, VT, FF, CR.
 WS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
