@@ -4,8 +4,9 @@ Texts with the same set of word shingles are merged first. Every distinct set th
 several sorted orders of its signature, each starting at another hash. Sets next to each
 other in an order share the longest common prefix there, so how deep a comparison goes
 adapts to how crowded that region is, and no group is ever listed pair by pair. Candidate
-pairs are confirmed on the full shingle sets: first each set's likeliest partner, then
-whatever still runs between different components.
+pairs are confirmed on the full shingle sets. A first pass over each set's likeliest
+neighbours joins nearly all of every group; a second one looks much further along every order,
+but only for the likeliest partners in other components.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from flowlens.llm.text_arrays import Texts, run_hashes, slices, words
 HASHES = 128
 PREFIX = 4
 DEPTH = 12
-NEIGHBOURS = 8
+NEAR, FAR = 2, 64
+OPEN = 2
 
 _random = np.random.default_rng(4)
 _FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -77,48 +79,76 @@ def _set_column(size: int):
     return whole_set.asNondeterministic()
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets at most ``NEIGHBOURS`` places apart in one order that share its first ``PREFIX`` hashes."""
-    carried = None
-    for batch in batches:
-        rows = pa.Table.from_batches([*([carried] if carried else []), batch]).combine_chunks()
-        old = carried.num_rows if carried else 0
-        rows = rows.to_batches()[0] if rows.num_rows else batch
-        carried = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
-        labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        prefix = np.ascontiguousarray(labels[:, :2 * PREFIX]).view(np.uint64).ravel()
-        tree = rows.column("tree").to_numpy(zero_copy_only=False)
-        left, right = [], []
-        for step in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
-            at = np.arange(max(step, old), rows.num_rows)
-            at = at[(prefix[at] == prefix[at - step]) & (tree[at] == tree[at - step])]
-            left.append(at - step)
-            right.append(at)
-        if left:
-            ids = rows.column("set_id")
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(left))), ids.take(pa.array(np.concatenate(right)))],
-                                             ["a", "b"])
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``set_id`` that are neighbours in any sorted order of their signatures.
-
-    Sets of similarity 0.75 share a prefix in about ten of the 32 orders, so an edge between
-    two partitions of one order costs nothing that the others don't have.
+def _rows(column: pa.Array, kind: type) -> np.ndarray:
+    """A binary column of equally long values as the rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _close_pairs(rows: pa.RecordBatch, old: int, reach: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of pairs at most ``reach`` places apart in one order that share its first ``PREFIX`` hashes.
+
+    The later row of a pair is none of the first ``old``. Rows with a component are paired
+    only across components, from a share of ``least`` equal hashes on, and each only with the
+    ``OPEN`` likeliest rows before it.
+    """
+    prefix = np.ascontiguousarray(_rows(rows["label"], np.uint8)[:, :2 * PREFIX]).view(np.uint64).ravel()
+    tree = rows["tree"].to_numpy()
+    later, earlier, likeness = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    compared = "component" in rows.schema.names
+    if compared:
+        component, marks = np.array(rows["component"].to_pylist(), object), _rows(rows["signature"], np.uint16)
+    for step in range(1, min(reach, rows.num_rows - 1) + 1):
+        at = np.arange(max(step, old), rows.num_rows)
+        at = at[(prefix[at] == prefix[at - step]) & (tree[at] == tree[at - step])]
+        if compared and len(at):
+            at = at[component[at] != component[at - step]]
+            share = (marks[at] == marks[at - step]).mean(axis=1)
+            at, share = at[share >= least], share[share >= least]
+            likeness.append(share)
+        later.append(at)
+        earlier.append(at - step)
+    later, earlier = np.concatenate(later), np.concatenate(earlier)
+    if compared:
+        order = np.lexsort((-np.concatenate(likeness), later))
+        later, earlier = later[order], earlier[order]
+        rank = np.arange(len(later)) - np.searchsorted(later, later)
+        later, earlier = later[rank < OPEN], earlier[rank < OPEN]
+    return earlier, later
+
+
+def _neighbours(reach: int, least: float):
+    """Finds ``_close_pairs`` along sorted rows that arrive batch by batch."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*carried, batch])
+            found = _close_pairs(rows, rows.num_rows - batch.num_rows, reach, least)
+            carried = [rows.slice(max(0, rows.num_rows - reach))]
+            yield pa.RecordBatch.from_arrays([rows["set_id"].take(pa.array(x)) for x in found], ["a", "b"])
+
+    return pairs
+
+
+def candidate_pairs(sets: DataFrame, reach: int, least: float = 0.0) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``set_id`` that stand near each other in any sorted order of their signatures.
+
+    ``sets`` has ``set_id`` and ``signature``, and ``component`` if only pairs between
+    components count. Sets of similarity 0.75 share a prefix in about ten of the 32 orders,
+    so an edge between two partitions of one order costs nothing that the others don't have.
     """
     ring = F.concat("signature", F.substring("signature", 1, 2 * DEPTH))
     trees = F.explode(F.sequence(F.lit(0), F.lit(HASHES // PREFIX - 1))).alias("tree")
-    orders = (sets.select("set_id", ring.alias("ring"), trees)
-              .select("tree", F.expr(f"substring(ring, tree * {2 * PREFIX} + 1, {2 * DEPTH})").alias("label"), "set_id"))
+    more = ["signature", "component"] if "component" in sets.columns else []
+    orders = (sets.select("set_id", *more, ring.alias("ring"), trees)
+              .select("tree", F.expr(f"substring(ring, tree * {2 * PREFIX} + 1, {2 * DEPTH})").alias("label"), "set_id", *more))
     return (orders.repartitionByRange("tree", "label", "set_id").sortWithinPartitions("tree", "label", "set_id")
-            .mapInArrow(_neighbours, "a binary, b binary")
+            .mapInArrow(_neighbours(reach, least), "a binary, b binary")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share of equal MinHash values, an estimate of the similarity."""
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, HASHES) for x in (a, b))
-    return pa.array((left == right).mean(axis=1))
+    return pa.array((_rows(a, np.uint16) == _rows(b, np.uint16)).mean(axis=1) if len(a) else [], pa.float64())
 
 
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -138,6 +168,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return measured.where(f"100 * both >= {percent} * (total - both)").select("a", "b").distinct()
 
 
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """For every set its likeliest partner with a smaller id and the one with a larger id."""
+    before = pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a"))
+    after = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
+    return after.unionByName(before).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -156,24 +193,20 @@ def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int
                   .select("set_id", "one.doc_id", "one.text_key", "signature"), "sets")
     marks = sets.select("set_id", "signature")
     pairs = stored(
-        candidate_pairs(marks)
-        .join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
-        .select("a", "b", F.arrow_udf(_agreement, "double").asNondeterministic()("left", "right").alias("likeness"))
-        .where(F.col("likeness") >= percent / 100 - 0.15), "pairs")
+        candidate_pairs(marks, NEAR).join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
+        .select("a", "b", F.arrow_udf(_agreement, "double").asNondeterministic()("left", "right").alias("likeness")), "pairs")
 
     members = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
     wanted = sets.join(members, "set_id").select("set_id", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     whole = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key")))
                    .select("set_id", _set_column(shingle_words)("text").alias("whole")), "whole_sets")
 
-    best = F.max_by("b", F.struct("likeness", "b")).alias("b")
-    likeliest = (pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness")).groupBy("a").agg(best)
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_confirmed(likeliest, whole, percent), "confirmed")
-    groups = stored(connected_components(links), "groups")
-    group_of = groups.toDF("node", "group")
-    crossing = (pairs.join(group_of.toDF("a", "group_a"), "a", "left").join(group_of.toDF("b", "group_b"), "b", "left")
-                .where("not (group_a <=> group_b) or group_a is null").join(likeliest, ["a", "b"], "left_anti"))
+    least = percent / 100 - 0.15
+    links = stored(_confirmed(_likeliest(pairs.where(F.col("likeness") >= least)), whole, percent), "confirmed")
+    groups = connected_components(links)
+    crowd = (marks.join(members, "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
+             .select("set_id", "signature", F.coalesce("component", "set_id").alias("component")))
+    crossing = stored(candidate_pairs(crowd, FAR, least), "crossing")
     components = connected_components(links.unionAll(_confirmed(crossing, whole, percent)))
 
     placed = sets.select("set_id", "doc_id").join(components, F.col("set_id") == F.col("node"), "left")
