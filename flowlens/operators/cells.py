@@ -66,13 +66,12 @@ def scan_cells(cells: DataFrame, start: str, stop: str, limit: int, family: str)
 def filter_cells(cells: DataFrame, family: str, qualifier: str, value: str, prefixes: Sequence[str]) -> DataFrame:
     """Cells of ``family`` whose qualifier starts with a prefix, in rows whose
     ``family:qualifier`` cell equals ``value``; rows lacking that cell are dropped."""
-    matching = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier) & (F.col("value") == value)).select(
-        "row_key").distinct()
+    matching = (F.col("qualifier") == qualifier) & (F.col("value") == value)
+    own = cells.where(F.col("family") == family).withColumn("_kept", F.bool_or(matching).over(Window.partitionBy("row_key")))
     wanted = F.lit(False)
     for p in prefixes:
         wanted = wanted | F.col("qualifier").startswith(p)
-    kept = cells.where((F.col("family") == family) & wanted)
-    return kept.join(matching, "row_key", "left_semi").select("row_key", "qualifier", "value")
+    return own.where(F.col("_kept") & wanted).select("row_key", "qualifier", "value")
 
 
 def cells_to_rows(cells: DataFrame, family: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -312,7 +312,7 @@ def stratified_car_sample(p: DataFrame, n: int, seed: int) -> DataFrame:
     per_hour = per_hour.select(
         "date", "hour", "_uh",
         F.sum("_uh").over(Window.partitionBy("date")).alias("_ud"),
-        F.size(F.collect_set("date").over(Window.partitionBy())).alias("_days"),
+        units.select(F.count_distinct("date")).scalar().alias("_days"),
     ).select("date", "hour", F.least(
         F.floor(F.col("_uh") * F.floor(F.lit(n) / F.col("_days")) / F.col("_ud")), F.col("_uh")).cast("long").alias("_quota"))
     ranked = top_n_per_group(units.withColumn("_draw", uniform_hash(seed, "date", "hour", "car")),

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.operators import cells as ops
+from flowlens.session import scratch_path
+from flowlens.sources import files
 from flowlens.sources.tables import read_table
 
 EVENT_COLUMNS = {"u_ud": "string", "u_sd": "string", "en": "string", "pl": "string", "p_url": "string", "s_time": "bigint"}
@@ -28,7 +31,8 @@ def get_cells(spark: SparkSession, data_dir: str, family: str = "info", t_from:
 def scan_cells(spark: SparkSession, data_dir: str, start: str = "1772928000000", stop: str = "1773014400000",
                limit: int = 1000, family: str = "info") -> DataFrame:
     """Current cells of a family in the first n row keys of a key range."""
-    return ops.scan_cells(apply_cell_mutations(spark, data_dir), start, stop, limit, family)
+    in_range = apply_cell_mutations(spark, data_dir).where(F.col("row_key").between(start, stop) & (F.col("family") == family))
+    return ops.scan_cells(files.materialize(in_range, scratch_path(spark, "cells")), start, stop, limit, family)
 
 
 def filter_cells(spark: SparkSession, data_dir: str, value: str = "e_l",

@@ -152,9 +152,11 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
     return sample_exact_op(p, n, seed, "passage_id")
 
 
-def distribute_sort(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def distribute_sort(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Passages hash-partitioned by monitor into ``partitions`` and time-sorted within each;
-    the ``partition`` column shows where each row landed."""
+    the ``partition`` column shows where each row landed. The default number is the session's
+    number of shuffle partitions."""
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     p = _passages(spark, data_dir)
     p = p.withColumn("_t", ops.passage_time(p))
     laid_out = distribute_sort_op(p, ["monitor_id"], ["_t", "passage_id"], partitions)
