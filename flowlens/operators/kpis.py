@@ -46,7 +46,7 @@ def grouped_totals(df: DataFrame, sets: Sequence[Sequence[str]], aggs: Sequence[
     labelled = [c for c in cols if c != DAY]
     out = df.groupingSets([list(s) for s in sets], *cols).agg(*aggs, *[F.grouping(c).alias(f"_g_{c}") for c in labelled])
     for c in labelled:
-        out = out.where((F.col(f"_g_{c}") == 1) | ~F.col(c).eqNullSafe(ALL))
+        out = out.where((F.col(f"_g_{c}") == 1) | ~F.col(c).cast("string").eqNullSafe(ALL))
         out = out.withColumn(c, F.when(F.col(f"_g_{c}") == 1, F.lit(ALL)).otherwise(F.col(c)))
     return out.drop(*[f"_g_{c}" for c in labelled])
 
