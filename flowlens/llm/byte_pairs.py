@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 SLICE_CHARS = 1 << 20
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,21 +46,18 @@ class BytePairs:
         self.longest = max(map(len, tokens), default=0)
         self.bytes_of = {i: token for token, i in tokens.items()} | {i: text.encode() for text, i in special.items()}
         self.ranks = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(merges)}
-        parts = {tokens[a + b]: (tokens[a], tokens[b], rank) for rank, (a, b) in enumerate(merges)}
-        self.left_edge = {i: self._edge(i, parts, 0) for i in tokens.values()}
-        self.right_edge = {i: self._edge(i, parts, 1) for i in tokens.values()}
+        self.parts = {tokens[a + b]: (tokens[a], tokens[b], rank) for rank, (a, b) in enumerate(merges)}
         self.adjacent: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.word = regex.compile(WORD_PATTERN)
 
-    @staticmethod
-    def _edge(token: int, parts: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, float]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stand at one end of ``token`` while it is merged, each with the rank of the merge that ends it."""
         edge, until = [(token, math.inf)], math.inf
-        while token in parts:
-            until = parts[token][2]
-            token = parts[token][side]
+        while token in self.parts:
+            until = self.parts[token][2]
+            token = self.parts[token][side]
             edge.append((token, until))
         return edge
 
@@ -72,7 +69,7 @@ class BytePairs:
         """
         found = self.adjacent[left, right] = not any(
             (rank := self.ranks.get((a, b))) is not None and rank < until_a and rank <= until_b
-            for a, until_a in self.right_edge[left] for b, until_b in self.left_edge[right])
+            for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0))
         return found
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
@@ -114,9 +111,10 @@ class BytePairs:
         self.known.update(self.encode_words(new.difference(self.special)))
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in pieces]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; unknown ids give nothing, broken characters the replacement character."""
-        return b"".join(self.bytes_of.get(i, b"") for i in ids.tolist()).decode("utf-8", "replace")
+
+def decode(bytes_of: dict[int, bytes], ids: np.ndarray) -> str:
+    """The text of token ids; unknown ids give nothing, broken characters the replacement character."""
+    return b"".join(bytes_of.get(i, b"") for i in ids.tolist()).decode("utf-8", "replace")
 
 
 def load_byte_pairs(path: str) -> BytePairs:
@@ -158,9 +156,9 @@ def encode_texts(documents: DataFrame, vocabulary: BytePairs, column: str = "tok
 
 def decode_ids(documents: DataFrame, vocabulary: BytePairs, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
     """Add ``column``, the text that the token ids in column ``ids`` stand for; null ids give null."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.bytes_of)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(own.values.to_numpy()) if own.is_valid else None for own in lists], pa.string())
+    def texts(lists: pa.Array) -> pa.Array:
+        return pa.array([decode(shared.value, own.values.to_numpy()) if own.is_valid else None for own in lists], pa.string())
 
-    return documents.withColumn(column, F.arrow_udf(decode, "string").asNondeterministic()(ids))
+    return documents.withColumn(column, F.arrow_udf(texts, "string").asNondeterministic()(ids))
