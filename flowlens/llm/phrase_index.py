@@ -76,11 +76,12 @@ def _rarest(index: PhraseIndex, window: int) -> DataFrame:
 def phrase_matches(index: PhraseIndex, window: int = 10) -> DataFrame:
     """Document words inside an exact occurrence of ``window`` consecutive passage words.
 
-    A passage with fewer words must occur whole. Gives ``document``, ``pos`` and ``item``; a
-    word is listed once for each passage that covers it there.
+    A passage with fewer words must occur whole. A document that opens inside a passage is
+    aligned with a negative start. Gives ``document``, ``pos`` and ``item``; a word is listed
+    once for each passage that covers it there.
     """
     places = _rarest(index, window)
-    starts = (index.postings.join(places, "term_id").where("pos >= ipos")
+    starts = (index.postings.join(places, "term_id")
               .groupBy("document", "item", "n", (F.col("pos") - F.col("ipos")).alias("start"))
               .agg(F.count_distinct("ipos").alias("agreeing")).where("agreeing >= least(n, 2)"))
     starts = stored(starts.select("document", "item", "start"), "alignments")
