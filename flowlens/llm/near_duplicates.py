@@ -6,7 +6,8 @@ other in an order share the longest common prefix there, so how deep a compariso
 adapts to how crowded that region is, and no group is ever listed pair by pair. Candidate
 pairs are confirmed on the full shingle sets. A first pass over each set's likeliest
 neighbours joins nearly all of every group; a second one looks much further along every order,
-but only for the likeliest partners in other components.
+but only for the likeliest partners in other components. What then still shares a prefix with
+another component is compared with all of it, so no candidate stays unchecked.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ PREFIX = 4
 DEPTH = 12
 NEAR, FAR = 2, 64
 OPEN = 2
+BLOCK = 512
 
 _random = np.random.default_rng(4)
 _FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -146,6 +148,57 @@ def candidate_pairs(sets: DataFrame, reach: int, least: float = 0.0) -> DataFram
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _across(least: float):
+    """Finds all pairs between components along rows sorted by ``cell``, from a share of ``least`` equal hashes on.
+
+    A pair is given only in the first order in which it shares a prefix, and for two blocks
+    only in the cell where they meet.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([*carried, batch])
+            cell, tree, block, mixed = (rows[name].to_numpy(zero_copy_only=False) for name in ("cell", "tree", "block", "mixed"))
+            component, marks = _rows(rows["component"], np.uint64), _rows(rows["signature"], np.uint16)
+            at, step = np.arange(rows.num_rows - batch.num_rows, rows.num_rows), 0
+            while len(at):
+                step += 1
+                at = at[at >= step]
+                at = at[cell[at] == cell[at - step]]
+                found = at[((block[at] != block[at - step]) == mixed[at]) & (component[at] != component[at - step]).any(axis=1)]
+                equal = marks[found] == marks[found - step]
+                first = equal.reshape(-1, HASHES // PREFIX, PREFIX).all(axis=2).argmax(axis=1)
+                found = found[(equal.mean(axis=1) >= least) & (first == tree[found])]
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([rows["set_id"].take(pa.array(x)) for x in (found, found - step)], ["a", "b"])
+            carried = [rows.slice(int(np.searchsorted(cell, cell[-1])))]
+
+    return pairs
+
+
+def crossing_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of ``set_id`` that share a prefix in any order and belong to different components.
+
+    ``sets`` has ``set_id``, ``signature`` and ``component``. Only prefixes that several
+    components share are looked at. Their sets are dealt into blocks, and every two blocks
+    meet in a cell of their own, so a crowded prefix is spread over many tasks.
+    """
+    trees = F.explode(F.sequence(F.lit(0), F.lit(HASHES // PREFIX - 1))).alias("tree")
+    places = (sets.select("set_id", "component", "signature", trees)
+              .select("set_id", "component", "tree", F.expr(f"xxhash64(tree, substring(signature, tree * {2 * PREFIX} + 1, {2 * PREFIX}))").alias("prefix")))
+    shared = (places.groupBy("prefix").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+              .where("least < most").select("prefix", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    dealt = (places.drop("component").join(shared, "prefix").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("set_id", "tree", "block", (F.col("block") != F.col("other")).alias("mixed"),
+                     F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+    return (dealt.join(sets.select("set_id", "signature", "component"), "set_id").repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_across(least), "a binary, b binary")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share of equal MinHash values, an estimate of the similarity."""
     return pa.array((_rows(a, np.uint16) == _rows(b, np.uint16)).mean(axis=1) if len(a) else [], pa.float64())
@@ -203,11 +256,13 @@ def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int
 
     least = percent / 100 - 0.15
     links = stored(_confirmed(_likeliest(pairs.where(F.col("likeness") >= least)), whole, percent), "confirmed")
-    groups = connected_components(links)
-    crowd = (marks.join(members, "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "signature", F.coalesce("component", "set_id").alias("component")))
-    crossing = stored(candidate_pairs(crowd, FAR, least), "crossing")
-    components = connected_components(links.unionAll(_confirmed(crossing, whole, percent)))
+    for further in (lambda crowd: candidate_pairs(crowd, FAR, least), lambda crowd: crossing_pairs(crowd, least)):
+        groups = connected_components(links)
+        crowd = stored(marks.join(members, "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
+                       .select("set_id", "signature", F.coalesce("component", "set_id").alias("component")), "crowd")
+        crossing = stored(further(crowd), "crossing")
+        links = stored(links.unionAll(_confirmed(crossing, whole, percent)), "confirmed")
+    components = connected_components(links)
 
     placed = sets.select("set_id", "doc_id").join(components, F.col("set_id") == F.col("node"), "left")
     grouped = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
