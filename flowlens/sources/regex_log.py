@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How a field is delimited: by double quotes, with \" for a quote inside it, or by spaces alone.
-QUOTED = r'"((?:[^"\\]|\\.)*)"'
+# Possessive runs never go back, so a field may be of any length; a repeated group of
+# alternatives would need stack space for every character.
+QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 BARE = r"([^\s\"]+)"
 
 ACCESS_LOG_FIELDS = {

@@ -119,6 +119,13 @@ def test_a_log_line_is_split_only_as_a_whole(spark):
     assert all(set(r) == {None} for r in rows[1:])
 
 
+def test_long_log_fields_are_read(spark):
+    agents = ["x" * 100_000, '\\"' * 50_000]
+    start = " ".join(['"a"'] * 6 + ["-", '"b"'])
+    rows = parse_regex_log(spark.createDataFrame([(f'{start} "{x}" "c" "d"',) for x in agents] + [(f'{start} "{agents[0]}',)], "value string")).collect()
+    assert [r["http_user_agent"] for r in rows] == [*agents, None]
+
+
 def test_a_task_with_unreadable_settings_fails(spark):
     data_dir = folder()
     save(spark, data_dir, "task_params", [(1, "busiest monitors", "{broken")], "task_id long, task_name string, task_param string")
