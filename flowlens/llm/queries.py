@@ -12,6 +12,7 @@ from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.nearest_vectors import nearest_vectors
+from flowlens.llm.periodic_runs import periodic_runs, strongest_run
 from flowlens.llm.phrase_index import benchmark_overlap
 from flowlens.llm.piece_counts import count_pieces, load_pieces
 from flowlens.llm.seating_model import fit_seating_model, score_texts
@@ -108,3 +109,16 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     pieces = load_pieces(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return count_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of 24 words or more that say the same at least three times in a row, for each of ``documents``.
+
+    Gives their number, the one repeated most often (exponent: length over period), and digests
+    of all of them and of the text in which each is cut to its first period.
+    """
+    found = documents.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found", strongest_run(F.col("found.runs")).alias("best"))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"))

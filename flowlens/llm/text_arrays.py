@@ -100,9 +100,23 @@ def words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(texts, starts, ends), first
 
 
+class RunHashes:
+    """64-bit hashes of runs ``values[start:end]`` of one sequence of word hashes, each in constant time."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        up, self._down = _power_table(len(values))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:len(values)], out=self._sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+
+    def of_length(self, size: int) -> np.ndarray:
+        """The hash of the run of ``size`` words from every position on that has so many."""
+        count = max(0, len(self._sums) - size)
+        return mix((self._sums[size:] - self._sums[:count]) * self._down[:count] + np.uint64(size))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run ``values[start:end]`` of word hashes, in time independent of its length."""
-    up, down = _power_table(len(values))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return RunHashes(values).between(starts, ends)
