@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
+from flowlens.llm.dataset_manifest import folded_root, row_digest, row_proofs
 from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
@@ -122,3 +123,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
                         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+
+
+def audited_documents(documents: DataFrame) -> DataFrame:
+    """Check a copy of every document's text (column ``copy``) against a manifest of the documents themselves.
+
+    Gives the document's digest, the roots of its source and of the whole table, a digest of
+    its proof, the root that the copy leads to, and whether that is the true one.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    held = F.struct("doc_id", row_digest(*fields, "copy").alias("held"))
+    proofs = row_proofs(documents, "source", "doc_id", row_digest(*fields, "text"), held).withColumn("folded_root", folded_root("row.held", "proof"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))

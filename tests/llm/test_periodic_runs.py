@@ -15,10 +15,9 @@ def all_runs(words, least=1):
     ids = {w: i for i, w in enumerate(words)}
     line = np.array([ids[w] for w in words], np.int64)
     for period in range(1, len(words) // 3 + 1):
-        breaks = np.flatnonzero(line[period:] != line[:-period]).tolist()
-        for before, after in zip([-1, *breaks], [*breaks, len(words) - period], strict=True):
-            if after + period - before - 1 >= max(least, 3 * period):
-                found.setdefault((before + 1, after + period), period)
+        seams = np.flatnonzero(np.concatenate([[True], line[period:] != line[:-period], [True]])) - 1
+        for i in np.flatnonzero(np.diff(seams) - 1 + period >= max(least, 3 * period)):
+            found.setdefault((int(seams[i]) + 1, int(seams[i + 1]) + period), period)
     return [(a, b, p) for (a, b), p in sorted(found.items())]
 
 
