@@ -17,6 +17,7 @@ from flowlens.llm.periodic_runs import periodic_runs, strongest_run
 from flowlens.llm.phrase_index import benchmark_overlap
 from flowlens.llm.piece_counts import count_pieces, load_pieces
 from flowlens.llm.seating_model import fit_seating_model, score_texts
+from flowlens.llm.tree_search import largest_products
 from flowlens.llm.url_rules import judge_addresses
 from flowlens.sources.tables import read_table
 
@@ -76,6 +77,17 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors)
 
 
+def strongest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 20 largest inner products of every 20th embedding with all others, in steps of 1/64 for each component.
+
+    Embeddings that are null or hold null or non-finite components take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", steps.alias("vector"))
+    return largest_products(vectors.where("vec_id % 20 = 0"), vectors)
+
+
 #: Hosts and path starts to allow or block.
 ADDRESS_RULES = """
     select * from values
