@@ -49,20 +49,6 @@ def sample_exact(df: DataFrame, n: int, seed: int, *key: str) -> DataFrame:
     return ranked.orderBy("_draw", *cols).limit(n).drop("_draw")
 
 
-def sample_with_replacement(df: DataFrame, n: int, seed: int, order_col: str) -> DataFrame:
-    """Exactly n rows drawn uniformly with replacement (a row may repeat).
-
-    Rows get positions 1..N from a distributed row index; n seeded draws (a bounded,
-    broadcast table) pick positions and are joined back.
-    """
-    indexed = with_row_index(df, order_col, "_pos")
-    total = indexed.count()
-    if total == 0:
-        return df.limit(0)
-    draws = df.sparkSession.range(n).select((F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(total)) + 1).alias("_pos"))
-    return F.broadcast(draws).join(indexed, "_pos").drop("_pos")
-
-
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group under ``order`` (``row_number``: ties are cut by the order).
 

@@ -9,6 +9,7 @@ from flowlens.operators import traffic as ops
 from flowlens.operators.relational import distribute_sort as distribute_sort_op
 from flowlens.operators.relational import sample_exact as sample_exact_op
 from flowlens.operators.relational import sample_fraction as sample_fraction_op
+from flowlens.operators.resampling import sample_with_replacement as resample
 from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
@@ -152,6 +153,15 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
     return sample_exact_op(p, n, seed, "passage_id")
 
 
+def sample_with_replacement(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Passages drawn with replacement, by default as many as there are.
+
+    Figures computed from samples with different seeds vary as much as the figures themselves
+    are uncertain, which gives their error bars.
+    """
+    return resample(_passages(spark, data_dir).select("passage_id", "monitor_id", "car"), n, seed)
+
+
 def distribute_sort(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Passages hash-partitioned by monitor into ``partitions`` and time-sorted within each;
     the ``partition`` column shows where each row landed. The default number is the session's

@@ -63,10 +63,7 @@ def test_small_relational_helpers(spark):
     assert sorted(r["values"] for r in rel.group_values(df, F.col("n") % 2, "v").collect()) == [["a", "c"], ["b", "z"]]
 
 
-def test_sample_with_replacement_and_sql(spark):
+def test_sql_over_a_named_frame(spark):
     df = spark.range(0, 50).withColumnRenamed("id", "k")
-    draws = rel.sample_with_replacement(df, 200, 9, "k").collect()
-    assert len(draws) == 200 and len({r.k for r in draws}) < 200 and all(0 <= r.k < 50 for r in draws)
-    assert sorted(draws) == sorted(rel.sample_with_replacement(df.repartition(4), 200, 9, "k").collect())
     out = catalog.sql_query(spark, "SELECT count(*) AS n FROM nums WHERE k < 10", {"nums": df}).collect()[0]
     assert out.n == 10
