@@ -22,6 +22,7 @@ from flowlens.operators import passages as pl
 from flowlens.session import scratch_path
 from flowlens.sources.files import read_if_exists
 from flowlens.sources.tables import table_path
+from flowlens.streaming.congestion import keyed_state_store, live_windows, start_late_drops
 
 FEED_SCHEMA = "feed_offset bigint, partition int, arrival_time timestamp, value string"
 FEED_FILES = "passage_feed*.parquet"
@@ -139,11 +140,19 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def run_congestion(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
-    """Start the sliding-window congestion report (every 5 s by default)."""
-    result = congestion(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), watermark=watermark)
-    return start_update_stream(result, out_dir, checkpoint, trigger or {"processingTime": "5 seconds"},
-                               "append" if watermark else "update")
+                   max_files_per_trigger: int | None = None, watermark: str | None = None, delay: int | None = None) -> StreamingQuery:
+    """Start the sliding-window congestion report (every 5 s by default).
+
+    Each batch writes the windows it changes. ``delay`` drops messages that arrive more than
+    so many seconds late, each judged by its own arrival. ``watermark`` follows the latest
+    event time instead and writes only finished windows.
+    """
+    feed = feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    trigger = trigger or {"processingTime": "5 seconds"}
+    if watermark:
+        return start_update_stream(congestion(feed, watermark=watermark), out_dir, checkpoint, trigger, "append")
+    with keyed_state_store(spark):
+        return start_update_stream(live_windows(feed, delay), out_dir, checkpoint, trigger)
 
 
 CONGESTION_COLUMNS = ("window_start", "window_end", "monitor_id", "passages", "speed_sum", "avg_speed")
@@ -158,6 +167,26 @@ def stream_congestion(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _final(spark, out, ("window_start", "monitor_id"), CONGESTION_COLUMNS, congestion)
 
 
+LATE_COLUMNS = "feed_offset bigint, monitor_id string, event_time timestamp, arrival_time timestamp, late_seconds bigint"
+
+
+def congestion_late_drops(spark: SparkSession, data_dir: str, delay: int = 600, out_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Drain the feed through the congestion stream with a ``delay`` in seconds and return the messages it drops as late.
+
+    Below ``out_dir``, ``windows`` gets the congestion windows of all other messages
+    (``latest_rows`` gives their final state) and ``late`` the dropped ones. Both resume from ``checkpoint``.
+    """
+    base = scratch_path(spark, "late_drops")
+    out, ck = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    once = {"availableNow": True}
+    running = [run_congestion(spark, data_dir, f"{out}/windows", f"{ck}/windows", once, delay=delay),
+               start_late_drops(feed_stream(spark, data_dir), f"{out}/late", f"{ck}/late", delay, once)]
+    for query in running:
+        _drain(query)
+    return spark.read.schema(LATE_COLUMNS).parquet(f"{out}/late")
+
+
 def stream_monitor_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Drain the feed through the tumbling flow stream and return the final windows."""
     base = scratch_path(spark, "flow")
@@ -176,6 +205,8 @@ def _final(spark, out, keys, columns, transform) -> DataFrame:
 
 
 TABLE_COLUMNS = ("feed_offset", "arrival_time") + pl.PASSAGE_COLUMNS
+TABLE_SCHEMA = ("feed_offset bigint, arrival_time timestamp, date string, monitor_id string, camera_id string, car string, "
+                "action_time string, speed int, road_id string, area_id string")
 
 
 def run_table_load(spark: SparkSession, source_dir: str, table: str, rejects: str, checkpoint: str,
@@ -201,7 +232,7 @@ def stream_passages_to_table(spark: SparkSession, data_dir: str, table: str | No
     table = table or f"{base}/passages"
     for q in run_table_load(spark, data_dir, table, rejects or f"{base}/rejects", checkpoint or f"{base}/checkpoint", {"availableNow": True}):
         _drain(q)
-    return spark.read.parquet(table).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
 
 
 def run_watchlist(spark: SparkSession, source_dir: str, watchlist_path: str, out_dir: str, checkpoint: str,
