@@ -6,7 +6,9 @@ A *packed* field holds ``key=value`` pairs joined with ``|`` (for example
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR_SEPARATOR = "|"
@@ -56,6 +58,18 @@ def packed_map(packed: Column) -> Column:
     return F.map_from_entries(last)
 
 
+def unpack_rows(df: DataFrame, packed: str, keys: Sequence[str], name: str = "name", value: str = "value") -> DataFrame:
+    """One row per ``keys`` and name in a packed field, with its text.
+
+    Unlike ``packed_map`` this is strict: a piece counts only with exactly one ``=`` and text
+    after it, and its name may be empty. Of repeated names the last one wins. ``keys``
+    identify the rows of ``df``.
+    """
+    pieces = df.select(*keys, F.posexplode(F.split(packed, r"\|", -1)).alias("_place", "_piece")).where(F.col("_piece").rlike(r"(?s)\A[^=]*=[^=]+\z"))
+    found = pieces.select(*keys, F.substring_index("_piece", KEY_VALUE_SEPARATOR, 1).alias(name), "_place", F.substring_index("_piece", KEY_VALUE_SEPARATOR, -1).alias("_text"))
+    return found.groupBy(*keys, name).agg(F.max_by("_text", "_place").alias(value))
+
+
 def packed_set(packed: Column, key: str, value: Column | str) -> Column:
     """Replace the value of every pair with ``key``; a missing key is not added."""
     v = F.lit(value) if isinstance(value, str) else value

@@ -7,7 +7,7 @@ Shared grains, always per ``event_date``:
   (its version, 'unknown', plus the total 'all').
 
 Totals come from grouping sets in one aggregation (Spark's ``Expand``) and are labelled with
-``grouping()``; events that themselves carry the label 'all' count only in the total. Distinct counts over a
+``grouping()``; events that themselves carry the label 'all' in a totalled column count only in the total. Distinct counts over a
 total count each visitor once.
 """
 
@@ -41,9 +41,12 @@ def with_dimensions(events: DataFrame) -> DataFrame:
 
 
 def grouped_totals(df: DataFrame, sets: Sequence[Sequence[str]], aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate over grouping ``sets``; a column absent from a set is labelled 'all'."""
+    """Aggregate over grouping ``sets``; a column absent from a set is labelled 'all'.
+
+    Only such columns have a total, so in all others 'all' is a value like any other.
+    """
     cols = list(dict.fromkeys(c for s in sets for c in s))
-    labelled = [c for c in cols if c != DAY]
+    labelled = [c for c in cols if any(c not in s for s in sets)]
     out = df.groupingSets([list(s) for s in sets], *cols).agg(*aggs, *[F.grouping(c).alias(f"_g_{c}") for c in labelled])
     for c in labelled:
         out = out.where((F.col(f"_g_{c}") == 1) | ~F.col(c).cast("string").eqNullSafe(ALL))

@@ -164,21 +164,38 @@ def secondary_sort(df: DataFrame, key: str, value: str, sep: str, descending: bo
     return counts.groupBy(key).agg(text.alias("values"))
 
 
-def value_histogram(df: DataFrame, keys: Sequence[str], value: str, out: str = "histogram", count_col: str = "count") -> DataFrame:
-    """Per keys: ``value=count`` pairs sorted by value and joined with ``|``; also the total.
+def _collected_counts(counts: DataFrame, keys: Sequence[str], out: str, count_col: str) -> DataFrame:
+    """One row per keys from rows (keys, v, n)."""
+    return counts.groupBy(*keys).agg(F.sum("n").alias(count_col), F.sort_array(F.collect_list(F.struct("v", "n"))).alias(out))
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, out: str = "counts", count_col: str = "count") -> DataFrame:
+    """Per keys: how often each ``value`` occurs, as an array of (v, n) sorted by value; also the total.
 
     Counting per (keys, value) first keeps each group's list as long as its distinct
-    values, not its rows.
+    values, not its rows. ``merge_value_counts`` adds up such results of separate inputs.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*keys).agg(
-        F.sum("_n").alias(count_col),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))),
-                        lambda s: F.concat(s["v"].cast("string"), F.lit("="), s["n"].cast("string"))),
-            "|",
-        ).alias(out),
-    )
+    counts = df.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return _collected_counts(counts, keys, out, count_col)
+
+
+def merge_value_counts(parts: DataFrame, keys: Sequence[str], out: str = "counts", count_col: str = "count") -> DataFrame:
+    """Add up the ``value_counts`` in column ``out`` of all rows with the same ``keys``, in any order or grouping.
+
+    The result is what ``value_counts`` gives for all inputs together, so it can be merged on.
+    """
+    single = parts.select(*keys, F.inline(out))
+    return _collected_counts(single.groupBy(*keys, "v").agg(F.sum("n").alias("n")), keys, out, count_col)
+
+
+def counts_text(counts: Column | str) -> Column:
+    """Value counts as text: ``value=count`` pairs joined with ``|``."""
+    return F.array_join(F.transform(counts, lambda s: F.concat(s["v"].cast("string"), F.lit("="), s["n"].cast("string"))), "|")
+
+
+def value_histogram(df: DataFrame, keys: Sequence[str], value: str, out: str = "histogram", count_col: str = "count") -> DataFrame:
+    """``value_counts`` as text; also the total."""
+    return value_counts(df, keys, value, out, count_col).withColumn(out, counts_text(out))
 
 
 def salted_count(df: DataFrame, keys: Sequence[str], salts: int = 10, salt_source: Sequence[str] | None = None,

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from flowlens.functions.numbers import band, ratio_half_up
 from flowlens.functions.time import clock_timestamp, slot_label, utc_clock, utc_date
 from flowlens.operators.relational import (
+    counts_text,
+    merge_value_counts,
     salted_count,
     top_k,
     top_n_per_group,
     uniform_hash,
+    value_counts,
     value_histogram,
 )
 
@@ -238,6 +241,20 @@ def area_road_flow(enriched: DataFrame) -> DataFrame:
         "area_name", "road_id", F.col("car_count").cast("long"), "monitor_infos")
 
 
+DAY_FLOW_SCHEMA = "area_name string, road_id string, car_count bigint, monitors array<struct<v: string, n: bigint>>, date string"
+
+
+def daily_road_flow(enriched: DataFrame) -> DataFrame:
+    """``area_road_flow`` of every logged date, with the monitors' counts as an array that can be added up."""
+    return value_counts(enriched, ["date", "area_name", "road_id"], "monitor_id", "monitors", "car_count").select("area_name", "road_id", "car_count", "monitors", "date")
+
+
+def summed_road_flow(days: DataFrame, keys: Sequence[str] = ("area_name", "road_id")) -> DataFrame:
+    """``area_road_flow`` of any collection of single days, one result for each of ``keys``."""
+    total = merge_value_counts(days, keys, "monitors", "car_count")
+    return total.select(*keys, "car_count", counts_text("monitors").alias("monitor_infos"))
+
+
 FLOW_LEVELS = ("A LEVEL", "B LEVEL", "C LEVEL")
 FLOW_DEFAULT = "D LEVEL"
 

@@ -104,7 +104,8 @@ def with_query_pairs(df: DataFrame, query: str = "query", out: str = "pairs") ->
         k.alias("key"),
         F.element_at(F.col("_pieces"), F.size("_keys") - F.array_position(F.col("_rkeys"), k).cast("int") + 1)["value"].alias("value"),
     ))
-    return staged.withColumn(out, last).drop("_pieces", "_keys", "_rkeys")
+    repeats = F.size(F.array_distinct("_keys")) < F.size("_keys")
+    return staged.withColumn(out, F.when(repeats, last).otherwise(F.col("_pieces"))).drop("_pieces", "_keys", "_rkeys")
 
 
 def decode_query_params(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import kpis
 from flowlens.operators import reports as ops
+from flowlens.operators import visitors
 from flowlens.plans import traffic, weblog
 from flowlens.session import scratch_path
 from flowlens.sources import files
@@ -70,17 +71,21 @@ def _with_ids(df: DataFrame, dims: DataFrame, mapping: dict[str, list[str]]) ->
 
 
 def _store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[str, list[str]], keys, measures,
-                  run_date: str) -> DataFrame:
+                  run_date: str, all_measures=None) -> DataFrame:
     """Upsert ``report`` into the stored table, which holds the surrogate ids beside the
-    natural keys they stand for; returns the stored rows by natural key."""
+    natural keys they stand for; returns the stored rows by natural key.
+
+    ``all_measures`` are the table's, if the report has only some of them.
+    """
+    all_measures = all_measures or measures
     report = report.withColumn(DATE_GRAIN_COLUMN, F.lit("day"))
     dims = resolve_ids(_natural_keys(report, dim_map), f"{warehouse}/dimensions")
     id_cols = [f"{d}_dimension_id" for d in dim_map]
     schema = ", ".join([f"{c} bigint" for c in id_cols] + [f"{c} {report.schema[c].dataType.simpleString()}" for c in keys]
-                       + [f"{m} bigint" for m in measures] + ["created date"])
+                       + [f"{m} bigint" for m in all_measures] + ["created date"])
     updates = _with_ids(report, dims, dim_map).select(*id_cols, *keys, *measures)
     stored = upsert_into(updates, f"{warehouse}/{table}", [*id_cols, *keys], measures, run_date, schema)
-    return stored.select(*keys, *measures, "created")
+    return stored.select(*keys, *all_measures, "created")
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +142,48 @@ def upsert_into(updates: DataFrame, base: str, keys, columns, run_date: str, sch
     return files.read_current(spark, base, schema)
 
 
+def load_visitor_days(events: DataFrame, warehouse: str) -> None:
+    """Number the new visitors of ``events`` in table ``visitor_numbers`` and store each day's visitors in ``visitor_days``.
+
+    A day loaded again replaces only its own visitors; a visitor keeps the first number.
+    """
+    spark, numbers = events.sparkSession, f"{warehouse}/visitor_numbers"
+
+    def known() -> DataFrame:
+        table = files.read_if_exists(spark, numbers, visitors.NUMBERS_SCHEMA)
+        return spark.createDataFrame([], visitors.NUMBERS_SCHEMA) if table is None else table
+
+    visitors.new_numbers(events, known()).write.mode("append").parquet(numbers)
+    files.write_partitioned(visitors.visitor_days(events, known()), f"{warehouse}/visitor_days", ["event_date"])
+
+
+def period_active_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct visitors of every week, month, quarter and year, counted from the stored visitors of single days."""
+    base = _warehouse(spark, warehouse)
+    load_visitor_days(files.materialize(weblog.visits_by_day(spark, data_dir), scratch_path(spark, "visits")), base)
+    return visitors.period_active_users(spark.read.schema(visitors.DAYS_SCHEMA).parquet(f"{base}/visitor_days"))
+
+
+STATS_INBOUND_KEYS = ("event_date", "platform", "source_id")
+STATS_INBOUND_MEASURES = ("active_users", "sessions", "bounce_sessions")
+
+
+def load_inbound(report: DataFrame, warehouse: str, run_date: str | None = None) -> DataFrame:
+    """Upsert the referrer measures that ``report`` has into ``stats_inbound``, leaving the others; returns the table."""
+    measures = [m for m in STATS_INBOUND_MEASURES if m in report.columns]
+    stored = _store_report(report, warehouse, "stats_inbound", {"date": REPORT_DATE, "platform": ["platform"]}, STATS_INBOUND_KEYS, measures,
+                           _run_date(run_date), STATS_INBOUND_MEASURES)
+    return stored.fillna(0, list(STATS_INBOUND_MEASURES))
+
+
+def stats_inbound_report(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Visitors, sessions and bounces per day, platform and referrer source in ``stats_inbound``."""
+    base = _warehouse(spark, warehouse)
+    events, sources = stored_events(spark, data_dir), read_table(spark, data_dir, "inbound_sources")
+    load_inbound(kpis.inbound_stats(events, sources, weblog.OWN_HOSTS), base, run_date)
+    return load_inbound(kpis.inbound_bounces(events, sources, weblog.OWN_HOSTS), base, run_date)
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows at year, quarter, month, week and day grain for the days with events."""
     return ops.date_dimension(weblog.events(spark, data_dir).select("event_date"))
@@ -199,3 +246,18 @@ def export_delimited(spark: SparkSession, data_dir: str, target: str | None = No
     rows = traffic.area_top_roads(spark, data_dir).select("area_name", "rank", "road_id", "car_count", "monitor_infos", "flow_level")
     files.write_delimited(rows, path, "\t")
     return spark.read.text(path)
+
+
+# ---- Reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+PERIOD_ACTIVE_USERS_SQL = f"""WITH e AS (SELECT event_date, platform, u_ud FROM ({weblog.EVENTS_SQL})),
+g AS (SELECT event_date, platform, u_ud FROM e WHERE platform != 'all' UNION SELECT event_date, 'all', u_ud FROM e),
+p AS (SELECT *, unnest([{{'type': 'week', 'calendar': event_date - CAST(dayofweek(event_date) AS INT)}},
+  {{'type': 'month', 'calendar': CAST(date_trunc('month', event_date) AS DATE)}}, {{'type': 'season', 'calendar': CAST(date_trunc('quarter', event_date) AS DATE)}},
+  {{'type': 'year', 'calendar': CAST(date_trunc('year', event_date) AS DATE)}}], recursive := true) FROM g)
+SELECT type, calendar, platform, count(DISTINCT u_ud) AS active_users, count(DISTINCT (event_date, u_ud)) FILTER (WHERE u_ud IS NOT NULL) AS user_days
+FROM p GROUP BY type, calendar, platform"""
+
+STATS_INBOUND_REPORT_SQL = f"""SELECT event_date, platform, source_id, coalesce(active_users, 0) AS active_users, coalesce(sessions, 0) AS sessions,
+  coalesce(bounce_sessions, 0) AS bounce_sessions, DATE '2026-03-16' AS created
+FROM ({weblog.INBOUND_STATS_SQL}) FULL JOIN ({weblog.INBOUND_BOUNCES_SQL}) USING (event_date, platform, source_id)"""

@@ -120,6 +120,30 @@ def monitor_health_report(spark: SparkSession, data_dir: str, task_id: int = 1,
                          "strays", "is_normal")
 
 
+def load_road_flow_days(spark: SparkSession, data_dir: str, warehouse: str) -> None:
+    """Store the area-road flow of every logged date in table ``road_flow_days``; a date loaded again replaces only its own."""
+    enriched = ops.enrich_area(read_table(spark, data_dir, "passages"), read_table(spark, data_dir, "areas"))
+    files.write_partitioned(ops.daily_road_flow(enriched), f"{warehouse}/road_flow_days", ["date"])
+
+
+def road_flow_of_tasks(settings: DataFrame, days: DataFrame) -> DataFrame:
+    """Area-road flow over each task's date range, both ends included, from stored single days.
+
+    Tasks without two dates in order get no rows.
+    """
+    dates = days.select("date").distinct()
+    wanted = settings.join(F.broadcast(dates), F.col("date").between(F.col("start_date").cast("string"), F.col("end_date").cast("string")))
+    return ops.summed_road_flow(days.join(wanted.select("task_id", "date"), "date"), ["task_id", "area_name", "road_id"])
+
+
+def task_road_flow(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Area-road flow for every task's own date range, added up from single-day reports that are stored first."""
+    base = _warehouse(spark, warehouse)
+    load_road_flow_days(spark, data_dir, base)
+    days = files.read_if_exists(spark, f"{base}/road_flow_days", ops.DAY_FLOW_SCHEMA)
+    return road_flow_of_tasks(resolve_task_params(spark, data_dir), days)
+
+
 def load_passage_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None, load: str = "feed") -> DataFrame:
     """Load the feed's text lines into the typed passage table, keeping rejected lines apart
     with a reason; returns the accepted rows.
@@ -132,7 +156,7 @@ def load_passage_lines(spark: SparkSession, data_dir: str, warehouse: str | None
     classified = files.materialize(pl.classify_lines(lines), scratch_path(spark, "passage_lines"))
     accepted = classified.where(F.col("reason").isNull()).select(*pl.PASSAGE_COLUMNS)
     rejected = classified.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
-    accepted.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{base}/passages/load={load}")
+    accepted.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{base}/passages/load={load}")
     rejected.write.mode("overwrite").parquet(f"{base}/passage_rejects/load={load}")
     return accepted
 
@@ -166,3 +190,9 @@ RESOLVE_TASK_PARAMS_SQL = f"""SELECT task_id, task_name, {_date_sql('startDate')
   {_first_sql('roadFlow')} AS road_flow, {_whole_sql('cars')} AS cars, {_whole_sql('areas')} AS areas,
   {_whole_sql('monitorIdsA')} AS monitor_ids_a, {_whole_sql('monitorIdsB')} AS monitor_ids_b
 FROM task_params"""
+
+TASK_ROAD_FLOW_SQL = f"""WITH t AS (SELECT task_id, start_date, end_date FROM ({RESOLVE_TASK_PARAMS_SQL})),
+m AS (SELECT task_id, area_name, road_id, monitor_id, count(*) AS n FROM passages JOIN areas USING (area_id)
+  JOIN t ON date BETWEEN CAST(start_date AS VARCHAR) AND CAST(end_date AS VARCHAR) GROUP BY ALL)
+SELECT task_id, area_name, road_id, CAST(sum(n) AS BIGINT) AS car_count, string_agg(monitor_id || '=' || n, '|' ORDER BY monitor_id) AS monitor_infos
+FROM m GROUP BY task_id, area_name, road_id"""

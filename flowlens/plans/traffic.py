@@ -10,6 +10,7 @@ from flowlens.operators.relational import distribute_sort as distribute_sort_op
 from flowlens.operators.relational import sample_exact as sample_exact_op
 from flowlens.operators.relational import sample_fraction as sample_fraction_op
 from flowlens.operators.resampling import sample_with_replacement as resample
+from flowlens.functions.text import unpack_rows
 from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
@@ -110,6 +111,12 @@ def area_road_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.area_road_flow(enrich_area(spark, data_dir))
 
 
+def unpack_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed monitor counts of the area-road report as one row per monitor."""
+    rows = unpack_rows(area_road_flow(spark, data_dir), "monitor_infos", ["area_name", "road_id"], "monitor_id", "passages")
+    return rows.withColumn("passages", F.when(F.col("passages").rlike(r"\A[+-]?[0-9]+\z"), F.col("passages").try_cast("bigint")))
+
+
 def area_top_roads(spark: SparkSession, data_dir: str, n: int = 3, levels=(170, 160, 150)) -> DataFrame:
     """The busiest roads of each area, graded by flow level."""
     return ops.area_top_roads(area_road_flow(spark, data_dir), n, levels)
@@ -196,7 +203,7 @@ def clean_passages(spark: SparkSession, data_dir: str, warehouse: str | None = N
     base = warehouse or scratch_path(spark, "warehouse")
     passages = read_table(spark, data_dir, "passages")
     cleaned = ops.clean_passages(passages)
-    cleaned.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/clean_passages")
+    cleaned.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{base}/clean_passages")
     rejected = passages.where(ops.passage_time(passages).isNull()).withColumn("reason", F.lit("bad_time"))
     rejected.write.mode("overwrite").parquet(f"{base}/rejected_passages")
     return spark.read.schema(cleaned.schema).parquet(f"{base}/clean_passages").select(cleaned.columns)
@@ -276,6 +283,11 @@ m AS (SELECT area_name, road_id, monitor_id, count(*) AS n FROM e GROUP BY area_
 SELECT area_name, road_id, CAST(sum(n) AS BIGINT) AS car_count, string_agg(monitor_id || '=' || n, '|' ORDER BY monitor_id) AS monitor_infos
 FROM m GROUP BY area_name, road_id"""
 
+UNPACK_FIELDS_SQL = f"""WITH f AS (SELECT area_name, road_id, unnest(string_split(monitor_infos, '|')) AS piece,
+  unnest(range(len(string_split(monitor_infos, '|')))) AS place FROM ({AREA_ROAD_FLOW_SQL}))
+SELECT area_name, road_id, split_part(piece, '=', 1) AS monitor_id, TRY_CAST(arg_max(split_part(piece, '=', 2), place) AS BIGINT) AS passages
+FROM f WHERE regexp_full_match(piece, '[^=]*=[^=]+') GROUP BY ALL"""
+
 AREA_TOP_ROADS_SQL = f"""WITH f AS ({AREA_ROAD_FLOW_SQL})
 SELECT area_name, CAST(row_number() OVER (PARTITION BY area_name ORDER BY car_count DESC, TRY_CAST(road_id AS BIGINT), road_id) AS INT) AS rank,
   road_id, car_count, monitor_infos,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.ip import number_to_ip
+from flowlens.functions.time import millis_to_date
 from flowlens.operators import kpis
 from flowlens.operators import weblog as etl
 from flowlens.session import scratch_path
@@ -35,6 +36,11 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.ingest_events(_lines(spark, data_dir), None)
 
 
+def visits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, platform and visitor of every event."""
+    return _clean(spark, data_dir).select(millis_to_date(F.col("s_time")).alias("event_date"), "pl", "u_ud")
+
+
 def _shared(frame: DataFrame) -> DataFrame:
     """``frame`` written once, for reports that read their events twice."""
     return files.materialize(frame, scratch_path(frame.sparkSession, "events"))

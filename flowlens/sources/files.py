@@ -49,8 +49,11 @@ def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    Small partitions become one file each and large ones are split over several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

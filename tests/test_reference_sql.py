@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import cells, tables, tasks, traffic, weblog
+from flowlens.plans import cells, reports, tables, tasks, traffic, weblog
 
 from .oracle import assert_same
 
@@ -72,6 +72,10 @@ CASES = {
     "view_depth_sessions": (weblog.view_depth_sessions, weblog.VIEW_DEPTH_SESSIONS_SQL),
     "order_flow": (weblog.order_flow, weblog.ORDER_FLOW_SQL),
     "resolve_task_params": (tasks.resolve_task_params, tasks.RESOLVE_TASK_PARAMS_SQL),
+    "unpack_fields": (traffic.unpack_fields, traffic.UNPACK_FIELDS_SQL),
+    "task_road_flow": (tasks.task_road_flow, tasks.TASK_ROAD_FLOW_SQL),
+    "period_active_users": (reports.period_active_users, reports.PERIOD_ACTIVE_USERS_SQL),
+    "stats_inbound_report": (lambda s, d: reports.stats_inbound_report(s, d, "2026-03-16"), reports.STATS_INBOUND_REPORT_SQL),
     "custom_event_counts": (weblog.custom_event_counts, weblog.CUSTOM_EVENT_COUNTS_SQL),
 }
 
