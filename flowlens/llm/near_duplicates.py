@@ -5,9 +5,10 @@ several sorted orders of its signature, each starting at another hash. Sets next
 other in an order share the longest common prefix there, so how deep a comparison goes
 adapts to how crowded that region is, and no group is ever listed pair by pair. Candidate
 pairs are confirmed on the full shingle sets. A first pass over each set's likeliest
-neighbours joins nearly all of every group; a second one looks much further along every order,
-but only for the likeliest partners in other components. What then still shares a prefix with
-another component is compared with all of it, so no candidate stays unchecked.
+neighbours joins nearly all of every group. Where a prefix is so crowded that several
+components still share it, the sets meet in blocks: there the whole signatures rule out most
+partners, all others are compared in full at once, and only links that join components leave
+the block. So no candidate stays unchecked, and the links stay in proportion to the sets.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from flowlens.llm.text_arrays import Texts, run_hashes, slices, words
 HASHES = 128
 PREFIX = 4
 DEPTH = 12
-NEAR, FAR = 2, 64
-OPEN = 2
-BLOCK = 512
+NEAR = 2
+BLOCK = 1024
+COLUMNS = 4096
 
 _random = np.random.default_rng(4)
 _FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -86,75 +87,58 @@ def _rows(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _close_pairs(rows: pa.RecordBatch, old: int, reach: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(rows: pa.RecordBatch, old: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of pairs at most ``reach`` places apart in one order that share its first ``PREFIX`` hashes.
 
-    The later row of a pair is none of the first ``old``. Rows with a component are paired
-    only across components, from a share of ``least`` equal hashes on, and each only with the
-    ``OPEN`` likeliest rows before it.
+    The later row of a pair is none of the first ``old``.
     """
     prefix = np.ascontiguousarray(_rows(rows["label"], np.uint8)[:, :2 * PREFIX]).view(np.uint64).ravel()
     tree = rows["tree"].to_numpy()
-    later, earlier, likeness = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    compared = "component" in rows.schema.names
-    if compared:
-        component, marks = np.array(rows["component"].to_pylist(), object), _rows(rows["signature"], np.uint16)
+    later, earlier = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, min(reach, rows.num_rows - 1) + 1):
         at = np.arange(max(step, old), rows.num_rows)
         at = at[(prefix[at] == prefix[at - step]) & (tree[at] == tree[at - step])]
-        if compared and len(at):
-            at = at[component[at] != component[at - step]]
-            share = (marks[at] == marks[at - step]).mean(axis=1)
-            at, share = at[share >= least], share[share >= least]
-            likeness.append(share)
         later.append(at)
         earlier.append(at - step)
-    later, earlier = np.concatenate(later), np.concatenate(earlier)
-    if compared:
-        order = np.lexsort((-np.concatenate(likeness), later))
-        later, earlier = later[order], earlier[order]
-        rank = np.arange(len(later)) - np.searchsorted(later, later)
-        later, earlier = later[rank < OPEN], earlier[rank < OPEN]
-    return earlier, later
+    return np.concatenate(earlier), np.concatenate(later)
 
 
-def _neighbours(reach: int, least: float):
+def _neighbours(reach: int):
     """Finds ``_close_pairs`` along sorted rows that arrive batch by batch."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried: list[pa.RecordBatch] = []
         for batch in batches:
             rows = pa.concat_batches([*carried, batch])
-            found = _close_pairs(rows, rows.num_rows - batch.num_rows, reach, least)
+            found = _close_pairs(rows, rows.num_rows - batch.num_rows, reach)
             carried = [rows.slice(max(0, rows.num_rows - reach))]
             yield pa.RecordBatch.from_arrays([rows["set_id"].take(pa.array(x)) for x in found], ["a", "b"])
 
     return pairs
 
 
-def candidate_pairs(sets: DataFrame, reach: int, least: float = 0.0) -> DataFrame:
+def candidate_pairs(sets: DataFrame, reach: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of ``set_id`` that stand near each other in any sorted order of their signatures.
 
-    ``sets`` has ``set_id`` and ``signature``, and ``component`` if only pairs between
-    components count. Sets of similarity 0.75 share a prefix in about ten of the 32 orders,
-    so an edge between two partitions of one order costs nothing that the others don't have.
+    ``sets`` has ``set_id`` and ``signature``. Sets of similarity 0.75 share a prefix in about
+    ten of the 32 orders, so an edge between two partitions of one order costs nothing that
+    the others don't have.
     """
     ring = F.concat("signature", F.substring("signature", 1, 2 * DEPTH))
     trees = F.explode(F.sequence(F.lit(0), F.lit(HASHES // PREFIX - 1))).alias("tree")
-    more = ["signature", "component"] if "component" in sets.columns else []
-    orders = (sets.select("set_id", *more, ring.alias("ring"), trees)
-              .select("tree", F.expr(f"substring(ring, tree * {2 * PREFIX} + 1, {2 * DEPTH})").alias("label"), "set_id", *more))
+    orders = (sets.select("set_id", ring.alias("ring"), trees)
+              .select("tree", F.expr(f"substring(ring, tree * {2 * PREFIX} + 1, {2 * DEPTH})").alias("label"), "set_id"))
     return (orders.repartitionByRange("tree", "label", "set_id").sortWithinPartitions("tree", "label", "set_id")
-            .mapInArrow(_neighbours(reach, least), "a binary, b binary")
+            .mapInArrow(_neighbours(reach), "a binary, b binary")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _across(least: float):
-    """Finds all pairs between components along rows sorted by ``cell``, from a share of ``least`` equal hashes on.
+    """Finds the sets that may be linked to another component, along rows sorted by ``cell``.
 
-    A pair is given only in the first order in which it shares a prefix, and for two blocks
-    only in the cell where they meet.
+    That takes a share of ``least`` equal hashes with one of its sets. A pair counts only in the
+    first order in which it shares a prefix, and for two blocks only in the cell where they meet.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
@@ -162,7 +146,7 @@ def _across(least: float):
             rows = pa.concat_batches([*carried, batch])
             cell, tree, block, mixed = (rows[name].to_numpy(zero_copy_only=False) for name in ("cell", "tree", "block", "mixed"))
             component, marks = _rows(rows["component"], np.uint64), _rows(rows["signature"], np.uint16)
-            at, step = np.arange(rows.num_rows - batch.num_rows, rows.num_rows), 0
+            at, step, met = np.arange(rows.num_rows - batch.num_rows, rows.num_rows), 0, np.zeros(rows.num_rows, bool)
             while len(at):
                 step += 1
                 at = at[at >= step]
@@ -171,19 +155,63 @@ def _across(least: float):
                 equal = marks[found] == marks[found - step]
                 first = equal.reshape(-1, HASHES // PREFIX, PREFIX).all(axis=2).argmax(axis=1)
                 found = found[(equal.mean(axis=1) >= least) & (first == tree[found])]
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([rows["set_id"].take(pa.array(x)) for x in (found, found - step)], ["a", "b"])
+                met[found] = met[found - step] = True
+            yield pa.RecordBatch.from_arrays([rows[name].filter(pa.array(met)) for name in ("cell", "set_id", "component")], ["cell", "set_id", "component"])
             carried = [rows.slice(int(np.searchsorted(cell, cell[-1])))]
 
-    return pairs
-
-
-def crossing_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a`` < ``b`` of ``set_id`` that share a prefix in any order and belong to different components.
-
-    ``sets`` has ``set_id``, ``signature`` and ``component``. Only prefixes that several
-    components share are looked at. Their sets are dealt into blocks, and every two blocks
-    meet in a cell of their own, so a crowded prefix is spread over many tasks.
+    return involved
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two sets of a block."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shingles, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # a shingle that only one set has is in no intersection
+    several = counts > 1
+    places = np.cumsum(several) - 1
+    owner, column = owner[several[column]], places[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _joining_links(percent: int):
+    """Compares the sets of one cell in full and gives just enough links to join their components where they belong together."""
+    def links(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["whole"]]
+        sizes, both = np.array([len(x) for x in sets]), common_shingles(sets).astype(np.int64)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        component = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
+        open_, found = np.ones(len(sets), bool), []
+        for start in range(len(sets)):
+            reached = np.flatnonzero((component == component[start]) & open_).tolist()
+            open_[reached] = False
+            for at in reached:
+                new = np.flatnonzero(linked[at] & open_)
+                for other in new[np.unique(component[new], return_index=True)[1]].tolist():
+                    found.append((at, other))
+                    own = np.flatnonzero(component == component[other])
+                    open_[own] = False
+                    reached += own.tolist()
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": rows["set_id"].take(pa.array(a)), "b": rows["set_id"].take(pa.array(b))})
+
+    return links
+
+
+def crossing_links(sets: DataFrame, whole: DataFrame, least: float, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of all sets that share a prefix in any order.
+
+    ``sets`` has ``set_id``, ``signature`` and ``component``, ``whole`` the full sets. Only
+    prefixes that several components share are looked at. Their sets are dealt into blocks,
+    and every two blocks meet in a cell of their own, so a crowded prefix is spread over many
+    tasks.
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(HASHES // PREFIX - 1))).alias("tree")
     places = (sets.select("set_id", "component", "signature", trees)
@@ -194,9 +222,9 @@ def crossing_pairs(sets: DataFrame, least: float) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("set_id", "tree", "block", (F.col("block") != F.col("other")).alias("mixed"),
                      F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    return (dealt.join(sets.select("set_id", "signature", "component"), "set_id").repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(_across(least), "a binary, b binary")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    involved = (dealt.join(sets.select("set_id", "signature", "component"), "set_id").repartition("cell").sortWithinPartitions("cell")
+                .mapInArrow(_across(least), "cell long, set_id binary, component binary").distinct())
+    return stored(involved, "involved").join(whole, "set_id").groupBy("cell").applyInArrow(_joining_links(percent), "a binary, b binary")
 
 
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -256,13 +284,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int
 
     least = percent / 100 - 0.15
     links = stored(_confirmed(_likeliest(pairs.where(F.col("likeness") >= least)), whole, percent), "confirmed")
-    for further in (lambda crowd: candidate_pairs(crowd, FAR, least), lambda crowd: crossing_pairs(crowd, least)):
-        groups = connected_components(links)
-        crowd = stored(marks.join(members, "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
-                       .select("set_id", "signature", F.coalesce("component", "set_id").alias("component")), "crowd")
-        crossing = stored(further(crowd), "crossing")
-        links = stored(links.unionAll(_confirmed(crossing, whole, percent)), "confirmed")
-    components = connected_components(links)
+    groups = connected_components(links)
+    crowd = stored(marks.join(members, "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
+                   .select("set_id", "signature", F.coalesce("component", "set_id").alias("component")), "crowd")
+    crossing = stored(crossing_links(crowd, whole, least, percent), "crossing")
+    components = connected_components(links.unionAll(crossing))
 
     placed = sets.select("set_id", "doc_id").join(components, F.col("set_id") == F.col("node"), "left")
     grouped = placed.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
