@@ -3,15 +3,15 @@
 A text's encoding is fixed by one token per prefix: the last token of that prefix's own
 encoding. The distinct words of a batch, sorted, are the paths of a trie in depth-first
 order, so each word keeps the states of the prefix it shares with the word before it and
-only adds states for the rest. Reading the states backwards from a word's end gives its
-tokens.
+only adds states for the rest. An automaton over the vocabulary lists the tokens that end at
+a byte, longest first. Reading the states backwards from a word's end gives its tokens.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How texts are split before merging: contractions, letters, digits and other signs with an optional space, white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The most frequent kinds come first where the order doesn't matter.
+WORD_PATTERN = r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 21
 KEPT_WORDS = 250_000
+KEPT_PAIRS = 250_000
+PREFIX_BYTES = 32
 
 
 def byte_letters() -> dict[str, int]:
@@ -38,62 +41,106 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class TokenAutomaton:
+    """Finds the vocabulary's tokens that end at each byte, by a trie with links to the longest suffix that is in it too."""
+
+    def __init__(self, tokens: dict[bytes, int]):
+        self.step: dict[int, int] = {}
+        self.suffix, self.ends = [0], [()]
+        origins = [(0, 0, 0)]
+        for token, i in tokens.items():
+            state = 0
+            for depth, byte in enumerate(token):
+                key = state << 8 | byte
+                if key not in self.step:
+                    self.step[key] = len(origins)
+                    origins.append((depth, state, byte))
+                    self.suffix.append(0)
+                    self.ends.append(())
+                state = self.step[key]
+            self.ends[state] = ((i, len(token)),)
+        for state in sorted(range(1, len(origins)), key=origins.__getitem__):
+            depth, parent, byte = origins[state]
+            self.suffix[state] = self.after(self.suffix[parent], byte) if depth else 0
+            self.ends[state] += self.ends[self.suffix[state]]
+
+    def after(self, state: int, byte: int) -> int:
+        """The state of the longest known suffix once another byte follows."""
+        step = self.step
+        while (found := step.get(state << 8 | byte)) is None and state:
+            state = self.suffix[state]
+        return found or 0
+
+
 class BytePairs:
     """A vocabulary with its merges, and the encodings of recently seen words."""
 
     def __init__(self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int]):
         self.tokens, self.special = tokens, special
-        self.longest = max(map(len, tokens), default=0)
+        self.automaton = TokenAutomaton(tokens)
         self.bytes_of = {i: token for token, i in tokens.items()} | {i: text.encode() for text, i in special.items()}
+        self.lengths = {i: len(token) for token, i in tokens.items()}
         self.ranks = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(merges)}
         self.parts = {tokens[a + b]: (tokens[a], tokens[b], rank) for rank, (a, b) in enumerate(merges)}
         self.adjacent: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.word = regex.compile(WORD_PATTERN)
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
-        """The tokens that stand at one end of ``token`` while it is merged, each with the rank of the merge that ends it."""
-        edge, until = [(token, math.inf)], math.inf
-        while token in self.parts:
-            until = self.parts[token][2]
-            token = self.parts[token][side]
-            edge.append((token, until))
-        return edge
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens together gives just these two tokens again.
 
         Merges run in order of rank, so two neighbours on the inner edges join only if their
         merge comes before either is taken up by its own side.
         """
-        found = self.adjacent[left, right] = not any(
-            (rank := self.ranks.get((a, b))) is not None and rank < until_a and rank <= until_b
-            for a, until_a in self._edge(left, 1) for b, until_b in self._edge(right, 0))
-        return found
-
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Each distinct word with its tokens."""
-        path, states, token_of, adjacent, longest = b"", [-1], self.tokens.get, self.adjacent, self.longest
-        for data, word in sorted((word.encode("utf-8", "replace"), word) for word in words):
-            shared = len(os.path.commonprefix((path, data)))
-            del states[shared + 1:]
+        ranks, parts = self.ranks, self.parts
+        a, until_a = left, math.inf
+        while True:
+            b, until_b = right, math.inf
+            while True:
+                rank = ranks.get((a, b))
+                if rank is not None and rank < until_a and rank <= until_b:
+                    self.adjacent[left, right] = False
+                    return False
+                if b not in parts:
+                    break
+                b, _, until_b = parts[b]
+            if a not in parts:
+                self.adjacent[left, right] = True
+                return True
+            _, a, until_a = parts[a]
+
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each distinct word with its tokens as 32-bit integers."""
+        pairs = sorted((word.encode("utf-8", "replace"), word) for word in words)
+        starts = np.array([data[:PREFIX_BYTES] for data, _ in pairs], f"S{PREFIX_BYTES}").view(np.uint8).reshape(-1, PREFIX_BYTES)
+        differ = starts[1:] != starts[:-1]
+        alike = np.where(differ.any(axis=1), differ.argmax(axis=1), PREFIX_BYTES).tolist()
+        states, places, adjacent = [-1], [0], self.adjacent
+        step, suffix, ends, lengths = self.automaton.step, self.automaton.suffix, self.automaton.ends, self.lengths
+        for (data, word), shared in zip(pairs, [0, *alike], strict=bool(pairs)):
+            shared = min(shared, len(data), len(states) - 1)
+            del states[shared + 1:], places[shared + 1:]
+            place = places[shared]
             for end in range(shared + 1, len(data) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = token_of(data[start:end])
-                    if token is None:
-                        continue
-                    if not start:
+                byte = data[end - 1]
+                while (found := step.get(place << 8 | byte)) is None and place:
+                    place = suffix[place]
+                place = found or 0
+                places.append(place)
+                for token, length in ends[place]:
+                    if length == end:
                         break
-                    pair = states[start], token
+                    pair = states[end - length], token
                     if adjacent[pair] if pair in adjacent else self._stay_apart(*pair):
                         break
                 states.append(token)
-            path, tokens, end = data, [], len(data)
+            tokens, end = [], len(data)
             while end:
                 tokens.append(states[end])
-                end -= len(self.bytes_of[states[end]])
-            yield word, tuple(reversed(tokens))
+                end -= lengths[states[end]]
+            tokens.reverse()
+            yield word, array("i", tokens).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text. Strings of special tokens become those tokens."""
@@ -105,11 +152,12 @@ class BytePairs:
             pieces.append(own)
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
+        if len(self.adjacent) > KEPT_PAIRS:
             self.adjacent.clear()
         new = set(chain.from_iterable(pieces)).difference(self.known)
-        self.known.update((text, (i,)) for text, i in self.special.items())
+        self.known.update((text, array("i", [i]).tobytes()) for text, i in self.special.items())
         self.known.update(self.encode_words(new.difference(self.special)))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in pieces]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in pieces]
 
 
 def decode(bytes_of: dict[int, bytes], ids: np.ndarray) -> str:
