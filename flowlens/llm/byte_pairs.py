@@ -160,9 +160,10 @@ class BytePairs:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in pieces]
 
 
-def decode(bytes_of: dict[int, bytes], ids: np.ndarray) -> str:
+def decode(token_bytes: list[bytes], ids: np.ndarray) -> str:
     """The text of token ids; unknown ids give nothing, broken characters the replacement character."""
-    return b"".join(bytes_of.get(i, b"") for i in ids.tolist()).decode("utf-8", "replace")
+    known = ids[(ids >= 0) & (ids < len(token_bytes))]
+    return b"".join(map(token_bytes.__getitem__, known.tolist())).decode("utf-8", "replace")
 
 
 def load_byte_pairs(path: str) -> BytePairs:
@@ -204,7 +205,8 @@ def encode_texts(documents: DataFrame, vocabulary: BytePairs, column: str = "tok
 
 def decode_ids(documents: DataFrame, vocabulary: BytePairs, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
     """Add ``column``, the text that the token ids in column ``ids`` stand for; null ids give null."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.bytes_of)
+    table = [vocabulary.bytes_of.get(i, b"") for i in range(max(vocabulary.bytes_of, default=-1) + 1)]
+    shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def texts(lists: pa.Array) -> pa.Array:
         return pa.array([decode(shared.value, own.values.to_numpy()) if own.is_valid else None for own in lists], pa.string())

@@ -257,7 +257,7 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, and ``text_key``, a hash of its text.
 
     Two documents are linked when their sets of ``shingle_words``-word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest id reachable over
@@ -295,6 +295,6 @@ def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select("set_id", "component_id")
     return (sketches.join(labels, "set_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
+            .select("doc_id", F.col("text_key").alias("key"), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), F.col("key").alias("text_key")).drop("key"))

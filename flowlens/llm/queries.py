@@ -47,7 +47,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents (similarity 0.75 over five-word shingles) and the one to keep of each."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
