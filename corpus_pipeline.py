@@ -30,9 +30,15 @@ def _new_column(documents: DataFrame, name: str) -> str:
 
 
 def known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which one language is more likely than all others together; texts without letters go."""
+    """Keep documents in which one language is more likely than all others together; texts without letters go.
+
+    The languages are learnt from the documents that have a label. A table without any keeps all of its documents.
+    """
     column = _new_column(documents, "language")
-    judged = identify_language(documents, train_language_model(documents), column)
+    model = train_language_model(documents)
+    if not model.languages:
+        return documents
+    judged = identify_language(documents, model, column)
     return judged.where((F.col(column).lang != UNDETERMINED) & (F.col(column).score > 0.5)).drop(column)
 
 
@@ -47,9 +53,17 @@ def unrepeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    surplus = near_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(surplus, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates, once if it is loaded repeatedly.
+
+    A document is its id and its text: if another text has the same id, each is judged by
+    itself. Documents without an id go if a near copy has one, and else stay.
+    """
+    judged = stored(near_duplicates(documents).groupBy(F.struct("doc_id", "text_key").alias("judged"))
+                    .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")), "corpus_groups")
+    same = document_key() == F.col("judged")
+    once = documents.join(judged.where("not kept or rows > 1").select("judged"), same, "left_anti")
+    repeated = documents.join(judged.where("kept and rows > 1").select("judged"), same, "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
