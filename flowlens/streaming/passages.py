@@ -205,8 +205,8 @@ def _final(spark, out, keys, columns, transform) -> DataFrame:
 
 
 TABLE_COLUMNS = ("feed_offset", "arrival_time") + pl.PASSAGE_COLUMNS
-TABLE_SCHEMA = ("feed_offset bigint, arrival_time timestamp, date string, monitor_id string, camera_id string, car string, "
-                "action_time string, speed int, road_id string, area_id string")
+TABLE_SCHEMA = ("feed_offset bigint, arrival_time timestamp, date date, monitor_id string, camera_id string, car string, "
+                "action_time timestamp, speed int, road_id string, area_id string")
 
 
 def run_table_load(spark: SparkSession, source_dir: str, table: str, rejects: str, checkpoint: str,

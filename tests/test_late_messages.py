@@ -67,3 +67,10 @@ def test_a_feed_without_accepted_messages_gives_an_empty_table(spark):
     feed = tempfile.mkdtemp(prefix="broken-feed-")
     write_feed(feed, 0, [(1, 0, START, "broken")])
     assert passages.stream_passages_to_table(spark, feed).count() == 0
+
+
+def test_the_typed_table_holds_what_the_feed_says(spark, messages):
+    feed = tempfile.mkdtemp(prefix="typed-feed-")
+    write_feed(feed, 0, messages)
+    rows = {r["feed_offset"]: r for r in passages.stream_passages_to_table(spark, feed).collect()}
+    assert len(rows) == 120 and rows[3]["date"] == dt.date(2026, 3, 2) and (rows[3]["car"], rows[3]["speed"]) == ("car3", 3)
