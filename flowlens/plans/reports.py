@@ -55,11 +55,7 @@ def _natural_keys(df: DataFrame, dims: dict[str, list[str]]) -> DataFrame:
 
 def resolve_ids(keys: DataFrame, base: str) -> DataFrame:
     """Extend the dimension table at ``base`` with ``keys`` and publish it; returns the table."""
-    spark = keys.sparkSession
-    existing = files.read_current(spark, base, DIMENSION_SCHEMA)
-    dims = ops.assign_ids(keys, existing)
-    files.publish(dims, base)
-    return files.read_current(spark, base, DIMENSION_SCHEMA)
+    return files.update(keys.sparkSession, base, DIMENSION_SCHEMA, lambda existing: ops.assign_ids(keys, existing))
 
 
 def _with_ids(df: DataFrame, dims: DataFrame, mapping: dict[str, list[str]]) -> DataFrame:
@@ -135,11 +131,8 @@ def stats_browser_report(spark: SparkSession, data_dir: str, run_date: str | Non
 def upsert_into(updates: DataFrame, base: str, keys, columns, run_date: str, schema: str) -> DataFrame:
     """Merge ``updates`` into the current snapshot at ``base`` (only ``columns`` change), publish
     the merged snapshot as current and return it."""
-    spark = updates.sparkSession
-    target = files.read_current(spark, base, schema)
-    merged = ops.upsert_columns(target, updates, list(keys), list(columns), run_date)
-    files.publish(merged, base)
-    return files.read_current(spark, base, schema)
+    return files.update(updates.sparkSession, base, schema,
+                        lambda target: ops.upsert_columns(target, updates, list(keys), list(columns), run_date))
 
 
 def load_visitor_days(events: DataFrame, warehouse: str) -> None:

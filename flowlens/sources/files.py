@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +96,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 # ---- Versioned snapshots ---------------------------------------------------------------
 # A table that is replaced by merged versions of itself keeps each version in a folder of its
-# own below ``base``. ``<base>/_versions`` lists the finished ones, and the last is current. A
-# merge reads one version and writes the next, and only then adds its line to the list, so
-# readers never see a half-written table and a run that crashed leaves nothing in the way.
+# own below ``base``. ``<base>/_versions`` has one small file for each finished one, and the last
+# is current. A merge reads one version and writes the next, and only then adds that file, so
+# readers never see a half-written table and a run that crashed leaves nothing in the way. The
+# file is named by its number, and only one run can give it that name: of two runs that start
+# from the same version, the later one fails and can be repeated.
 
 VERSIONS_SCHEMA = "version bigint, folder string"
 
@@ -114,24 +117,74 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | No
 
 def current_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
     """Number and folder of the last finished version, or None before the first."""
-    versions = read_if_exists(spark, f"{base}/_versions", VERSIONS_SCHEMA)
+    try:
+        versions = spark.read.schema(VERSIONS_SCHEMA).csv(f"{base}/_versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        versions = None
     last = versions.orderBy(F.desc("version"), F.desc("folder")).first() if versions else None
     return (last["version"], last["folder"]) if last else None
 
 
-def read_current(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:
-    """The current version of the table at ``base``, or an empty frame of ``schema``."""
-    current = current_version(spark, base)
+def _read_version(spark: SparkSession, base: str, current: tuple[int, str] | None, schema: StructType | str) -> DataFrame:
     if current is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{base}/{current[1]}")
 
 
-def publish(df: DataFrame, base: str) -> int:
-    """Write ``df`` as the next version of the table at ``base`` and make it current."""
+def read_current(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:
+    """The current version of the table at ``base``, or an empty frame of ``schema``."""
+    return _read_version(spark, base, current_version(spark, base), schema)
+
+
+class VersionTaken(RuntimeError):
+    """Another run has published the version that this run was about to publish."""
+
+
+def _claim(spark: SparkSession, base: str, version: int, folder: str) -> None:
+    """List ``folder`` as ``version``, unless that version exists.
+
+    A finished file is renamed without leave to replace another, which HDFS does in one step.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    listed = hadoop.Path(f"{base}/_versions/{version:010d}")
+    files = listed.getFileSystem(conf)
+    listed = files.makeQualified(listed)
+    draft = hadoop.Path(listed.getParent(), f".{folder}")
+    out = files.create(draft)
+    out.write(bytearray(f"{version},{folder}\n".encode()))
+    out.close()
+    never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        hadoop.FileContext.getFileContext(listed.toUri(), conf).rename(draft, listed, never_replace)
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise VersionTaken(f"version {version} of {base} was published by another run; repeat this one") from error
+        raise
+
+
+def publish(df: DataFrame, base: str, after: int | None = None) -> int:
+    """Write ``df`` as the next version of the table at ``base`` and make it current.
+
+    ``after`` is the version that ``df`` was made from (0: none), by default the current one.
+    Raises ``VersionTaken`` if it has a successor by now.
+    """
     spark = df.sparkSession
-    version = (current_version(spark, base) or (0, ""))[0] + 1
+    version = ((current_version(spark, base) or (0, ""))[0] if after is None else after) + 1
     folder = f"v{version}-{uuid.uuid4().hex}"
     df.write.parquet(f"{base}/{folder}")
-    spark.createDataFrame([(version, folder)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/_versions")
+    _claim(spark, base, version, folder)
     return version
+
+
+def update(spark: SparkSession, base: str, schema: StructType | str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Publish ``change`` of the current version of the table at ``base`` as the next one and return it.
+
+    No change of another run is lost: if one publishes meanwhile, this raises ``VersionTaken``.
+    """
+    current = current_version(spark, base)
+    publish(change(_read_version(spark, base, current, schema)), base, current[0] if current else 0)
+    return read_current(spark, base, schema)

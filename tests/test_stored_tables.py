@@ -69,6 +69,21 @@ def test_a_crashed_version_blocks_nothing(spark):
     assert files.read_current(spark, base, "id bigint").count() == 5
 
 
+def test_the_later_of_two_runs_fails_and_loses_nothing(spark):
+    base = folder()
+    files.publish(spark.range(3), base)
+
+    def meanwhile(current):
+        files.update(spark, base, "id bigint", lambda now: now.union(spark.range(10, 12)))
+        return current.union(spark.range(20, 22))
+
+    with pytest.raises(files.VersionTaken):
+        files.update(spark, base, "id bigint", meanwhile)
+    assert sorted(r.id for r in files.read_current(spark, base, "id bigint").collect()) == [0, 1, 2, 10, 11]
+    repeated = files.update(spark, base, "id bigint", lambda now: now.union(spark.range(20, 22)))
+    assert repeated.count() == 7 and files.current_version(spark, base)[0] == 3
+
+
 def test_ingesting_a_day_again_leaves_other_days_alone(spark):
     lines = [log_line(9, "en=e_pv&u_ud=a"), log_line(9, "en=e_pv&u_ud=a"), log_line(10, "en=e_pv&u_ud=b"), log_line(10, "en=e_x"), ("junk",)]
     warehouse = folder()
