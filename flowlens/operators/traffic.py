@@ -386,3 +386,24 @@ def link_travel_times(cleaned: DataFrame) -> DataFrame:
     return legs.where("from_monitor != to_monitor").groupBy("from_monitor", "to_monitor").agg(
         F.count("*").alias("trips"), F.count_distinct("car").alias("cars"), F.min("seconds").alias("min_seconds"),
         F.median("seconds").alias("median_seconds"))
+
+
+def area_journeys(cleaned: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Journeys between areas by hour of departure: how many, of how many cars, and their mean minutes.
+
+    A car's journey ends where more than the pause passes before its next passage; those of one
+    passage are left out. Session windows build journeys, and each task shortens its rows to
+    journeys before they are shuffled where ``spark.sql.sessionWindow.merge.sessions.in.local.partition`` is set.
+    """
+    # Passage times are whole seconds: the extra microsecond keeps a pause of exactly this length inside.
+    gap = f"{pause_minutes * 60_000_000 + 1} microseconds"
+    step = F.struct("event_time", "passage_id", "area_id")
+    journeys = cleaned.groupBy("car", F.session_window("event_time", gap)).agg(
+        F.min(step).alias("start"), F.max(step).alias("end"), F.count("*").alias("passages")).where("passages > 1")
+    started = F.unix_seconds("start.event_time")
+    return journeys.select(
+        "car", F.col("start.area_id").alias("from_area"), F.col("end.area_id").alias("to_area"),
+        F.pmod(F.floor(started / 3600), F.lit(24)).cast("int").alias("hour"),
+        ((F.unix_seconds("end.event_time") - started) / 60).alias("minutes"),
+    ).groupBy("from_area", "to_area", "hour").agg(
+        F.count("*").alias("journeys"), F.count_distinct("car").alias("cars"), F.avg("minutes").alias("avg_minutes"))

@@ -66,7 +66,7 @@ def _with_ids(df: DataFrame, dims: DataFrame, mapping: dict[str, list[str]]) ->
     return out
 
 
-def _store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[str, list[str]], keys, measures,
+def store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[str, list[str]], keys, measures,
                   run_date: str, all_measures=None) -> DataFrame:
     """Upsert ``report`` into the stored table, which holds the surrogate ids beside the
     natural keys they stand for; returns the stored rows by natural key.
@@ -97,7 +97,7 @@ def view_depth_rows(events: DataFrame) -> DataFrame:
 def view_depth_report(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None) -> DataFrame:
     """View-depth rows (visitors, KPI 5; sessions, KPI 6) upserted into ``stats_view_depth``."""
     report = view_depth_rows(stored_events(spark, data_dir))
-    return _store_report(report, _warehouse(spark, warehouse), "stats_view_depth",
+    return store_report(report, _warehouse(spark, warehouse), "stats_view_depth",
                          {"date": REPORT_DATE, "platform": ["platform"]}, DEPTH_KEYS, kpis.DEPTH_COLUMNS, _run_date(run_date))
 
 
@@ -116,14 +116,14 @@ def browser_report_rows(events: DataFrame, members: DataFrame) -> DataFrame:
 def stats_user_report(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Six user, member and session KPIs per day and platform in ``stats_user``."""
     report = user_report_rows(stored_events(spark, data_dir), read_table(spark, data_dir, "members"))
-    return _store_report(report, _warehouse(spark, warehouse), "stats_user",
+    return store_report(report, _warehouse(spark, warehouse), "stats_user",
                          {"date": REPORT_DATE, "platform": ["platform"]}, USER_KEYS, USER_MEASURES, _run_date(run_date))
 
 
 def stats_browser_report(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None) -> DataFrame:
     """User, member, session and page-view KPIs per day, platform and browser in ``stats_device_browser``."""
     report = browser_report_rows(stored_events(spark, data_dir), read_table(spark, data_dir, "members"))
-    return _store_report(report, _warehouse(spark, warehouse), "stats_device_browser",
+    return store_report(report, _warehouse(spark, warehouse), "stats_device_browser",
                          {"date": REPORT_DATE, "platform": ["platform"], "browser": ["browser", "browser_version"]},
                          BROWSER_KEYS, BROWSER_MEASURES, _run_date(run_date))
 
@@ -164,7 +164,7 @@ STATS_INBOUND_MEASURES = ("active_users", "sessions", "bounce_sessions")
 def load_inbound(report: DataFrame, warehouse: str, run_date: str | None = None) -> DataFrame:
     """Upsert the referrer measures that ``report`` has into ``stats_inbound``, leaving the others; returns the table."""
     measures = [m for m in STATS_INBOUND_MEASURES if m in report.columns]
-    stored = _store_report(report, warehouse, "stats_inbound", {"date": REPORT_DATE, "platform": ["platform"]}, STATS_INBOUND_KEYS, measures,
+    stored = store_report(report, warehouse, "stats_inbound", {"date": REPORT_DATE, "platform": ["platform"]}, STATS_INBOUND_KEYS, measures,
                            _run_date(run_date), STATS_INBOUND_MEASURES)
     return stored.fillna(0, list(STATS_INBOUND_MEASURES))
 
@@ -210,16 +210,76 @@ def resolve_dimension_ids(spark: SparkSession, data_dir: str, warehouse: str | N
     return resolve_ids(dimension_keys(spark, data_dir), f"{_warehouse(spark, warehouse)}/dimensions")
 
 
+# ``first_seen`` is the day on which a run added the member; NULL for those registered before.
+REGISTER_SCHEMA = "member_id string, created date, last_visit_date date, first_seen date"
+
+
+def stored_register(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """The stored member register, which starts as the ``members`` table."""
+    base = f"{warehouse}/member_info"
+    if files.current_version(spark, base) is None:
+        files.publish(read_table(spark, data_dir, "members").select("member_id", "created", "last_visit_date"), base, after=0)
+    return files.read_current(spark, base, REGISTER_SCHEMA)
+
+
+def advance_register(events: DataFrame, warehouse: str) -> DataFrame:
+    """Add the members of ``events`` to the stored register and move the last visits on; returns the register."""
+    def advanced(known: DataFrame) -> DataFrame:
+        before = known.select("member_id", "first_seen", F.lit(True).alias("_known"))
+        return kpis.member_register_update(events, known).join(before, "member_id", "left").withColumn(
+            "first_seen", F.when(F.col("_known"), F.col("first_seen")).otherwise(F.col("created"))).drop("_known")
+
+    return files.update(events.sparkSession, f"{warehouse}/member_info", REGISTER_SCHEMA, advanced)
+
+
 def member_register(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the advanced member register as the current ``member_info`` table and return it.
 
     A run starts from the register that the last one published; the first starts from the
     ``members`` table.
     """
-    base, schema = f"{_warehouse(spark, warehouse)}/member_info", "member_id string, created date, last_visit_date date"
-    known = files.read_current(spark, base, schema) if files.current_version(spark, base) else None
-    files.publish(weblog.member_register_update(spark, data_dir, known), base)
-    return files.read_current(spark, base, schema)
+    base = _warehouse(spark, warehouse)
+    stored_register(spark, data_dir, base)
+    return advance_register(weblog.member_days(spark, data_dir), base).drop("first_seen")
+
+
+LOCATION_KEYS = ("event_date", "platform", "country", "province", "city")
+LOCATION_MEASURES = ("active_users", "sessions", "bounce_sessions")
+HOURLY_KEYS = ("event_date", "platform", "kpi")
+NIGHTLY_FIGURES = (*USER_MEASURES, "page_views", "external_sessions", "one_page_sessions", "peak_hour_users")
+
+
+def nightly_web_run(spark: SparkSession, data_dir: str, run_date: str | None = None, warehouse: str | None = None, day: str | None = None) -> DataFrame:
+    """The whole nightly run: log lines to stored events, the six report tables and the member register.
+
+    Returns the headline figures of each stored day. With ``day`` only that day is loaded. A run may
+    be repeated: a member counts as new on the day that first showed it, even once the register
+    holds it. Of two runs at once, the later one fails with ``files.VersionTaken`` and can be repeated.
+    """
+    base, run_date = _warehouse(spark, warehouse), _run_date(run_date)
+    events = weblog.ingest_access_log(spark, data_dir, base, day)
+    first_day = F.lit(day or events.agg(F.min("event_date")).first()[0]).cast("date")
+    known = stored_register(spark, data_dir, base).where(F.col("first_seen").isNull() | (F.col("first_seen") < first_day))
+    sources = read_table(spark, data_dir, "inbound_sources")
+    by_platform = {"date": REPORT_DATE, "platform": ["platform"]}
+
+    users = store_report(user_report_rows(events, known), base, "stats_user", by_platform, USER_KEYS, USER_MEASURES, run_date)
+    browsers = store_report(browser_report_rows(events, known), base, "stats_device_browser",
+                            {**by_platform, "browser": ["browser", "browser_version"]}, BROWSER_KEYS, BROWSER_MEASURES, run_date)
+    load_inbound(kpis.inbound_stats(events, sources, weblog.OWN_HOSTS), base, run_date)
+    inbound = load_inbound(kpis.inbound_bounces(events, sources, weblog.OWN_HOSTS), base, run_date)
+    depth = store_report(view_depth_rows(events), base, "stats_view_depth", by_platform, DEPTH_KEYS, kpis.DEPTH_COLUMNS, run_date)
+    store_report(kpis.location_stats(events), base, "stats_device_location",
+                 {**by_platform, "location": ["country", "province", "city"]}, LOCATION_KEYS, LOCATION_MEASURES, run_date)
+    hours = kpis.hourly_active_users(events).unionByName(kpis.hourly_sessions(events)).unionByName(kpis.hourly_session_length(events))
+    hourly = store_report(hours, base, "stats_hourly", {**by_platform, "kpi": ["kpi"]}, HOURLY_KEYS, kpis.HOUR_COLUMNS, run_date)
+    advance_register(events, base)
+
+    views = browsers.where("browser_version = 'all'").groupBy("event_date", "platform").agg(F.sum("pv").alias("page_views"))
+    figures = [users, views, inbound.where(F.col("source_id") == kpis.ALL_SOURCE).withColumnRenamed("sessions", "external_sessions").drop("active_users"),
+               depth.where(F.col("kpi_id") == kpis.KPI_VIEW_DEPTH_SESSIONS).withColumnRenamed("pv1", "one_page_sessions"),
+               hourly.where("kpi = 'hourly_active_user'").withColumn("peak_hour_users", F.greatest(*kpis.HOUR_COLUMNS))]
+    return ops.combine_measures([f.where(F.col("platform") == kpis.ALL) for f in figures], ["event_date"], NIGHTLY_FIGURES)
 
 
 def load_daily_partitions(spark: SparkSession, data_dir: str, day: str = "2026-03-10", warehouse: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from flowlens.operators.relational import sample_fraction as sample_fraction_op
 from flowlens.operators.resampling import sample_with_replacement as resample
 from flowlens.functions.text import unpack_rows
 from flowlens.session import scratch_path
+from flowlens.sources.catalog import column_profile, create_database, load_table
 from flowlens.sources.tables import read_table
 
 SAMPLE_SEED = 20260302
@@ -195,6 +198,24 @@ def link_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.link_travel_times(ops.clean_passages(read_table(spark, data_dir, "passages")))
 
 
+def area_journeys(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Where car journeys begin and end: journeys between areas by hour of departure."""
+    return ops.area_journeys(ops.clean_passages(_passages(spark, data_dir)), pause_minutes)
+
+
+TRAFFIC_TABLES = {"monitor_flow_action": "passages", "monitor_camera_info": "cameras", "area_info": "areas"}
+
+
+def load_traffic_database(spark: SparkSession, data_dir: str, database: str = "traffic") -> DataFrame:
+    """Load passages, cameras and areas into the tables of the traffic database, replacing them, and profile every stored column."""
+    create_database(spark, database)
+    profiles = []
+    for table, source in TRAFFIC_TABLES.items():
+        load_table(read_table(spark, data_dir, source), f"{database}.{table}", "overwrite")
+        profiles.append(column_profile(spark.table(f"{database}.{table}")).select(F.lit(table).alias("table_name"), "*"))
+    return functools.reduce(DataFrame.unionAll, profiles)
+
+
 def clean_passages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every reading once, with repaired clock and speed, stored by day below ``warehouse``.
 
@@ -312,4 +333,13 @@ SELECT passage_id, event_time, strftime(event_time, '%Y%m%d') AS day_key, strfti
   strftime(event_time, '%Y%m%d%H%M') AS minute_key, date = strftime(event_time, '%Y-%m-%d') AS date_matches,
   epoch_ms(event_time) AS epoch_ms FROM p"""
 
+AREA_JOURNEYS_SQL = f"""WITH p AS (SELECT *, {PASSAGE_TIME_SQL} AS t FROM passages),
+c AS (SELECT min(passage_id) AS id, t, car, area_id FROM p WHERE t IS NOT NULL
+  GROUP BY t, monitor_id, camera_id, car, CASE WHEN speed >= 0 THEN speed END, road_id, area_id),
+b AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true)::INT AS begins FROM c WINDOW w AS (PARTITION BY car ORDER BY t, id)),
+j AS (SELECT *, sum(begins) OVER (PARTITION BY car ORDER BY t, id) AS j FROM b),
+g AS (SELECT car, arg_min(area_id, (t, id)) AS from_area, arg_max(area_id, (t, id)) AS to_area, CAST(hour(min(t)) AS INT) AS hour,
+  (epoch(max(t)) - epoch(min(t))) / 60 AS minutes FROM j GROUP BY car, j HAVING count(*) > 1)
+SELECT from_area, to_area, hour, count(*) AS journeys, count(DISTINCT car) AS cars, avg(minutes) AS avg_minutes FROM g GROUP BY ALL"""
+
 UNLISTED_CAR_PASSAGES_SQL = """SELECT passage_id, car, monitor_id FROM passages WHERE car NOT IN (SELECT car FROM watchlist)"""

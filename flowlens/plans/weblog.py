@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.ip import number_to_ip
 from flowlens.functions.time import millis_to_date
 from flowlens.operators import kpis
+from flowlens.operators import visits
 from flowlens.operators import weblog as etl
 from flowlens.session import scratch_path
 from flowlens.sources import files
@@ -218,9 +219,14 @@ def new_members_by_browser(spark, data_dir):
     return kpis.new_members(_shared(_visits(spark, data_dir)), read_table(spark, data_dir, "members"), by_browser=True)
 
 
-def member_register_update(spark, data_dir, known=None):
-    """The member register ``known`` (by default the ``members`` table) after the visits in the log."""
-    return kpis.member_register_update(_visits(spark, data_dir), read_table(spark, data_dir, "members") if known is None else known)
+def member_days(spark, data_dir):
+    """The days on which each member id is seen in the log."""
+    return _clean(spark, data_dir).select(millis_to_date(F.col("s_time")).alias("event_date"), "u_mid").distinct()
+
+
+def member_register_update(spark, data_dir):
+    """The ``members`` table after the visits in the log."""
+    return kpis.member_register_update(member_days(spark, data_dir), read_table(spark, data_dir, "members"))
 
 
 def sessions(spark, data_dir):
@@ -288,6 +294,24 @@ def visitor_retention(spark, data_dir):
     return kpis.visitor_retention(_shared(_visits(spark, data_dir).select("event_date", "u_ud", "en")))
 
 
+def page_report(spark, data_dir):
+    """Daily report per page: views, sessions, visits that begin and end there, and seconds spent."""
+    return visits.page_report(_shared(visits.page_views_of_visits(_clean(spark, data_dir))))
+
+
+def order_attribution(spark, data_dir, own_hosts=OWN_HOSTS):
+    """Daily paid orders and their value per referrer source that last brought the buyer to the shop."""
+    steps = _clean(spark, data_dir).where(F.col("en").isin("e_pv", "e_cs")).select("s_time", "en", "u_ud", "pl", "p_ref", "oid", "cua", "cut")
+    no_agent = F.lit(None).cast("string")
+    return visits.order_attribution(_shared(steps.withColumns({"browser": no_agent, "browser_v": no_agent})),
+                                    read_table(spark, data_dir, "inbound_sources"), own_hosts)
+
+
+def visitor_persons(spark, data_dir):
+    """Visitor ids joined into persons through the member ids they share, to count people instead of browsers."""
+    return visits.visitor_persons(_shared(_clean(spark, data_dir).select("u_ud", "u_mid").distinct()))
+
+
 def rejected_log_lines(spark, data_dir):
     """The collector lines that give no event, each with the stage that rejected it and the reason."""
     rejected = etl.typed_lines(_lines(spark, data_dir)).where("reason is not null")
@@ -524,3 +548,19 @@ CUSTOM_EVENT_COUNTS_SQL = f"""WITH e AS (SELECT *, CASE WHEN ca IS NULL OR trim(
 SELECT event_date, CASE WHEN GROUPING(platform) = 1 THEN 'all' ELSE platform END AS platform, category, action,
   count(*) AS events, CAST(coalesce(sum({int_sql('du')}), 0) AS BIGINT) AS duration
 FROM e GROUP BY GROUPING SETS ((event_date, platform, category, action), (event_date, category, action))"""
+
+PAGE_REPORT_SQL = f"""WITH v AS (SELECT DISTINCT CAST(make_timestamp(s_time * 1000) AS DATE) AS event_date, u_sd, s_time, p_url
+  FROM ({CLEAN_EVENTS_SQL}) WHERE en = 'e_pv' AND u_sd IS NOT NULL AND p_url IS NOT NULL),
+o AS (SELECT *, lag(s_time) OVER w AS before, lead(s_time) OVER w AS after FROM v WINDOW w AS (PARTITION BY event_date, u_sd ORDER BY s_time, p_url))
+SELECT event_date, p_url, count(*) AS views, count(DISTINCT u_sd) AS sessions, count(*) FILTER (WHERE before IS NULL) AS entries,
+  count(*) FILTER (WHERE after IS NULL) AS exits, CAST(sum(coalesce((after - s_time) // 1000, 0)) AS BIGINT) AS seconds FROM o GROUP BY ALL"""
+
+ORDER_ATTRIBUTION_SQL = f"""WITH c AS (SELECT * FROM ({CLEAN_EVENTS_SQL})),
+p AS (SELECT * FROM c WHERE en = 'e_cs' AND oid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY oid ORDER BY s_time, u_ud NULLS LAST, cua NULLS LAST, cut NULLS LAST) = 1),
+v AS (SELECT u_ud, s_time, coalesce(s.source_id, 2) AS source_id FROM (SELECT *, {HOST_SQL.format(url='p_ref')} AS host FROM c WHERE en = 'e_pv')
+  LEFT JOIN ({_SOURCES_SQL}) s USING (host) WHERE host IS NOT NULL AND host NOT IN ('shop.lumora.example')),
+a AS (SELECT p.oid, p.s_time, p.cua, p.cut, v.source_id FROM p LEFT JOIN v ON p.u_ud = v.u_ud AND v.s_time <= p.s_time
+  QUALIFY row_number() OVER (PARTITION BY p.oid ORDER BY v.s_time DESC NULLS LAST, v.source_id) = 1)
+SELECT CAST(make_timestamp(s_time * 1000) AS DATE) AS event_date, CAST(source_id AS INT) AS source_id, cut AS currency, count(*) AS orders,
+  coalesce(sum(CASE WHEN regexp_full_match(cua, '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(cua AS DOUBLE) END), 0) AS amount FROM a GROUP BY ALL"""

@@ -6,7 +6,9 @@ holds the definitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -51,6 +53,35 @@ def catalog_report(spark: SparkSession, database: str | None = None) -> DataFram
     return spark.createDataFrame(rows, "table string, table_type string, is_temporary boolean, columns int").orderBy(F.col("table"))
 
 
+def create_database(spark: SparkSession, name: str) -> None:
+    """Create database ``name`` if it is missing, in a new folder below the warehouse.
+
+    A session without a metastore forgets its tables but leaves their files, which would stop
+    a later session from creating tables in the same place.
+    """
+    if not spark.catalog.databaseExists(name):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}-{uuid.uuid4().hex}.db'")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Type, rows, NULLs and exact number of distinct values of every column.
+
+    Values are counted as (column, value) pairs, so all columns share one shuffle and repeated
+    values are added up before it.
+    """
+    def text(name: str, data_type: str) -> Column:
+        return F.unix_micros(name).cast("string") if data_type == "timestamp" else F.col(name).cast("string")
+
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).alias("data_type"), text(n, t).alias("value")) for n, t in df.dtypes])
+    counts = df.select(F.inline(cells)).groupBy("column_name", "data_type", "value").agg(F.count("*").alias("n"))
+    # A row of its own for each column keeps those of an empty table.
+    columns = df.sparkSession.createDataFrame([(n, t, None, 0) for n, t in df.dtypes], counts.schema)
+    return counts.unionAll(columns).groupBy("column_name", "data_type").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+
+
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
     """A temporary SQL function usable in SQL and ``F.expr`` (evaluated by Spark, no Python)."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")

@@ -76,6 +76,9 @@ CASES = {
     "task_road_flow": (tasks.task_road_flow, tasks.TASK_ROAD_FLOW_SQL),
     "period_active_users": (reports.period_active_users, reports.PERIOD_ACTIVE_USERS_SQL),
     "stats_inbound_report": (lambda s, d: reports.stats_inbound_report(s, d, "2026-03-16"), reports.STATS_INBOUND_REPORT_SQL),
+    "area_journeys": (traffic.area_journeys, traffic.AREA_JOURNEYS_SQL),
+    "page_report": (weblog.page_report, weblog.PAGE_REPORT_SQL),
+    "order_attribution": (weblog.order_attribution, weblog.ORDER_ATTRIBUTION_SQL),
     "custom_event_counts": (weblog.custom_event_counts, weblog.CUSTOM_EVENT_COUNTS_SQL),
 }
 
