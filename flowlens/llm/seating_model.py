@@ -1,17 +1,19 @@
 """A hierarchical Pitman-Yor language model whose seating is sampled on the cluster.
 
-Every word is drawn in a context restaurant, chosen by the last letters of the word before
-it. All context restaurants share one parent: opening a table there draws the word from the
-parent, and the parent draws from the vocabulary with one extra place for unknown words.
-What has to be sampled is how many tables serve each word in each restaurant.
-
-A word's tables depend on other words only through each restaurant's total. So the corpus is
-counted once into one row per word, each Gibbs sweep reseats all words in parallel under the
-totals of the sweep before, and only those totals travel. Random numbers are hashes of word,
-context and sweep, so a task that is run again seats everybody as before.
-
-Frequent words make up most of any text and their number is fixed, so their probabilities are
-broadcast; the rest of each text is joined with the model by word.
+Every word is drawn in the restaurant of the word before it. All restaurants share one parent:
+opening a table in one draws the word from the parent, and the parent draws from the vocabulary
+with one extra place for unknown words. What has to be sampled is how many tables serve each
+word in each restaurant.
+
+The corpus is counted once into one row per pair of neighbouring words. Each Gibbs sweep draws the
+tables of every pair from their distribution given all other tables, as the sweep before left
+them, so all pairs are drawn in parallel. A pair that occurs once has one table and needs no
+draw. The discount is one half because the number of ways to seat n customers at t tables then
+has a closed form, which makes each draw exact. Random numbers are hashes of the pair and the
+sweep, so a task that is run again seats everybody as before.
+
+The most frequent pairs are a fixed number, so their probabilities are broadcast; the other
+pairs of each text are joined with the model.
 """
 
 from __future__ import annotations
@@ -22,68 +24,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.stored import stored
-from flowlens.llm.text_arrays import BLANKS, Texts, mix, slices, span_hashes, spans
+from flowlens.llm.text_arrays import Texts, mix, slices, words
 
-CONTEXTS = 256
-FREQUENT_WORDS = 1 << 15
+FREQUENT_PAIRS = 1 << 19
 SWEEPS, BURN_IN = 4, 1
-DISCOUNT, STRENGTH = 0.8, 10.0
+DISCOUNT, STRENGTH = 0.5, 10.0
 COUNTED_TOKENS = 4 << 20
 TEXT_END = np.uint64(1)
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Tables and customers of every context restaurant, and tables of their parent, after one sweep."""
-
-    tables: np.ndarray
-    customers: np.ndarray
-    parent_tables: float
-    vocabulary: int
-
-    @property
-    def opening(self) -> np.ndarray:
-        """The chance that a new customer opens a table, by context."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
-
-    @property
-    def parent_opening(self) -> float:
-        return (STRENGTH + DISCOUNT * self.parent_tables) / (STRENGTH + self.tables.sum())
-
-    def parent_chance(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with so many customers and tables there."""
-        own = np.maximum(customers - DISCOUNT * tables, 0) / (STRENGTH + self.tables.sum())
-        return own + self.parent_opening / (self.vocabulary + 1)
-
-
 def context_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each text, the context of each, and each text's first token (plus the total)."""
-    starts, ends, first = spans(texts, BLANKS)
-    data = texts.data.astype(np.uint64) | np.uint64(0x20)
-    before = np.where(ends - starts > 1, data[ends - 2] if len(ends) else 0, 0)
-    tail = (data[ends - 1] if len(ends) else np.zeros(0, np.uint64)) << np.uint64(8)
-    kinds = (mix(tail | before.astype(np.uint64)) % np.uint64(CONTEXTS - 1)).astype(np.int16) + np.int16(1)
-    words = np.insert(span_hashes(texts, starts, ends), first[1:], TEXT_END)
-    bounds = first + np.arange(len(first))
-    contexts = np.zeros(len(words), np.int16)
-    places = np.arange(len(starts)) + np.repeat(np.arange(len(texts)), np.diff(first))
-    contexts[places + 1] = kinds
-    return words, contexts, bounds
+    """Word hashes with an end token after each text, the token before each, and each text's first token (plus the total).
+
+    The token before a text's first word is an end.
+    """
+    found, first = words(texts)
+    tokens = np.insert(found, first[1:], TEXT_END)
+    return tokens, np.append(TEXT_END, tokens[:-1]), first + np.arange(len(first))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def counted() -> pa.RecordBatch:
-        words, contexts = (np.concatenate(x) for x in zip(*waiting, strict=True))
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        at = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])))
-        return pa.RecordBatch.from_pydict({"word": words[at].view(np.int64), "context": contexts[at], "n": np.diff(at, append=len(words))})
+        tokens, contexts = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        order = np.lexsort((contexts, tokens))
+        tokens, contexts = tokens[order], contexts[order]
+        at = np.flatnonzero(np.append(True, (tokens[1:] != tokens[:-1]) | (contexts[1:] != contexts[:-1])))
+        return pa.RecordBatch.from_pydict({"context": contexts[at].view(np.int64), "word": tokens[at].view(np.int64), "n": np.diff(at, append=len(tokens))})
 
     for batch in batches:
         for part in slices(batch["text"]):
@@ -95,184 +67,182 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _reseat(customers: np.ndarray, opening: np.ndarray, salt: np.ndarray) -> np.ndarray:
-    """Seat the customers of each dish anew and return its number of tables.
+def draw_tables(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Draw how many tables serve each dish, given its customers and all other tables.
 
-    The first customer opens a table; a later one does so with the weight ``opening`` against
-    the customers already seated less the tables' discounts. Customers come one by one at
-    first and then in groups of an eighth of those seated, so that millions take few steps.
+    ``others`` are the restaurant's tables with other dishes, ``chance`` the parent's probability
+    of the dish. ``uniform`` picks the number from its distribution, which has one peak; values
+    more than twelve standard deviations from it are beyond double precision.
     """
-    tables, seated = np.minimum(customers, 1.0), np.minimum(customers, 1.0)
-    at, step = np.flatnonzero(customers > 1), 0
-    while len(at):
-        group = np.minimum(np.maximum(1, seated[at] // 8), customers[at] - seated[at])
-        chance = opening[at] / (opening[at] + seated[at] - DISCOUNT * tables[at])
-        step += 1
-        tables[at] += np.floor(group * chance + (mix(salt[at] ^ np.uint64(step)) >> np.uint64(11)) / 2.0**53)
-        seated[at] += group
-        at = at[seated[at] < customers[at]]
-    return tables
-
-
-def _sweeps(batch: pa.RecordBatch, totals: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tables per word and context, then customers and tables per word in the parent, after each sweep."""
-    seats = batch["seats"]
-    bounds = seats.offsets.to_numpy() - seats.offsets[0].as_py()
-    context, count = (seats.flatten().field(i).to_numpy() for i in (0, 1))
-    word = np.repeat(np.arange(len(batch)), np.diff(bounds))
-    own = batch["word"].to_numpy().view(np.uint64)
-    salt = mix(own[word] + context.astype(np.uint64))
-    tables = np.ones(len(count))
-    for sweep in range(len(totals) + 1):
-        if sweep:
-            now = totals[sweep - 1]
-            weight = (STRENGTH + DISCOUNT * now.tables)[context] * now.parent_chance(above, shared)[word]
-            tables = _reseat(count.astype(float), weight, mix(salt + np.uint64(sweep)))
-        above = np.add.reduceat(tables, bounds[:-1])
-        weight = np.full(len(own), (STRENGTH + DISCOUNT * totals[sweep - 1].parent_tables) / (totals[0].vocabulary + 1) if sweep else 1.0)
-        shared = _reseat(above, weight, mix(own + np.uint64(sweep)))
-        yield tables, above, shared
-
-
-def _totals(seats: DataFrame, before: list[Totals]) -> Totals:
-    """One sweep over all words; its totals."""
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, CONTEXTS + 1))
-        for batch in batches:
-            if batch.num_rows:
-                *_, (tables, _, shared) = _sweeps(batch, before)
-                context, count = (batch["seats"].flatten().field(i).to_numpy() for i in (0, 1))
-                sums[0, :-1] += np.bincount(context, tables, CONTEXTS)
-                sums[1, :-1] += np.bincount(context, count, CONTEXTS)
-                sums[:, -1] += shared.sum(), batch.num_rows, 0
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(sums[0]), pa.array(sums[1])], ["context", "tables", "customers"])
-
-    rows = (seats.mapInArrow(add_up, "context long, tables double, customers double")
-            .groupBy("context").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers")).collect())
-    sums = np.zeros((CONTEXTS + 1, 2))
-    for context, tables, customers in rows:
-        sums[context] = tables, customers
-    return Totals(sums[:-1, 0], sums[:-1, 1], sums[-1, 0], int(sums[-1, 1]))
+    n, opening = np.maximum(customers, 2.0), STRENGTH + DISCOUNT * others
+
+    def log_ratio(t: np.ndarray, n: np.ndarray, opening: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """How much likelier t + 1 tables are than t."""
+        return np.log(4 * (n - t) / (t * (2 * n - t - 1)) * (opening + DISCOUNT * t) * chance)
+
+    linear, constant = 2 * n * (1 - chance) + 4 * chance * opening - 1, 4 * chance * n * opening
+    peak = np.clip(2 * constant / (linear + np.sqrt(linear**2 - 4 * (1 - 2 * chance) * constant)), 1, n - 0.5)
+    slope = 1 / peak - DISCOUNT / (opening + DISCOUNT * peak) + 1 / (n - peak) - 1 / (2 * n - peak - 1)
+    reach = 12 / np.sqrt(slope) + 12
+    low, high = np.floor(np.maximum(peak - reach, 1)), np.ceil(np.minimum(peak + reach, n))
+    sizes = (high - low).astype(np.int64) + 1
+    first, row = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(n)), sizes)
+    tables = low[row] + np.arange(len(row)) - first[row]
+    steps = np.zeros(len(row))
+    later = np.flatnonzero(tables > low[row])
+    steps[later] = log_ratio(tables[later] - 1, *(x[row[later]] for x in (n, opening, chance)))
+    logs = np.cumsum(steps)
+    weights = np.exp(logs - np.maximum.reduceat(logs, first)[row])
+    sums = np.cumsum(weights)
+    before = sums[first] - weights[first]
+    passed = sums < (before + uniform * np.add.reduceat(weights, first))[row]
+    return np.where(customers > 1, np.minimum(low + np.add.reduceat(passed.astype(np.int64), first), high), customers).astype(np.int64)
+
+
+def _drawn(customers: Column, others: Column, chance: Column, *salt: Column) -> Column:
+    def draw(customers: pa.Array, others: pa.Array, chance: pa.Array, uniform: pa.Array) -> pa.Array:
+        columns = [x.to_numpy(zero_copy_only=False) for x in (customers, others, chance, uniform)]
+        return pa.array(draw_tables(*columns) if len(customers) else [], pa.int64())
+
+    uniform = F.shiftrightunsigned(F.xxhash64(*salt), 11) / F.lit(2.0**53)
+    return F.arrow_udf(draw, "long")(*(x.cast("double") for x in (customers, others, chance, uniform)))
 
 
 @dataclass(frozen=True)
 class SeatingModel:
-    """``seats`` (word, total, seats) as counted, and the totals after each sweep."""
+    """The model under the table counts averaged over the sampled seatings.
+
+    ``pairs`` (context, word, n, own) holds each pair's count and that less its discounts, ``contexts``
+    (context, customers, opening) the restaurants with their chance of asking the parent, and
+    ``seats`` (word, total, chance) the parent; ``unknown`` is its chance of an unknown word.
+    """
 
+    pairs: DataFrame
+    contexts: DataFrame
     seats: DataFrame
-    totals: list[Totals]
+    unknown: float
+    tokens: int
+    vocabulary: int
 
-    @property
-    def sampled(self) -> list[Totals]:
-        return self.totals[BURN_IN:]
 
-    @property
-    def tokens(self) -> int:
-        return int(self.totals[0].customers.sum())
+def _with_tables(side: DataFrame, seats: DataFrame, key: str, tables: Column) -> DataFrame:
+    """``side`` with ``opened``, the tables of all pairs of each ``key``."""
+    return side.join(seats.groupBy(key).agg(F.sum(tables).alias("more")), key, "left").withColumn(
+        "opened", F.col("single") + F.coalesce("more", F.lit(0))).drop("more")
 
 
 def fit_seating_model(documents: DataFrame, sweeps: int = SWEEPS) -> SeatingModel:
     """Count all texts of ``documents`` and sample ``sweeps`` seatings. Null texts count as empty."""
-    counts = documents.select("text").mapInArrow(_count, "word long, context short, n long")
-    pairs = counts.repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    seats = stored(pairs.groupBy("word").agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seats")), "seats")
-    totals: list[Totals] = []
-    for _ in range(sweeps):
-        totals.append(_totals(seats, totals))
-    return SeatingModel(seats, totals)
-
-
-def _chances(model: SeatingModel, seats: DataFrame) -> DataFrame:
-    """The averaged probability of each word in contexts it was seen in, and the parent's in every sample."""
-    totals, sampled = model.totals, model.sampled
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = batch["seats"]
-            context, count = (rows.flatten().field(i).to_numpy() for i in (0, 1))
-            bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
-            word, mean, parents = np.repeat(np.arange(len(batch)), np.diff(bounds)), np.zeros(len(count)), []
-            for now, (tables, above, shared) in list(zip(totals, _sweeps(batch, totals[:-1]), strict=True))[BURN_IN:]:
-                parents.append(now.parent_chance(above, shared))
-                own = (count - DISCOUNT * tables) / (STRENGTH + now.customers[context])
-                mean += (own + now.opening[context] * parents[-1][word]) / len(sampled)
-            seen = pa.StructArray.from_arrays([pa.array(context), pa.array(mean)], ["context", "chance"])
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(parents)), pa.array(np.stack(parents, axis=1).ravel()))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["total"], pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), seen), lists],
-                                             ["word", "total", "seen", "parents"])
-
-    return seats.mapInArrow(predict, "word long, total long, seen array<struct<context: short, chance: double>>, parents array<double>")
-
-
-def _frequent_from(seats: DataFrame) -> float:
-    """A count that at most ``FREQUENT_WORDS`` words reach."""
-    size = F.floor(F.log2("total") * 8)
-    left = FREQUENT_WORDS
-    for row in seats.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+    counts = documents.select("text").mapInArrow(_count, "context long, word long, n long")
+    pairs = stored(counts.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n")), "pairs")
+    single = F.count_if(F.col("n") == 1).alias("single")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), single), "contexts")
+    dishes = stored(pairs.groupBy("word").agg(F.sum("n").alias("total"), single, F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("sampled")), "dishes")
+    tokens, vocabulary = dishes.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    seats = pairs.where("n > 1").select("*", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("sampled"))
+    parent_tables = vocabulary
+
+    for sweep in range(sweeps):
+        kept, salt = int(sweep >= BURN_IN), F.lit(sweep)
+        served = _with_tables(dishes, seats, "word", F.col("tables")).withColumn(
+            "tables", _drawn(F.col("opened"), parent_tables - F.col("tables"), F.lit(1 / (vocabulary + 1)), F.col("word"), salt))
+        served = stored(served.withColumn("sampled", F.col("sampled") + kept * F.col("tables")), "dishes")
+        parent_tables, opened = served.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("opened"), F.lit(0))).first()
+        new_word = (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)
+        chance = ((F.col("opened") - DISCOUNT * F.col("tables") + new_word) / (STRENGTH + opened)).alias("chance")
+        restaurants = _with_tables(contexts, seats, "context", F.col("tables")).select("context", "opened")
+        seats = seats.join(restaurants, "context").join(served.select("word", chance), "word").withColumn(
+            "tables", _drawn(F.col("n"), F.col("opened") - F.col("tables"), F.col("chance"), F.col("context"), F.col("word"), salt))
+        seats = stored(seats.select("context", "word", "n", "tables", (F.col("sampled") + kept * F.col("tables")).alias("sampled")), "seats")
+        dishes = served.drop("opened")
+
+    mean = F.col("sampled") / max(sweeps - BURN_IN, 1)
+    served = stored(_with_tables(dishes, seats, "word", mean).select("word", "total", "opened", mean.alias("tables")), "dishes")
+    parent_tables, opened = served.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("opened"), F.lit(0.0))).first()
+    new_word = (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)
+    chance = (F.col("opened") - DISCOUNT * F.col("tables") + new_word) / (STRENGTH + opened)
+    opening = (STRENGTH + DISCOUNT * F.col("opened")) / (STRENGTH + F.col("customers"))
+    own = pairs.where("n = 1").select("*", F.lit(1 - DISCOUNT).alias("own")).unionAll(seats.select("context", "word", "n", F.col("n") - DISCOUNT * mean))
+    return SeatingModel(own, stored(_with_tables(contexts, seats, "context", mean).select("context", "customers", opening.alias("opening")), "contexts"),
+                        served.select("word", "total", chance.alias("chance")), new_word / (STRENGTH + opened), tokens, vocabulary)
+
+
+def _pair_scores(model: SeatingModel, pairs: DataFrame) -> DataFrame:
+    """(context, word, base, score): log10 of each pair's smoothed word count and of its probability."""
+    chance = F.col("own") / (STRENGTH + F.col("customers")) + F.col("opening") * F.col("chance")
+    return pairs.join(model.contexts, "context").join(model.seats, "word").select(
+        "context", "word", F.log10(F.col("total") + 1).alias("base"), F.log10(chance).alias("score"))
+
+
+def _frequent_from(pairs: DataFrame) -> float:
+    """A count that at most ``FREQUENT_PAIRS`` pairs exceed."""
+    size = F.floor(F.log2("n") * 8)
+    left = FREQUENT_PAIRS
+    for row in pairs.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
         left -= row["count"]
         if left < 0:
             return 2 ** ((row["size"] + 1) / 8)
     return 0.0
 
 
+def _keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(contexts.view(np.uint64) + np.uint64(1)) ^ tokens.view(np.uint64)
+
+
 def score_texts(documents: DataFrame, model: SeatingModel) -> DataFrame:
     """``documents`` with a struct ``likelihood``: n_tokens, n_known, base_score, score.
 
     A text's tokens are its blank-separated words, with A-Z in lower case, and one end.
-    ``score`` is the log10 probability of all of them, averaged over the sampled seatings;
+    ``score`` is the log10 probability of all of them, each after the token before it;
     ``base_score`` that of add-one smoothed word counts over the same outcomes. Null and empty
     texts are just an end. All rows and columns are kept; a column ``likelihood`` is replaced.
     """
-    spark, sampled, tokens = documents.sparkSession, model.sampled, model.tokens
-    vocabulary = model.totals[0].vocabulary
-    base_all = math.log10(tokens + vocabulary + 1)
-    opening = np.stack([now.opening for now in sampled], axis=1)
-    limit = _frequent_from(model.seats)
-    frequent = _chances(model, model.seats.where(F.col("total") > limit)).toArrow().combine_chunks().sort_by("word")
-    parents = frequent["parents"].combine_chunks().flatten().to_numpy().reshape(-1, len(sampled))
-    chances = (parents @ opening.T / len(sampled)).astype(np.float32)
-    seen = frequent["seen"].combine_chunks()
-    chances[np.repeat(np.arange(len(chances)), np.diff(seen.offsets.to_numpy())), seen.flatten().field(0).to_numpy()] = seen.flatten().field(1).to_numpy()
-    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["total"].to_numpy() + 1), np.log10(chances)))
+    limit = _frequent_from(model.pairs)
+    frequent = _pair_scores(model, model.pairs.where(F.col("n") > limit)).toArrow()
+    keys = _keys(*(frequent[x].to_numpy() for x in ("context", "word")))
+    order = np.argsort(keys)
+    shared = documents.sparkSession.sparkContext.broadcast((keys[order], *(frequent[x].to_numpy()[order] for x in ("base", "score"))))
 
     def look_up(texts: pa.Array) -> pa.Array:
-        known, base, logs = shared.value
+        known, *logs = shared.value
         columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for part in slices(texts):
-            words, contexts, bounds = context_tokens(part)
-            words = words.view(np.int64)
-            place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-            hit = known[place] == words if len(known) else np.zeros(len(words), bool)
-            row, column = np.where(hit, place, 0), np.where(hit, contexts, 0)
-            values = (base[row], logs[row, column]) if len(known) else (np.zeros(len(words)),) * 2
-            sums = [np.add.reduceat(np.where(hit, x, 0.0), bounds[:-1]) for x in values]
+            tokens, contexts, bounds = context_tokens(part)
+            wanted = _keys(contexts, tokens)
+            place = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+            hit = known[place] == wanted if len(known) else np.zeros(len(tokens), bool)
+            sums = [np.add.reduceat(np.where(hit, x[place], 0.0) if len(known) else np.zeros(len(tokens)), bounds[:-1]) for x in logs]
             found = np.add.reduceat(hit.astype(np.int64), bounds[:-1])
-            for target, own in zip(columns, (np.diff(bounds), found, *sums, words[~hit], contexts[~hit]), strict=True):
+            for target, own in zip(columns, (np.diff(bounds), found, *sums, contexts[~hit].view(np.int64), tokens[~hit].view(np.int64)), strict=True):
                 target.append(own)
-        length, found, base_sum, log_sum, words, contexts = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in columns)
-        rare = pa.StructArray.from_arrays([pa.array(words.astype(np.int64)), pa.array(contexts.astype(np.int16))], ["word", "context"])
+        length, found, base, score, contexts, tokens = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in columns)
+        rare = pa.StructArray.from_arrays([pa.array(contexts), pa.array(tokens)], ["context", "word"])
         bounds = pa.array(np.append(0, np.cumsum(length - found)).astype(np.int32))
-        return pa.StructArray.from_arrays([pa.array(length.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(base_sum.astype(float)),
-                                           pa.array(log_sum.astype(float)), pa.ListArray.from_arrays(bounds, rare)],
+        return pa.StructArray.from_arrays([pa.array(length.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(base.astype(float)),
+                                           pa.array(score.astype(float)), pa.ListArray.from_arrays(bounds, rare)],
                                           ["n_tokens", "n_known", "base", "score", "rare"])
 
-    kind = "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<struct<word: long, context: short>>>"
+    kind = "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<struct<context: long, word: long>>>"
     rows = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), F.arrow_udf(look_up, kind).asNondeterministic()("text").alias("s"))
     rows = stored(rows.select("row", "row_id", "s.*"), "frequent_scores")
 
-    unknown = F.array(*[F.lit(now.parent_opening / (vocabulary + 1)) for now in sampled])
-    new_tables = spark.createDataFrame([(i, own.tolist()) for i, own in enumerate(opening)], "context short, opening array<double>")
-    rare = rows.select("row_id", F.explode("rare").alias("token")).select("row_id", "token.*")
-    joined = (rare.join(_chances(model, model.seats.where(F.col("total") <= limit)), "word", "left").join(new_tables, "context")
-              .withColumn("parents", F.coalesce("parents", unknown)))
-    here = F.try_element_at(F.filter("seen", lambda x: x.context == F.col("context")), F.lit(1)).chance
-    backed_off = sum(F.col("parents")[i] * F.col("opening")[i] for i in range(len(sampled))) / len(sampled)
-    sums = joined.groupBy("row_id").agg(F.count("total").alias("more"), F.sum(F.log10(F.coalesce("total", F.lit(0)) + 1)).alias("more_base"),
-                                        F.sum(F.log10(F.coalesce(here, backed_off))).alias("more_score"))
-    likelihood = F.struct("n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-                          (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * base_all).alias("base_score"),
-                          (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+    def added(name: str) -> list[Column]:
+        return [F.count("base").alias(f"{name}_known"), F.sum("base").alias(f"{name}_base"), F.sum("score").alias(f"{name}_score")]
+
+    rare = rows.select("row_id", F.inline("rare"))
+    seen = rare.join(_pair_scores(model, model.pairs.where(F.col("n") <= limit)), ["context", "word"], "left")
+    new_pair = F.when(F.col("score").isNull(), F.struct("context", "word"))
+    seen = stored(seen.groupBy("row_id").agg(*added("seen"), F.collect_list(new_pair).alias("new")), "seen_pairs")
+    # A word never seen before another has an empty restaurant, which always asks the parent.
+    chance = F.coalesce("opening", F.lit(1.0)) * F.coalesce("chance", F.lit(model.unknown))
+    new = seen.select("row_id", F.inline("new")).join(model.contexts, "context", "left").join(model.seats, "word", "left").select(
+        "row_id", F.log10(F.col("total") + 1).alias("base"), F.log10(chance).alias("score")).groupBy("row_id").agg(*added("new"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(f"seen_{name}", F.lit(0)) + F.coalesce(f"new_{name}", F.lit(0))
+
+    base_all = math.log10(model.tokens + model.vocabulary + 1)
+    likelihood = F.struct("n_tokens", (F.col("n_known") + total("known")).alias("n_known"),
+                          (F.col("base") + total("base") - F.col("n_tokens") * base_all).alias("base_score"), (F.col("score") + total("score")).alias("score"))
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c != "likelihood"]
-    return rows.drop("rare").join(sums, "row_id", "left").select(*kept, likelihood.alias("likelihood"))
+    return rows.drop("rare").join(seen.drop("new"), "row_id", "left").join(new, "row_id", "left").select(*kept, likelihood.alias("likelihood"))

@@ -1,10 +1,12 @@
 """Operators on document tables against brute-force versions, on small odd inputs."""
 
+import math
 import os
 import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.phrase_index import benchmark_overlap, build_phrase_index, proximity_matches
 from flowlens.llm.piece_counts import PieceAutomaton, count_pieces, load_pieces
-from flowlens.llm.seating_model import fit_seating_model, score_texts
+from flowlens.llm.seating_model import DISCOUNT, STRENGTH, draw_tables, fit_seating_model, score_texts
 
 from .conftest import sentence
 
@@ -188,6 +190,36 @@ def test_likelihoods_are_probabilities_and_beat_word_counts(spark, odd_documents
     assert odd.count() == odd_documents.count() and odd.where("likelihood.score > 0").count() == 0
 
 
+def test_likelihoods_depend_on_the_whole_word_before(spark):
+    texts = ["left one"] * 30 + ["theft two"] * 30 + ["one left", "two", "left theft"]
+    model = fit_seating_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = spark.createDataFrame([(t,) for t in ("one", "two", "left one", "left two")], "text string")
+    score = {r["text"]: 10 ** r["likelihood"]["score"] for r in score_texts(asked, model).collect()}
+    # Dividing by the last word's own text leaves out the chance of the end after it.
+    assert score["left one"] / score["one"] > 5 * score["left two"] / score["two"]
+    # In every restaurant, all words and an unknown one share a chance of one.
+    pairs = {(r["context"], r["word"]): r["own"] for r in model.pairs.collect()}
+    chances = {r["word"]: r["chance"] for r in model.seats.collect()}
+    assert sum(chances.values()) + model.unknown == pytest.approx(1)
+    for row in model.contexts.collect():
+        own = sum(x for (context, _), x in pairs.items() if context == row["context"]) / (STRENGTH + row["customers"])
+        assert own + row["opening"] == pytest.approx(1)
+
+
+def test_tables_are_drawn_from_their_exact_distribution():
+    customers, others, chance = 12, 7, 0.2
+    ways = np.zeros(customers + 2)
+    ways[1] = 1
+    for n in range(1, customers):
+        ways[1:] = ways[:-1] + (n - DISCOUNT * np.arange(1, customers + 2)) * ways[1:]
+    weights = [ways[t] * chance**t * math.prod(STRENGTH + DISCOUNT * (others + i) for i in range(t)) for t in range(1, customers + 1)]
+    uniform = (np.arange(100_000) + 0.5) / 100_000
+    drawn = draw_tables(*(np.full(len(uniform), float(x)) for x in (customers, others, chance)), uniform)
+    assert np.bincount(drawn, minlength=customers + 1)[1:] / len(drawn) == pytest.approx(np.array(weights) / sum(weights), abs=2e-5)
+    odd = draw_tables(np.array([1.0, 2, 1e7, 1e7]), np.array([0.0, 0, 5e5, 5e5]), np.array([0.1, 1e-12, 0.3, 1e-9]), np.full(4, 0.5))
+    assert odd[0] == odd[1] == odd[3] == 1 and 1000 < odd[2] < 1e7
+
+
 @pytest.mark.parametrize("job", ["duplicates", "lines", "overlap", "language", "likelihood", "tokens"])
 def test_empty_tables_give_empty_results(spark, no_documents, vocabulary, job):
     items = spark.createDataFrame([], "item_id long, text string")
