@@ -234,6 +234,14 @@ def word_count(df: DataFrame, text: str, mode: str = "whitespace") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def partitions_for(df: DataFrame, rows: int = 1_000_000) -> int:
+    """How many partitions ``df`` needs so that each gets about ``rows`` rows; at least the session's number.
+
+    It grows with the table, so that the memory of a task that sorts or groups does not. On stored tables the count reads only file footers.
+    """
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows))
+
+
 def distribute_sort(df: DataFrame, by: Sequence[str], order: Sequence[str], partitions: int) -> DataFrame:
     """``DISTRIBUTE BY by SORT BY order``: hash-partition into ``partitions`` and sort each."""
     return df.repartition(partitions, *by).sortWithinPartitions(*order)

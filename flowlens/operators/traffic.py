@@ -17,6 +17,7 @@ from flowlens.functions.time import clock_timestamp, slot_label, utc_clock, utc_
 from flowlens.operators.relational import (
     counts_text,
     merge_value_counts,
+    partitions_for,
     salted_count,
     top_k,
     top_n_per_group,
@@ -370,11 +371,12 @@ READING = ("event_date", "event_time", "monitor_id", "camera_id", "car", "speed"
 def clean_passages(p: DataFrame) -> DataFrame:
     """One row per reading: clocks repaired, negative speeds blanked, repeated captures merged and counted.
 
-    Passages whose action time can't be read are left out.
+    Passages whose action time can't be read are left out. The result is partitioned by car, in
+    parts that stay as large when the table grows, so that following one car needs no other shuffle.
     """
     timed = p.withColumn("event_time", passage_time(p)).where("event_time is not null").withColumns({
         "event_date": utc_date(F.col("event_time")), "speed": F.when(F.col("speed") >= 0, F.col("speed"))})
-    return timed.groupBy(*READING).agg(F.min("passage_id").alias("passage_id"), F.count("*").alias("captures")).select(
+    return timed.repartition(partitions_for(p), "car").groupBy(*READING).agg(F.min("passage_id").alias("passage_id"), F.count("*").alias("captures")).select(
         "passage_id", *READING, "captures")
 
 
