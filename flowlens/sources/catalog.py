@@ -7,10 +7,15 @@ holds the definitions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.relational import partitions_for
+
 
 def load_table(df: DataFrame, table: str, mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
     """Store rows as a managed table, appending to or overwriting it."""
@@ -67,14 +72,22 @@ def create_database(spark: SparkSession, name: str) -> None:
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, rows, NULLs and exact number of distinct values of every column.
 
-    Values are counted as (column, value) pairs, so all columns share one shuffle and repeated
-    values are added up before it.
+    Each batch of rows is counted on its own first, so that frequent values reach the shuffle as few
+    rows; parts of the shuffle stay as large when the table grows.
     """
     def text(name: str, data_type: str) -> Column:
         return F.unix_micros(name).cast("string") if data_type == "timestamp" else F.col(name).cast("string")
 
-    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).alias("data_type"), text(n, t).alias("value")) for n, t in df.dtypes])
-    counts = df.select(F.inline(cells)).groupBy("column_name", "data_type", "value").agg(F.count("*").alias("n"))
+    types = df.dtypes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (name, data_type), column in zip(types, batch.columns, strict=True):
+                values, n = pc.value_counts(column).flatten()
+                yield pa.RecordBatch.from_pydict({"column_name": pa.repeat(name, len(n)), "data_type": pa.repeat(data_type, len(n)), "value": values, "n": n})
+
+    cells = df.select(*[text(n, t).alias(n) for n, t in types]).mapInArrow(count, "column_name string, data_type string, value string, n long")
+    counts = cells.repartition(partitions_for(df), "column_name", "value").groupBy("column_name", "data_type", "value").agg(F.sum("n").alias("n"))
     # A row of its own for each column keeps those of an empty table.
     columns = df.sparkSession.createDataFrame([(n, t, None, 0) for n, t in df.dtypes], counts.schema)
     return counts.unionAll(columns).groupBy("column_name", "data_type").agg(

@@ -2,6 +2,7 @@
 
 from flowlens.operators import traffic
 from flowlens.operators.relational import partitions_for
+from flowlens.sources import catalog
 
 
 def plan_of(df):
@@ -15,3 +16,11 @@ def test_following_cars_takes_one_shuffle_that_grows_with_the_table(spark, monke
     cleaned = traffic.clean_passages(spark.createDataFrame([], schema).repartition(2))
     along = plan_of(traffic.link_travel_times(cleaned)).split("== Physical Plan ==")[1]
     assert along.count("hashpartitioning(car") == 1 and ", 77)" in along
+
+
+def test_column_values_are_counted_in_parts_that_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "partitions_for", lambda df: 77)
+    rows = spark.createDataFrame([(1, "a"), (2, "A"), (2, ""), (None, None)], "n long, t string")
+    profile = catalog.column_profile(rows)
+    assert ", 77)" in plan_of(profile)
+    assert {tuple(r) for r in profile.collect()} == {("n", "bigint", 4, 1, 2), ("t", "string", 4, 1, 3)}

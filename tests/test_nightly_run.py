@@ -33,5 +33,5 @@ def test_every_stored_column_is_profiled(spark, data_root):
         for table, source in traffic.TRAFFIC_TABLES.items():
             rows = duckdb.read_parquet(f"{data_root}/{folder}/{source}.parquet")
             for column in rows.columns:
-                want[table, column] = rows.aggregate(f'count(*), count(*) - count("{column}"), count(DISTINCT "{column}")').fetchone()
+                want[table, column] = rows.aggregate(f'count(*), count(*) - count("{column}"), count(DISTINCT "{column}")').fetchall()[0]
         assert got == want
