@@ -48,9 +48,9 @@ def _natural_key(cols: list[str]) -> Column:
 
 
 def _natural_keys(df: DataFrame, dims: dict[str, list[str]]) -> DataFrame:
-    """(dimension, natural_key) rows for the given dimension -> key columns mapping."""
-    parts = [df.select(F.lit(name).alias("dimension"), _natural_key(cols).alias("natural_key")) for name, cols in dims.items()]
-    return functools.reduce(DataFrame.unionByName, parts).distinct()
+    """(dimension, natural_key) rows for the given dimension -> key columns mapping, from one pass over ``df``."""
+    keys = F.array(*[F.struct(F.lit(name).alias("dimension"), _natural_key(cols).alias("natural_key")) for name, cols in dims.items()])
+    return df.select(F.inline(keys)).distinct()
 
 
 def resolve_ids(keys: DataFrame, base: str) -> DataFrame:
@@ -192,12 +192,11 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     location = kpis.location_stats(events)
     dates = ops.date_dimension(events.select("event_date"))
     parts = [
-        _natural_keys(users.select(*USER_KEYS).unionByName(browsers.select(*USER_KEYS)).unionByName(depth.select(*USER_KEYS))
-                      .unionByName(location.select(*USER_KEYS)), {"platform": ["platform"]}),
-        _natural_keys(browsers, {"browser": ["browser", "browser_version"]}),
+        _natural_keys(users, {"platform": ["platform"]}),
+        _natural_keys(browsers, {"platform": ["platform"], "browser": ["browser", "browser_version"]}),
+        _natural_keys(depth, {"platform": ["platform"], "kpi": ["kpi_id"]}),
+        _natural_keys(location, {"platform": ["platform"], "location": ["country", "province", "city"]}),
         _natural_keys(dates, {"date": ["type", "calendar"]}),
-        _natural_keys(depth, {"kpi": ["kpi_id"]}),
-        _natural_keys(location, {"location": ["country", "province", "city"]}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -2,6 +2,7 @@
 
 from flowlens.operators import traffic
 from flowlens.operators.relational import partitions_for
+from flowlens.plans import reports
 from flowlens.sources import catalog
 
 
@@ -24,3 +25,10 @@ def test_column_values_are_counted_in_parts_that_grow_with_the_table(spark, monk
     profile = catalog.column_profile(rows)
     assert ", 77)" in plan_of(profile)
     assert {tuple(r) for r in profile.collect()} == {("n", "bigint", 4, 1, 2), ("t", "string", 4, 1, 3)}
+
+
+def test_keys_of_all_dimensions_come_from_one_pass(spark):
+    rows = spark.range(3).selectExpr("cast(id as string) as a", "'x' as b")
+    keys = reports._natural_keys(rows, {"first": ["a"], "second": ["b"], "both": ["a", "b"]})
+    assert plan_of(keys).split("== Physical Plan ==")[1].count("Range (") == 1
+    assert {tuple(r) for r in keys.collect()} == {*(("first", str(i)) for i in range(3)), ("second", "x"), *(("both", f"{i}|x") for i in range(3))}
