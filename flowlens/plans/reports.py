@@ -74,7 +74,8 @@ def store_report(report: DataFrame, warehouse: str, table: str, dim_map: dict[st
     ``all_measures`` are the table's, if the report has only some of them.
     """
     all_measures = all_measures or measures
-    report = report.withColumn(DATE_GRAIN_COLUMN, F.lit("day"))
+    # Its keys and its measures are read apart, so it is computed once and kept.
+    report = files.materialize(report, scratch_path(report.sparkSession, "report")).withColumn(DATE_GRAIN_COLUMN, F.lit("day"))
     dims = resolve_ids(_natural_keys(report, dim_map), f"{warehouse}/dimensions")
     id_cols = [f"{d}_dimension_id" for d in dim_map]
     schema = ", ".join([f"{c} bigint" for c in id_cols] + [f"{c} {report.schema[c].dataType.simpleString()}" for c in keys]

@@ -1,5 +1,7 @@
 """Work and memory of jobs must follow the size of their tables."""
 
+from pyspark.sql import functions as F
+
 from flowlens.operators import traffic
 from flowlens.operators.relational import partitions_for
 from flowlens.plans import reports
@@ -32,3 +34,16 @@ def test_keys_of_all_dimensions_come_from_one_pass(spark):
     keys = reports._natural_keys(rows, {"first": ["a"], "second": ["b"], "both": ["a", "b"]})
     assert plan_of(keys).split("== Physical Plan ==")[1].count("Range (") == 1
     assert {tuple(r) for r in keys.collect()} == {*(("first", str(i)) for i in range(3)), ("second", "x"), *(("both", f"{i}|x") for i in range(3))}
+
+
+def test_a_stored_report_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(value: int) -> int:
+        computed.add(1)
+        return value
+
+    days = spark.range(5).selectExpr("date'2026-03-01' + cast(id as int) as event_date", "'web' as platform", "id")
+    report = days.select("event_date", "platform", F.udf(seen, "long")("id").alias("views")).where("views >= 0")
+    stored = reports.store_report(report, str(tmp_path), "views", {"date": reports.REPORT_DATE, "platform": ["platform"]}, reports.USER_KEYS, ["views"], "2026-03-16")
+    assert sorted(r["views"] for r in stored.collect()) == [0, 1, 2, 3, 4] and computed.value <= 10
