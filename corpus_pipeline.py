@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
+from flowlens.llm.byte_pairs import encode_texts, load_byte_pairs
 from flowlens.llm.columns import document_key
 from flowlens.llm.language import UNDETERMINED, identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
@@ -76,8 +76,8 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, data_dir: str)
 def tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, their number, and whether they decode to exactly its text."""
     vocabulary = load_byte_pairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = decode_ids(encode_texts(documents.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+    encoded = encode_texts(documents.select("doc_id", "text"), vocabulary, decoded="decoded")
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: The most frequent kinds come first where the order doesn't matter.
 WORD_PATTERN = r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 KEPT_WORDS = 250_000
 KEPT_PAIRS = 250_000
 PREFIX_BYTES = 32
@@ -188,25 +188,39 @@ def _in_slices(texts: pa.Array) -> Iterator[list[str]]:
         if size >= SLICE_CHARS:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
-def encode_texts(documents: DataFrame, vocabulary: BytePairs, column: str = "token_ids") -> DataFrame:
-    """Add ``column``, the token ids of ``text`` (array of int); null and empty texts get an empty array."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def _token_bytes(vocabulary: BytePairs) -> list[bytes]:
+    return [vocabulary.bytes_of.get(i, b"") for i in range(max(vocabulary.bytes_of, default=-1) + 1)]
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = [own for part in _in_slices(texts) for own in shared.value.encode(part)]
-        bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
-    return documents.withColumn(column, F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+def encode_texts(documents: DataFrame, vocabulary: BytePairs, column: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add ``column``, the token ids of ``text`` (array of int); null and empty texts get an empty array.
+
+    With ``decoded``, also add a column of that name: the text that the ids stand for, as
+    ``decode_ids`` gives it. Both are then made in one worker, a slice of texts at a time, so
+    the ids are not sent to a second worker and memory doesn't follow the length of the texts.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, _token_bytes(vocabulary) if decoded else []))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, token_bytes = shared.value
+        for texts in batches:
+            for part in _in_slices(texts):
+                ids = encoder.encode(part)
+                bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+                yield pa.StructArray.from_arrays([lists, pa.array([decode(token_bytes, own) for own in ids], pa.string())], ["ids", "text"]) if decoded else lists
+
+    encoded = documents.withColumn(column, F.arrow_udf(encode, "struct<ids: array<int>, text: string>" if decoded else "array<int>").asNondeterministic()("text"))
+    return encoded.withColumns({column: F.col(column)["ids"], decoded: F.col(column)["text"]}) if decoded else encoded
 
 
 def decode_ids(documents: DataFrame, vocabulary: BytePairs, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
     """Add ``column``, the text that the token ids in column ``ids`` stand for; null ids give null."""
-    table = [vocabulary.bytes_of.get(i, b"") for i in range(max(vocabulary.bytes_of, default=-1) + 1)]
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+    shared = documents.sparkSession.sparkContext.broadcast(_token_bytes(vocabulary))
 
     def texts(lists: pa.Array) -> pa.Array:
         return pa.array([decode(shared.value, own.values.to_numpy()) if own.is_valid else None for own in lists], pa.string())

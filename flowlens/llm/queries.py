@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.byte_pairs import decode_ids, encode_texts, load_byte_pairs
+from flowlens.llm.byte_pairs import encode_texts, load_byte_pairs
 from flowlens.llm.dataset_manifest import folded_root, row_digest, row_proofs
 from flowlens.llm.language import identify_language, train_language_model
 from flowlens.llm.line_runs import drop_repeated_lines
@@ -64,10 +64,9 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer: str | Non
     ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     vocabulary = load_byte_pairs(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = decode_ids(encoded.drop("text"), vocabulary)
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, decoded="decoded")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

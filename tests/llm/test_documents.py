@@ -129,6 +129,16 @@ def test_byte_pairs_equal_the_tokenizers_library(odd_documents, vocabulary):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_texts_are_encoded_and_decoded_in_one_worker(odd_documents, vocabulary, monkeypatch):
+    monkeypatch.setattr("flowlens.llm.byte_pairs.SLICE_CHARS", 1000)
+    both = encode_texts(odd_documents, vocabulary, decoded="place")
+    apart = decode_ids(encode_texts(odd_documents, vocabulary), vocabulary, column="place")
+    assert both.columns == apart.columns
+    assert Counter(map(str, both.collect())) == Counter(map(str, apart.collect()))
+    plans = [frame._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") for frame in (both, apart)]
+    assert plans == [1, 2]
+
+
 def test_piece_counts_equal_greedy_matching(spark, odd_documents):
     first, inside = {"a", "ab", "abc", "b", "x"}, {"a", "bc", "bcd", "c", "d", "dd"}
 
