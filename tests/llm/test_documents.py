@@ -5,6 +5,7 @@ import os
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,8 @@ from flowlens.llm.line_runs import drop_repeated_lines
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.phrase_index import benchmark_overlap, build_phrase_index, proximity_matches
 from flowlens.llm.piece_counts import PieceAutomaton, count_pieces, load_pieces
-from flowlens.llm.seating_model import DISCOUNT, STRENGTH, draw_tables, fit_seating_model, score_texts
+from flowlens.llm.seating_model import DISCOUNT, STRENGTH, draw_tables, fit_seating_model, packed, score_texts, unpacked
+from flowlens.session import checkpoint_root
 
 from .conftest import sentence
 
@@ -216,6 +218,22 @@ def test_likelihoods_depend_on_the_whole_word_before(spark):
         assert own + row["opening"] == pytest.approx(1)
 
 
+def test_fitting_stores_few_bytes_for_each_pair_of_words(spark):
+    texts = spark.createDataFrame([(sentence(i, 2000),) for i in range(150)], "text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    model = fit_seating_model(texts)
+    stored = sum(path.stat().st_size for path in set(root.rglob("*.parquet")) - before)
+    assert stored < 16 * model.pairs.count()
+
+
+def test_packed_columns_come_back_whole():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 1000):
+        columns = [np.sort(rng.integers(-(1 << 63), (1 << 63) - 1, size)), rng.integers(0, 9, size)]
+        assert all((x == y).all() and len(x) == size for x, y in zip(unpacked(packed(*columns)), columns, strict=True))
+
+
 def test_tables_are_drawn_from_their_exact_distribution():
     customers, others, chance = 12, 7, 0.2
     ways = np.zeros(customers + 2)
